@@ -80,7 +80,7 @@ def running(
     groups, slice_count = hot
     marked = lookup(rows, F.broadcast(groups), by)
     if share is not None:
-        sliced = marked.withColumn("_slice", F.floor(share * F.col("_slices")))
+        sliced = marked.withColumn("_slice", F.floor(F.col("_slices") * share))
         hot_rows = sliced.where("_slices IS NOT NULL")
     else:
         ranged = marked.where("_slices IS NOT NULL").repartitionByRange(slice_count, *by, *order)

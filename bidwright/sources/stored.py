@@ -83,7 +83,11 @@ class KeyedTable:
             return rows
         low, high = probe.agg(F.min(on[0]), F.max(on[0])).first()
         in_range = rows.where(F.col(on[0]).between(F.lit(low), F.lit(high)))
-        return lookup(in_range, probe.select(*on).distinct(), on, "left_semi")
+        # Joined as one struct, so that a following join on the same columns can be split as well.
+        group = f"struct({', '.join(on)}) AS _group"
+        wanted = probe.selectExpr(group).distinct()
+        found = lookup(in_range.selectExpr("*", group), wanted, ["_group"], "left_semi")
+        return found.drop("_group")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content."""
