@@ -35,8 +35,8 @@ def prepare_datasets(spark: SparkSession, config: Config) -> Datasets:
     as cleaned, and ``recommend_submission`` each supplier's held-out purchases. ``train_data``
     also keeps ``publish_date``, by which later lookups order its rows.
     """
-    raw_purchases, unread_purchases = _read_raw(spark, config, "purchases")
-    raw_participations, unread_participations = _read_raw(spark, config, "suppliers")
+    raw_purchases, unread_purchases = read_raw(spark, config, "purchases")
+    raw_participations, unread_participations = read_raw(spark, config, "suppliers")
     bids = stage(clean_bids(raw_purchases, raw_participations))
     if config.sample_share < 1:
         bids = stage(exact_sample(bids, BID_KEY, config.sample_share, config.split.seed))
@@ -72,7 +72,7 @@ def prepare_if_missing(spark: SparkSession, config: Config) -> bool:
     return True
 
 
-def _read_raw(spark: SparkSession, config: Config, kind: str) -> tuple[DataFrame, int]:
+def read_raw(spark: SparkSession, config: Config, kind: str) -> tuple[DataFrame, int]:
     """A raw input with its ``record_id``, and how many of its records could not be read."""
     path = config.purchases if kind == "purchases" else config.participations
     fields = FIELDS_BY_KIND[kind]
