@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidwright import queries
 from bidwright.config import Config, load_config
-from bidwright.jobs import dashboard, ingest, prepare, win
+from bidwright.jobs import dashboard, export, ingest, prepare, win
 from bidwright.jobs.incremental import BidStore
 from bidwright.jobs.recommend import RecommenderJobs
 from bidwright.jobs.workspace import Workspace
@@ -45,6 +45,10 @@ class Commands:
         """Publish the tables behind the dashboard's pages."""
         dashboard.publish_dashboard(self._workspace)
 
+    def export(self, folder: str) -> None:
+        """Write the prepared datasets as comma-separated files."""
+        export.export_datasets(self._workspace.datasets(), folder)
+
     def train_recommenders(self, suppliers: list[int] | None) -> DataFrame:
         """Tune, train and register personal recommenders."""
         jobs = RecommenderJobs(self._workspace, "test_data")
@@ -85,7 +89,8 @@ class Commands:
         """Merge a delivery, with subfolders 'purchases' and 'suppliers', into the stored bids."""
         store = BidStore(self._spark, f"{self._config.output}/bid_store")
         if store.bids.read().isEmpty():
-            store.merge(*(prepare.read_raw(self._spark, self._config, k)[0] for k in FIELDS_BY_KIND))
+            raw = [prepare.read_raw(self._spark, self._config, kind) for kind in FIELDS_BY_KIND]
+            store.merge(*(rows for rows, _ in raw))
         parts = (read_records(self._spark, f"{folder}/{kind}", kind) for kind in FIELDS_BY_KIND)
         return store.merge_delivery(DataFrame.union(*parts), number).groupBy("change").count()
 
@@ -113,7 +118,7 @@ def find_queries() -> dict[str, Query]:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="bidwright", description="Procurement analytics on Spark.")
+    parser = argparse.ArgumentParser("bidwright", description="Procurement analytics on Spark.")
     parser.add_argument("--master", help="Spark master; the cluster's own if left out")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, method in vars(Commands).items():

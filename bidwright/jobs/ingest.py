@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidwright.operators.skew import spread
 from bidwright.plans.records import (
     ACCEPTED,
     parse_records,
@@ -21,7 +20,7 @@ def ingest_records(lines: DataFrame, kind: str, folder: str) -> DataFrame:
 
     The quarantine keeps each bad record's file name, line number and text.
     """
-    return _store_by_verdict(parse_records(spread(lines), kind), "line", folder)
+    return _store_by_verdict(parse_records(lines, kind), "line", folder)
 
 
 def ingest_files(spark: SparkSession, source: str, kind: str, folder: str) -> DataFrame:
@@ -31,7 +30,7 @@ def ingest_files(spark: SparkSession, source: str, kind: str, folder: str) -> Da
 
 def import_vectors(bids: DataFrame, folder: str) -> DataFrame:
     """Store half-prepared bids with numeric vectors, and return them all with their ``status``."""
-    return _store_by_verdict(parse_vectors(spread(bids)), "vectorized", folder)
+    return _store_by_verdict(parse_vectors(bids), "vectorized", folder)
 
 
 def import_submissions(lists: DataFrame, folder: str) -> DataFrame:

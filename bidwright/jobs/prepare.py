@@ -53,9 +53,8 @@ def prepare_datasets(spark: SparkSession, config: Config) -> Datasets:
         if vectors is not None:
             for name in ("train_data", "test_data", "evaluate_data"):
                 tables[name] = lookup(tables[name], vectors, ["purchase"])
-        run_together(
-            spark, [partial(rows.write.parquet, f"{target}/{name}") for name, rows in tables.items()]
-        )
+        writes = [partial(rows.write.parquet, f"{target}/{name}") for name, rows in tables.items()]
+        run_together(spark, writes)
         if vectors is not None:
             tables["purchase_vectors"] = vectors
         _write_manifest(spark, target, config, tables, counts)

@@ -1,8 +1,15 @@
-"""Moving between Arrow list columns and NumPy matrices inside tasks."""
+"""Matrices made from the rows of a DataFrame: within a task, and summed over all tasks."""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+# With more tasks than this, their partial sums are added up on the cluster, block by block.
+MAX_COLLECTED_PARTS = 3
+MAX_BLOCKS = 512
 
 # Entries multiplied at a time, few enough for the gathered rows to stay in the processor's cache.
 _ENTRIES_AT_ONCE = 2048
@@ -19,6 +26,33 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def sum_matrices(
+    rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple, tasks: int
+) -> np.ndarray:
+    """The sum of one matrix per batch of ``rows``. Each task emits the sum of its own."""
+    blocks = 1 if tasks <= MAX_COLLECTED_PARTS else min(tasks, MAX_BLOCKS)
+
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            total += of_batch(batch)
+        for block, part in enumerate(np.array_split(total.ravel(), blocks)):
+            yield pa.record_batch({"block": [block], "sums": [part.tobytes()]})
+
+    def add_parts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
+        yield pa.record_batch({"block": [key[0].as_py()], "sums": [sum(sums).tobytes()]})
+
+    parts = rows.coalesce(tasks).mapInArrow(add_batches, "block bigint, sums binary")
+    if blocks > 1:
+        parts = parts.groupBy("block").applyInArrow(add_parts, parts.schema)
+    collected, result = parts.toArrow(), np.zeros(shape)
+    targets = np.array_split(result.ravel(), blocks)
+    for block, part in zip(collected["block"].to_pylist(), collected["sums"]):
+        targets[block] += np.frombuffer(part.as_buffer())
+    return result
+
+
 def sparse_product(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int, dense: np.ndarray
 ) -> np.ndarray:

@@ -6,7 +6,7 @@ the same, and a basis beyond the limit stays a table that is joined.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidwright.models.arrays import sparse_product, to_lists, to_matrix
+from bidwright.models.arrays import sparse_product, sum_matrices, to_lists, to_matrix
 from bidwright.operators.skew import lookup
 from bidwright.session import basis_broadcast_bytes
 from bidwright.sources.scratch import stage
@@ -25,8 +25,10 @@ from bidwright.sources.scratch import stage
 BASIS_SCHEMA = "term string, loadings array<double>"
 
 # Each task returns a whole basis, which pays only if it has read this many entries per term.
-ENTRIES_PER_TERM_AND_TASK = 24
-MAX_REDUCERS = 512
+ENTRIES_PER_TERM_AND_TASK = 48
+
+# Frequent terms start with greater loadings, within these multiples, which saves about one pass.
+START_SCALES = (0.3, 10.0)
 
 
 @dataclass(frozen=True)
@@ -40,32 +42,23 @@ class BroadcastBasis:
 
     def through(self, matrix: DataFrame) -> "BroadcastBasis":
         """The product XᵀX·basis, where X repeats each row ``bids`` times."""
-        shared = self.spark.sparkContext.broadcast((self.terms, self.vectors))
-        blocks = min(self.tasks, MAX_REDUCERS)
 
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            terms, vectors = shared.value
-            total = np.zeros_like(vectors)
-            for batch in batches:
-                rows, columns, values = _coordinates(batch, terms)
-                scores = sparse_product(rows, columns, values, batch.num_rows, vectors)
-                scores *= batch["bids"].to_numpy()[:, None]
-                total += sparse_product(columns, rows, values, len(terms), scores)
-            for block, part in enumerate(np.array_split(total, blocks)):
-                yield pa.record_batch({"block": [block], "sums": [part.tobytes()]})
-
-        def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
-            yield pa.record_batch({"block": [key[0].as_py()], "sums": [sum(parts).tobytes()]})
-
-        schema = "block bigint, sums binary"
-        fitted = matrix.where("bids > 0").select("bids", "terms", "weights")
-        parts = fitted.coalesce(self.tasks).mapInArrow(multiply, schema)
-        if blocks > 1:
-            parts = parts.groupBy("block").applyInArrow(add, schema)
-        sums = b"".join(parts.toArrow().sort_by("block")["sums"].to_pylist())
-        shared.destroy()
-        return self._with(np.frombuffer(sums).reshape(self.vectors.shape))
+        def multiply(batch: pa.RecordBatch, terms: pa.Array, vectors: np.ndarray) -> np.ndarray:
+            rows, columns, values = _coordinates(batch, terms)
+            scores = sparse_product(rows, columns, values, batch.num_rows, vectors)
+            scores *= batch["bids"].to_numpy()[:, None]
+            return sparse_product(columns, rows, values, len(terms), scores)
+
+        return self._with(self._sum_over(matrix, multiply, self.vectors.shape))
+
+    def energy(self, matrix: DataFrame) -> np.ndarray:
+        """The inner products of the columns of X·basis."""
+
+        def multiply(batch: pa.RecordBatch, terms: pa.Array, vectors: np.ndarray) -> np.ndarray:
+            scores = sparse_product(*_coordinates(batch, terms), batch.num_rows, vectors)
+            return (scores.T * batch["bids"].to_numpy()) @ scores
+
+        return self._sum_over(matrix, multiply, (self.vectors.shape[1],) * 2)
 
     def inner(self, other: "BroadcastBasis") -> np.ndarray:
         """The inner products of this basis's columns with those of another."""
@@ -96,6 +89,13 @@ class BroadcastBasis:
         rows = pa.table({"term": self.terms, "loadings": to_lists(self.vectors)})
         return self.spark.createDataFrame(rows, BASIS_SCHEMA)
 
+    def _sum_over(self, matrix: DataFrame, multiply: Callable, shape: tuple) -> np.ndarray:
+        shared = self.spark.sparkContext.broadcast((self.terms, self.vectors))
+        rows = matrix.select("bids", "terms", "weights")
+        total = sum_matrices(rows, lambda batch: multiply(batch, *shared.value), shape, self.tasks)
+        shared.destroy()
+        return total
+
     def _with(self, vectors: np.ndarray) -> "BroadcastBasis":
         return BroadcastBasis(self.spark, self.terms, vectors, self.tasks)
 
@@ -108,24 +108,18 @@ class JoinedBasis:
     width: int
 
     def through(self, matrix: DataFrame) -> "JoinedBasis":
-        fitted = matrix.where("bids > 0")
-        scored = fitted.join(self.project(fitted).drop("bids"), "purchase")
+        scored = matrix.join(self.project(matrix).drop("bids"), "purchase")
         loadings = _vector_sum("vectorized", F.expr("weight * bids")).alias("loadings")
         return JoinedBasis(stage(_entries(scored).groupBy("term").agg(loadings)), self.width)
 
-    def inner(self, other: "JoinedBasis") -> np.ndarray:
-        shape = (self.width, other.width)
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape)
-            for batch in batches:
-                total += to_matrix(batch[0], shape[0]).T @ to_matrix(batch[1], shape[1])
-            yield pa.record_batch({"row": np.arange(shape[0]), "sums": to_lists(total)})
+    def energy(self, matrix: DataFrame) -> np.ndarray:
+        weighted = "transform(vectorized, value -> value * bids)"
+        pairs = self.project(matrix).selectExpr("vectorized", weighted)
+        return _inner_products(pairs, self.width, self.width)
 
+    def inner(self, other: "JoinedBasis") -> np.ndarray:
         pairs = self.table.join(other.table.withColumnRenamed("loadings", "other"), "term")
-        parts = pairs.drop("term").mapInArrow(multiply, "row bigint, sums array<double>")
-        rows = parts.groupBy("row").agg(_vector_sum("sums", F.lit(1.0))).collect()
-        return np.array([sums for _, sums in sorted(rows)])
+        return _inner_products(pairs.drop("term"), self.width, other.width)
 
     def times(self, mixture: np.ndarray) -> "JoinedBasis":
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,15 +145,17 @@ Basis = BroadcastBasis | JoinedBasis
 def random_basis(vocabulary: DataFrame, width: int, seed: int) -> Basis:
     """A seeded random basis over a vocabulary of ``term`` and ``doc_freq``."""
     spark = vocabulary.sparkSession
-    n_terms, entries = vocabulary.selectExpr("count(*)", "sum(doc_freq)").first()
+    n_terms, entries = vocabulary.selectExpr("count(*)", "nvl(sum(doc_freq), 0)").first()
     if not _can_broadcast(spark, n_terms, width):
         draws = f"transform(sequence(1, {width}), i -> xxhash64(term, i, {seed}) / pow(2, 63))"
         return JoinedBasis(stage(vocabulary.selectExpr("term", f"{draws} AS loadings")), width)
-    terms = vocabulary.select("term").toArrow()["term"].combine_chunks().sort()
-    worthwhile = math.ceil(entries / (ENTRIES_PER_TERM_AND_TASK * n_terms)) if n_terms else 1
-    vectors = np.random.default_rng(seed).standard_normal((n_terms, width))
+    rows = vocabulary.select("term", "doc_freq").toArrow().sort_by("term")
+    mean_frequency = entries / n_terms if n_terms else 1
+    scales = np.clip(rows["doc_freq"].to_numpy() / mean_frequency, *START_SCALES)
+    vectors = np.random.default_rng(seed).standard_normal((n_terms, width)) * scales[:, None]
+    worthwhile = math.ceil(mean_frequency / ENTRIES_PER_TERM_AND_TASK)
     tasks = min(worthwhile, spark.sparkContext.defaultParallelism)
-    return BroadcastBasis(spark, terms, vectors, tasks)
+    return BroadcastBasis(spark, rows["term"].combine_chunks(), vectors, tasks)
 
 
 def stored_basis(table: DataFrame, width: int) -> Basis:
@@ -181,6 +177,14 @@ def _coordinates(batch: pa.RecordBatch, terms: pa.Array) -> tuple[np.ndarray, ..
     return rows.to_numpy(), columns.to_numpy(), batch["weights"].flatten().to_numpy()
 
 
+def _inner_products(pairs: DataFrame, left_width: int, right_width: int) -> np.ndarray:
+    def multiply(batch: pa.RecordBatch) -> np.ndarray:
+        return to_matrix(batch[0], left_width).T @ to_matrix(batch[1], right_width)
+
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    return sum_matrices(pairs.toDF("left", "right"), multiply, (left_width, right_width), cores)
+
+
 def _entries(matrix: DataFrame) -> DataFrame:
     return matrix.selectExpr("*", "inline(arrays_zip(terms, weights)) AS (term, weight)")
 

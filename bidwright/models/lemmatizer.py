@@ -51,7 +51,8 @@ class Lemmatizer:
         options = lookup(unknown, longest, ["surface"], "inner").selectExpr("*", "inline(guesses)")
         from_left = self.transitions.toDF("before", "pos", "left_lift")
         from_right = self.transitions.toDF("pos", "after", "right_lift")
-        options = lookup(lookup(options, from_left, ["before", "pos"]), from_right, ["pos", "after"])
+        options = lookup(options, from_left, ["before", "pos"])
+        options = lookup(options, from_right, ["pos", "after"])
         score = F.expr("chance * nvl(left_lift, 1) * nvl(right_lift, 1)")
         base = "left(surface, greatest(length(surface) - cut, 1)) || added"
         return first_per_group(options, ["purchase", "place"], [score.desc(), "pos"]).selectExpr(
@@ -107,7 +108,8 @@ def _learn_endings(word_forms: DataFrame) -> DataFrame:
         F.expr("sum(count) AS support"), F.expr("max(struct(count, cut, added, capital)) AS rule")
     )
     per_ending = per_class.groupBy("ending").agg(
-        F.expr("sum(support) AS total"), F.expr("collect_list(struct(pos, support, rule)) AS classes")
+        F.expr("sum(support) AS total"),
+        F.expr("collect_list(struct(pos, support, rule)) AS classes"),
     )
     return per_ending.where(f"total >= {MIN_SUPPORT}").selectExpr(
         "ending",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from bidwright.models.basis import Basis, random_basis
 
 EXTRA_COLUMNS = 60
+MIN_PASSES = 3
 LEADING_COMPONENTS = 10
 
 # Relative errors at which iteration stops: of the leading singular values, of the others, and of
@@ -32,35 +33,47 @@ def truncated_svd(
     ``matrix`` is a staged ``tfidf_matrix``, in which each row counts ``bids`` times.
     """
     basis = random_basis(vocabulary, size + EXTRA_COLUMNS, seed)
-    values = np.zeros(size)
     if vocabulary.isEmpty():
-        return basis.times(np.eye(size + EXTRA_COLUMNS, size)), values
+        return basis.times(np.eye(size + EXTRA_COLUMNS, size)), np.zeros(size)
 
-    for earlier_passes in itertools.count():
+    for passes in itertools.count(1):
         image = basis.through(matrix)
         factor = image.times(_whitening(basis.inner(image))[1])
-        energies, rotation = _whitening(factor.inner(factor))
-        leading = np.eye(len(energies), size)
-        previous, values = values, np.sqrt(energies) @ leading
-        if earlier_passes and _settled(previous, values, earlier_passes):
-            return factor.times(rotation @ leading), values
-        basis = factor.times(rotation)
+        estimates, mixture = _whitening(factor.inner(factor))
+        basis = factor.times(mixture)
+        if passes >= MIN_PASSES:
+            # Measuring the rows in the basis orders the components by what they really carry.
+            energies, rotation = _eigen(basis.energy(matrix))
+            if _settled(estimates, energies, size, passes):
+                leading = np.eye(len(energies), size)
+                return basis.times(rotation @ leading), np.sqrt(energies) @ leading
 
 
-def _whitening(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A Gram matrix's eigenvalues, descending, and the mixture that makes it the identity."""
+def _eigen(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A Gram matrix's eigenvalues above the noise, descending, and vectors of repeatable sign."""
     energies, directions = np.linalg.eigh((gram + gram.T) / 2)
     kept = np.flatnonzero(energies > NOISE_SHARE * energies[-1])[::-1]
-    energies, directions = energies[kept], directions[:, kept]
-    signs = np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(len(kept))])
-    return energies, directions * signs / np.sqrt(energies)
-
-
-def _settled(previous: np.ndarray, values: np.ndarray, earlier_passes: int) -> bool:
-    """Whether the remaining error is small even on a flat spectrum, where it falls as 1/passes."""
-    errors = earlier_passes * (values - previous)
-    allowed = np.full(len(values), TRAILING_TOLERANCE)
-    allowed[:LEADING_COMPONENTS] = LEADING_TOLERANCE
-    noise = np.sqrt(NOISE_SHARE) * values[0] * earlier_passes
-    energy_error = earlier_passes * (1 - (previous @ previous) / (values @ values))
-    return bool(np.all(errors <= allowed * values + noise)) and energy_error <= ENERGY_TOLERANCE
+    directions = directions[:, kept]
+    largest = directions[np.abs(directions).argmax(axis=0), np.arange(len(kept))]
+    return energies[kept], directions * np.sign(largest)
+
+
+def _whitening(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A Gram matrix's eigenvalues, and the mixture of columns that makes it the identity."""
+    energies, directions = _eigen(gram)
+    return energies, directions / np.sqrt(energies)
+
+
+def _settled(earlier: np.ndarray, later: np.ndarray, size: int, passes: int) -> bool:
+    """Whether two estimates of the squared singular values, half a pass apart, are near the truth.
+
+    The error is taken to fall as slowly as it does on a flat spectrum, like 1/passes.
+    """
+    count = min(size, len(earlier), len(later))
+    earlier, later = earlier[:count], later[:count]
+    errors = 2 * passes * (1 - np.sqrt(earlier / later))
+    return (
+        errors[:LEADING_COMPONENTS].max() <= LEADING_TOLERANCE
+        and errors.max() <= TRAILING_TOLERANCE
+        and 2 * passes * (1 - earlier.sum() / later.sum()) <= ENERGY_TOLERANCE
+    )

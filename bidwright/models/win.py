@@ -18,13 +18,19 @@ from bidwright.session import task_count
 from bidwright.sources import files
 from bidwright.sources.scratch import checkpoint
 
+SCORED_BID = [*BID_KEY, "is_winner"]
 BID_NUMBERS = ("price", "forsmallbiz", "month", "purchase_size")
 NUMBERS = (*BID_NUMBERS, "flag_won", "n_unique_okpd2")
 POINT_IN_TIME_NUMBERS = (*BID_NUMBERS, "prior_bids", "prior_wins", "prior_classes", "prior_win")
 
 # Below every real value, so that a tree can split the missing ones off.
 MISSING = -1e30
-MIN_ROWS_PER_TASK = 16_000
+MIN_ROWS_PER_TASK = 30_000
+
+# On few rows, a split must also gain more than chance would (this much divided by the rows), and
+# leaves may be smaller than the settings ask, so that a tree can still have this many.
+CHANCE_GAIN = 30
+MIN_LEAVES = 40
 
 # With held-out rows, a fit ends at the first tree that lowers their loss by less than this share.
 STOPPING_GAIN = 1e-3
@@ -36,6 +42,7 @@ STORED_SETTINGS = {
     "learning_rate": (("learning_rate",), float, 1),
     "subsample": (("subsample",), float, 1),
     "min_leaf_rows": (("min_leaf_rows",), int, 1_000_000),
+    "min_split_gain": (("min_split_gain",), float, 1),
     "max_bins": (("max_bins",), int, 1024),
 }
 
@@ -48,7 +55,8 @@ class BoostSettings(PrintableSettings):
     depth: int = 5
     learning_rate: float = 0.15
     subsample: float = 1.0
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 100
+    min_split_gain: float = 0.001
     max_bins: int = 32
 
     @classmethod
@@ -75,8 +83,7 @@ class WinModel:
     def score(self, bids: DataFrame, column: str = "probability") -> DataFrame:
         """Add each bid's chance of winning. Its own ``is_winner`` is never read."""
         described = self.rates.encode(bids).withColumn("_features", _vector(self.numbers))
-        chance = vector_to_array(F.col("_chances"))[1]
-        return self.trees.transform(described).select(*bids.columns, chance.alias(column))
+        return self.trees.transform(described).select(*bids.columns, _chance().alias(column))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -110,6 +117,7 @@ class TrainingSet:
     """Encoded and weighted bids, on which any number of settings can be fitted."""
 
     examples: DataFrame
+    count: int
     rates: WinRates
     numbers: Sequence[str]
     win_weight: float
@@ -142,15 +150,16 @@ class TrainingSet:
         share_of_cluster = math.ceil(task_count(bids.sparkSession) / fits_at_once)
         tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), share_of_cluster)
         examples = rows.repartition(tasks, *BID_KEY).sortWithinPartitions(*BID_KEY).select(
-            "is_winner",
+            *SCORED_BID,
             "_held_out",
             training_weight(win_weight).alias("_weight"),
             _vector(numbers).alias("_features"),
         )
-        return cls(checkpoint(examples), rates, numbers, win_weight, seed)
+        return cls(checkpoint(examples), count, rates, numbers, win_weight, seed)
 
     def fit(self, settings: BoostSettings, stop_early: bool = False) -> WinModel:
         """Fit boosted trees; ``stop_early`` needs held-out bids."""
+        rows_per_tree = self.count * settings.subsample
         learner = GBTClassifier(
             featuresCol="_features",
             labelCol="is_winner",
@@ -160,7 +169,8 @@ class TrainingSet:
             maxDepth=settings.depth,
             stepSize=settings.learning_rate,
             subsamplingRate=settings.subsample,
-            minInstancesPerNode=settings.min_leaf_rows,
+            minInstancesPerNode=min(settings.min_leaf_rows, math.ceil(rows_per_tree / MIN_LEAVES)),
+            minInfoGain=max(settings.min_split_gain, CHANCE_GAIN / rows_per_tree),
             maxBins=max(settings.max_bins, 2),
             seed=self.seed,
         )
@@ -173,12 +183,30 @@ class TrainingSet:
             trees = learner.fit(self.examples.where("NOT _held_out"))
         return WinModel(trees, self.rates, self.numbers, settings, self.win_weight)
 
+    def score_held_out(self, model: WinModel) -> DataFrame:
+        """The held-out bids with the ``probability`` from a model fitted on this set."""
+        scored = model.trees.transform(self.examples.where("_held_out"))
+        return scored.select(*SCORED_BID, _chance().alias("probability"))
+
+
+def score_or_nothing(
+    model: WinModel | None, bids: DataFrame, column: str = "probability"
+) -> DataFrame:
+    """The scored bids, or no rows where there is no model."""
+    if model is None:
+        return bids.limit(0).withColumn(column, F.lit(None).cast("double"))
+    return model.score(bids, column)
+
 
 def training_weight(win_weight: float) -> Column:
     """What a bid weighs in training."""
     return F.when(F.col("is_winner") == 1, win_weight).otherwise(1.0)
 
 
+def _chance() -> Column:
+    return vector_to_array(F.col("_chances"))[1]
+
+
 def _vector(numbers: Sequence[str]) -> Column:
     values = ", ".join(f"nvl(double({name}), {MISSING}D)" for name in [*numbers, *RATE_COLUMNS])
     return array_to_vector(F.expr(f"array({values})"))

@@ -66,19 +66,21 @@ def running(
     share: Column | None = None,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Add one column per measure. ``rows`` is read more than once, so it should be staged.
+    """Add one column per measure.
 
     ``share`` is a number spread evenly over [0, 1) that never falls along ``order``. Random
-    orders have one, and it saves the range shuffle that otherwise finds the slices. ``sizes``
-    (the ``by`` columns and ``count``) saves counting the groups; estimates will do, as they
-    decide only how the work is divided.
+    orders have one, and it saves the range shuffle that otherwise finds the slices.
+
+    Counting the groups reads ``rows`` a second time, so they should be staged, unless ``sizes``
+    (the ``by`` columns and ``count``) is given. Estimates will do, as they decide only how the
+    work is divided.
     """
     hot = _hot_groups(rows.groupBy(*by).count() if sizes is None else sizes, by)
     if hot is None:
         return _windowed(rows, by, order, measures)
 
     groups, slice_count = hot
-    marked = lookup(rows, F.broadcast(groups), by)
+    marked = lookup(rows if sizes is None else stage(rows), F.broadcast(groups), by)
     if share is not None:
         sliced = marked.withColumn("_slice", F.floor(F.col("_slices") * share))
         hot_rows = sliced.where("_slices IS NOT NULL")

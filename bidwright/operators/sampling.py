@@ -41,12 +41,18 @@ def exact_sample(rows: DataFrame, keys: Sequence[str], share: float, seed: int)
 
 
 def stratified_split(
-    rows: DataFrame, stratum: str, keys: Sequence[str], test_share: float, min_rows: int, seed: int
+    rows: DataFrame,
+    stratum: str,
+    keys: Sequence[str],
+    test_share: float,
+    min_rows: int,
+    seed: int,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Drop strata of fewer than ``min_rows`` rows and add ``split``, 'train' or 'test'.
 
     In each stratum, ``test_share`` of the rows, rounded up, are 'test': those with the smallest
-    MD5 draws. ``rows`` should be staged.
+    MD5 draws. ``rows`` should be staged unless the strata's ``sizes`` are given, as in ``running``.
     """
     share = Fraction(test_share).limit_denominator(1_000_000)
     ranked = running(
@@ -55,6 +61,7 @@ def stratified_split(
         ["_draw", *keys],
         {"_before": rows_before(), "_size": rows_in_group()},
         share=hex_share("_draw"),
+        sizes=sizes,
     )
     held_out = f"_before * {share.denominator} < _size * {share.numerator}"
     return ranked.where(f"_size >= {min_rows}").selectExpr(
@@ -72,7 +79,7 @@ def deal_folds(
 ) -> DataFrame:
     """Add ``fold``: each stratum is shuffled and dealt in turn, so its folds differ by one row.
 
-    ``sizes`` gives the strata's row counts where they are known, as in ``running``.
+    ``rows`` should be staged unless the strata's ``sizes`` are given, as in ``running``.
     """
     ranked = running(
         rows.withColumn("_draw", uniform_draw(keys, seed, "fold")),

@@ -5,6 +5,7 @@ read twice and should be staged.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from bidwright.sources.tables import small_table
 
 SIGMAS = 3
+
+# Buckets widen with their distance from zero, so all doubles together fill under 400,000 of them.
+BUCKETS_PER_LOG_UNIT = 256
+
 CURVE_POINTS = 200
 CURVE_MARGIN = 3
 CURVE_SCHEMA = {"point": "int", "x": "double", "density": "double"}
@@ -29,6 +34,20 @@ class Summary:
     low: float | None
     high: float | None
 
+    @classmethod
+    def merged(cls, parts: Sequence["Summary"]) -> "Summary":
+        """The summary of several non-empty parts together."""
+        if len(parts) == 1:
+            return parts[0]
+        count = sum(part.count for part in parts)
+        mean = math.fsum(part.count * part.mean for part in parts) / count
+        squares = math.fsum(
+            (part.count - 1) * (part.std or 0) ** 2 + part.count * (part.mean - mean) ** 2
+            for part in parts
+        )
+        std = math.sqrt(squares / (count - 1)) if count > 1 else None
+        return cls(count, mean, std, min(p.low for p in parts), max(p.high for p in parts))
+
     @property
     def varies(self) -> bool:
         """Whether there are at least two different values."""
@@ -42,35 +61,48 @@ class Summary:
 
 def summarize(rows: DataFrame, column: str) -> Summary:
     """Summarise a column in one pass."""
-    figures = ("count", "avg", "stddev_samp", "min", "max")
-    return Summary(*rows.selectExpr(*(f"{name}(double({column}))" for name in figures)).first())
+    return Summary(*rows.agg(*_figures(column)).first())
 
 
 def three_sigma_filter(rows: DataFrame, column: str) -> DataFrame:
     """The rows strictly within three deviations of the mean; none if the column does not vary."""
     summary = summarize(rows, column)
-    return rows.where(_inside(column, *summary.limits) if summary.varies else F.lit(False))
+    if not summary.varies:
+        return rows.limit(0)
+    lower, upper = summary.limits
+    return rows.where((F.col(column) > lower) & (F.col(column) < upper))
 
 
 def settle_outliers(rows: DataFrame, column: str) -> tuple[DataFrame, list[Summary]]:
     """Repeat the three-sigma filter until it removes nothing.
 
-    Returns the remaining rows and the summary at the start of each pass. The survivors are always
-    one interval of values, so every pass is a filtered scan of one column of the same input.
+    Returns the remaining rows and the summary at the start of each pass. Heavy tails need dozens
+    of passes, so the values are summarised once in narrow buckets, which merge exactly. The rows
+    are read again only when a limit falls inside a bucket, and then only that bucket's range.
     """
-    low, high = -math.inf, math.inf
+    value = F.col(column)
+    magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
+    buckets = _bucket_summaries(rows.where(value.isNotNull()), column, magnitude)
+
+    def divided_at(limit: float, bucket: Summary) -> list[Summary]:
+        if not (bucket.varies and bucket.low <= limit <= bucket.high):
+            return [bucket]
+        finer = F.floor((value - bucket.low) / (bucket.high - bucket.low) * BUCKETS_PER_LOG_UNIT)
+        parts = _bucket_summaries(rows.where(value.between(bucket.low, bucket.high)), column, finer)
+        return [piece for part in parts for piece in divided_at(limit, part)]
+
     passes = []
-    while True:
-        remaining = rows.where(_inside(column, low, high))
-        summary = summarize(remaining, column)
-        if summary.count:
-            passes.append(summary)
-        if not summary.varies:
-            return remaining, passes
-        lower, upper = summary.limits
-        if not (summary.low <= lower or upper <= summary.high):
-            return remaining, passes
-        low, high = max(low, lower), min(high, upper)
+    while buckets:
+        summary = Summary.merged(buckets)
+        if passes and summary.count == passes[-1].count:
+            return rows.where(value.between(summary.low, summary.high)), passes
+        passes.append(summary)
+        if summary.varies:
+            lower, upper = summary.limits
+            for limit in (lower, upper):
+                buckets = [piece for bucket in buckets for piece in divided_at(limit, bucket)]
+            buckets = [bucket for bucket in buckets if lower < bucket.low and bucket.high < upper]
+    return rows.limit(0), passes
 
 
 def density_curve(rows: DataFrame, column: str, bins_per_bandwidth: int | None = None) -> DataFrame:
@@ -109,6 +141,10 @@ def density_curve(rows: DataFrame, column: str, bins_per_bandwidth: int | None =
     )
 
 
-def _inside(column: str, low: float, high: float) -> Column:
-    value = F.col(column)
-    return (value > low) & (value < high)
+def _figures(column: str) -> list[Column]:
+    names = ("count", "avg", "stddev_samp", "min", "max")
+    return [F.expr(f"{name}(double({column}))") for name in names]
+
+
+def _bucket_summaries(rows: DataFrame, column: str, bucket: Column) -> list[Summary]:
+    return [Summary(*row[1:]) for row in rows.groupBy(bucket).agg(*_figures(column)).collect()]

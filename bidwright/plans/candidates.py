@@ -18,7 +18,7 @@ CANDIDATE_KEY = ["supplier", "purchase"]
 PURCHASE_FEATURES = ["forsmallbiz", "price", "month"]
 
 # A code that no real purchase has. Every held-out purchase is also listed under it.
-ANY_CODE = "'*' AS reg_code"
+ANY_CODE = "*"
 
 
 class Market:
@@ -61,27 +61,24 @@ class Market:
 
         A supplier whose codes hold no held-out purchase at all gets every one, with ``fallback``.
         """
-        codes = self._codes(suppliers)
+        codes = stage(self._codes(suppliers))
         purchases = self.purchases.where("in_test")
         own = self._bids_of(suppliers).where("held_out")
         offered = purchases.selectExpr("reg_code", "true AS offered").distinct()
-        supplier_columns = [name for name in codes.columns if name != "reg_code"]
-        stranded = (
+        stranded = stage(
             lookup(codes, offered, ["reg_code"])
-            .groupBy(*supplier_columns)
+            .groupBy(*codes.drop("reg_code").columns)
             .agg(F.expr("count(offered) AS offers"))
             .where("offers = 0")
-            .selectExpr(*supplier_columns, ANY_CODE)
+            .drop("offers")
         )
-
-        def also_under_any_code(rows: DataFrame) -> DataFrame:
-            return rows.unionByName(rows.selectExpr("* EXCEPT (reg_code)", ANY_CODE))
-
+        own_of_stranded = lookup(own, stranded.select("supplier"), ["supplier"], "left_semi")
+        any_code = F.lit(ANY_CODE)
         pairs = self._pairs(
-            stage(codes.unionByName(stranded)),
-            also_under_any_code(purchases),
-            also_under_any_code(own),
-        ).selectExpr("*", "int(mark IS TRUE) AS target", "reg_code = '*' AS fallback")
+            codes.unionByName(stranded.withColumn("reg_code", any_code)),
+            purchases.unionByName(purchases.withColumn("reg_code", any_code)),
+            own.unionByName(own_of_stranded.withColumn("reg_code", any_code)),
+        ).selectExpr("*", "int(mark IS TRUE) AS target", f"reg_code = '{ANY_CODE}' AS fallback")
         unseen = pairs.where("fallback OR mark OR NOT in_train")
         return unseen.drop("reg_code", "in_train", "in_test", "mark")
 

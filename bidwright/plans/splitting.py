@@ -4,22 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.config import DEFAULT_SPLIT, FOLDS, SEED, SplitSettings
+from bidwright.functions.parsing import parse_id
 from bidwright.operators.sampling import deal_folds, stratified_split
 from bidwright.operators.skew import lookup
-from bidwright.plans.cleaning import BID_KEY
+from bidwright.plans.cleaning import BID_KEY, clean_bids
 from bidwright.sources.tables import small_table
 
 TRAIN = "split = 'train'"
 TEST = "split = 'test'"
 
 
-def split_bids(bids: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
-    """Keep the suppliers with enough bids and hold out a share of each one's. Stage ``bids``."""
+def split_bids(
+    bids: DataFrame, settings: SplitSettings = DEFAULT_SPLIT, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Keep the suppliers with enough bids and hold out a share of each one's.
+
+    ``bids`` should be staged, unless ``sizes`` estimates each ``supplier``'s ``count``.
+    """
     return stratified_split(
-        bids, "supplier", BID_KEY, settings.test_share, settings.min_bids, settings.seed
+        bids, "supplier", BID_KEY, settings.test_share, settings.min_bids, settings.seed, sizes
     )
 
 
+def clean_and_split(raw_purchases: DataFrame, raw_participations: DataFrame) -> DataFrame:
+    """The split of the cleaned bids, with the hot suppliers found from one raw column."""
+    sizes = raw_participations.groupBy(parse_id("supplier").alias("supplier")).count()
+    return split_bids(clean_bids(raw_purchases, raw_participations), sizes=sizes)
+
+
 def held_out_lists(test: DataFrame) -> DataFrame:
     """Each supplier's held-out ``purchases`` as one ascending list.
 
@@ -70,7 +82,6 @@ def win_folds(bids: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFram
     """
     spark = bids.sparkSession
     counts = dict(bids.groupBy("is_winner").count().collect())
-    sizes = small_table(spark, list(counts.items()), {"is_winner": "int", "count": "bigint"})
 
     def outside(outcome: int, fold: int) -> int:
         total = counts.get(outcome, 0)
@@ -80,6 +91,6 @@ def win_folds(bids: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFram
         (fold, outside(0, fold) / outside(1, fold) if outside(1, fold) else None)
         for fold in range(folds)
     ]
-    dealt = deal_folds(bids, ["is_winner"], BID_KEY, folds, seed, sizes)
+    dealt = deal_folds(bids, ["is_winner"], BID_KEY, folds, seed)
     by_fold = small_table(spark, weights, {"fold": "int", "positive_weight": "double"})
     return lookup(dealt, F.broadcast(by_fold), ["fold"])

@@ -38,7 +38,7 @@ CASE WHEN regexp_full_match(left(min_publish_date, 10), '[0-9]{4}-[0-9]{2}-[0-9]
 
 
 def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed, current row per purchase. The rows rejected for their id are counted in the log."""
+    """One typed, current row per purchase. Logs how many rows are rejected for their id."""
     inputs = Inputs(spark, data_dir)
     rejected = inputs.table("purchases").where(parse_id("purchase").isNull()).count()
     log.info("%d purchase rows have no readable id", rejected)
@@ -106,7 +106,8 @@ SELECT 'repeated_row' AS check_name, count(*) - count(DISTINCT record_id) AS n_r
 UNION ALL SELECT 'bad_id', count(DISTINCT record_id) FROM purchases
           WHERE {id_sql("purchase")} IS NULL
 UNION ALL SELECT 'superseded', count(DISTINCT record_id) FROM purchases
-          WHERE {id_sql("purchase")} IS NOT NULL AND record_id NOT IN (SELECT record_id FROM current)
+          WHERE {id_sql("purchase")} IS NOT NULL
+            AND record_id NOT IN (SELECT record_id FROM current)
 UNION ALL SELECT 'no_date', count(*) FROM current WHERE publish_date IS NULL
 UNION ALL SELECT 'no_customer', count(*) FROM current WHERE customer IS NULL
 UNION ALL SELECT 'no_region', count(*) FROM current WHERE region_code IS NULL

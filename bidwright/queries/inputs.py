@@ -45,7 +45,7 @@ class Inputs:
     @cached_property
     def split(self) -> DataFrame:
         """The bids of frequent suppliers with their ``split``, staged."""
-        return stage(splitting.split_bids(self.bids))
+        return stage(splitting.clean_and_split(*self.raw))
 
     @property
     def train(self) -> DataFrame:
@@ -59,7 +59,7 @@ class Inputs:
 
     def train_for_one_pass(self) -> DataFrame:
         """The training bids with month and code, not staged, for a query that reads them once."""
-        return with_month_and_code(splitting.split_bids(self.bids).where(splitting.TRAIN))
+        return with_month_and_code(splitting.clean_and_split(*self.raw).where(splitting.TRAIN))
 
     def config(self, vectors: bool = True) -> Config:
         """Default settings that read this folder and write to new scratch space."""

@@ -112,7 +112,8 @@ def top_five_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_FIVE_FROM_SCORES_SQL = """
 SELECT variant, supplier,
-       row_number() OVER (PARTITION BY variant, supplier ORDER BY score DESC, purchase)::INT AS rank,
+       row_number() OVER (PARTITION BY variant, supplier
+                          ORDER BY score DESC, purchase)::INT AS rank,
        purchase, score
 FROM (SELECT DISTINCT * FROM holdout_scores)
 WHERE model = 'recommender' AND score > 0.5 AND score <= 1 AND NOT isnan(score)

@@ -21,7 +21,7 @@ def sample_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bids of suppliers with more than four, a fifth of each one's held out for testing."""
-    return splitting.split_bids(Inputs(spark, data_dir).bids).select(*BID_KEY, "split")
+    return splitting.clean_and_split(*Inputs(spark, data_dir).raw).select(*BID_KEY, "split")
 
 
 BIDS_WITH_SPLIT_SQL = f"""
@@ -37,7 +37,7 @@ SPLIT_BIDS_SQL = f"SELECT purchase, supplier, split FROM ({BIDS_WITH_SPLIT_SQL})
 
 def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's bids on either side of the split."""
-    return splitting.split_overlap(splitting.split_bids(Inputs(spark, data_dir).bids))
+    return splitting.split_overlap(splitting.clean_and_split(*Inputs(spark, data_dir).raw))
 
 
 SPLIT_OVERLAP_SQL = f"""
@@ -73,7 +73,7 @@ def win_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's held-out purchases, exported as one list per line and read back."""
-    test = splitting.split_bids(Inputs(spark, data_dir).bids).where(splitting.TEST)
+    test = splitting.clean_and_split(*Inputs(spark, data_dir).raw).where(splitting.TEST)
     folder = scratch_path(spark, "recommend_submission")
     exchange.export_submission(splitting.held_out_lists(test), folder)
     return exchange.import_submission(spark, folder)

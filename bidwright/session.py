@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -52,5 +53,6 @@ def run_together(
 ) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_this_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_this_session(step)) for step in steps]
         return [step.result() for step in running]

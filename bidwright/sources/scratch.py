@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,38 +13,44 @@ from bidwright.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
-def stage(rows: DataFrame) -> DataFrame:
+
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table in shared scratch space.
 
     Unlike a cache, the table survives lost executors and ends the lineage. Later steps read only
-    the columns they need, and the planner chooses joins from its true size.
+    the columns they need, and the planner chooses joins from its true size. ``spark`` is the
+    session to read it back in, if not the one that ``rows`` belongs to.
     """
-    return _write_and_read(rows.sparkSession, rows, scratch_path(rows.sparkSession, "stage"))
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staged_batch(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
-    """Stage a micro-batch for the length of a block, so that a stream leaves no trail of them.
-
-    It is read back in ``spark``, as a stream's own session runs without adaptive execution.
-    """
-    parent = _application_folder(spark, shared_folder(spark))
-    with files.temporary_folder(spark, parent) as folder:
-        yield _write_and_read(spark, batch, f"{folder}/batch")
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken within a block when it ends, as a long-lived job must."""
+    with files.temporary_folder(spark, _current_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``stage``, for the cases where partitions and row order must stay as they are."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path that every executor can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{name}-{uuid.uuid4().hex}"
+    """An unused path that all executors share, until its scope or the application ends."""
+    return f"{_current_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +69,5 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
     return files.folder_until_exit(spark, parent)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark, shared_folder(spark))

@@ -37,14 +37,12 @@ class AppendTable:
         self.schema = schema
         self._folder = VersionedFolder(spark, path)
 
-    def append(self, rows: DataFrame, batch: int | str) -> DataFrame:
-        """Add the rows, unless this batch is already there, and return the batch as stored."""
+    def append(self, rows: DataFrame, batch: int | str) -> None:
+        """Add the rows, unless this batch is already there."""
         label = f"batch-{batch}"
         if not any(self._folder.committed(label)):
             with self._folder.new_version(label) as target:
                 rows.selectExpr(*casts(self.schema)).write.parquet(target)
-        stored = next(self._folder.committed(label))
-        return self.spark.read.schema(ddl(self.schema)).parquet(stored.path)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -109,6 +107,11 @@ class KeyedTable:
         stored = self.matching(rows, self.keys).selectExpr(*self.keys, f"{order} AS _stored")
         self.upsert(lookup(rows, stored, self.keys).where(f"_stored IS NULL OR {order} > _stored"))
 
+    def superseded(self) -> list[str]:
+        """The folders of the versions that the table no longer needs, for whoever expires them."""
+        full, change_sets = self._live_versions()
+        return [old.path for old in self._folder.committed() if old not in (full, *change_sets)]
+
     def _write(self, rows: DataFrame, label: str, *extra: str) -> None:
         with self._folder.new_version(label) as target:
             typed = rows.selectExpr(*casts(self.schema), *extra)

@@ -9,18 +9,20 @@ from bidwright.plans.cleaning import BID_KEY, OUTCOME, PURCHASE_FACTS
 from bidwright.plans.features import PAIR
 from bidwright.plans.requests import SESSION_USER, SUPPLIER_CALL
 from bidwright.sources.schemas import TABLES
-from bidwright.sources.scratch import stage, staged_batch
-from bidwright.sources.stored import AppendTable, KeyedTable
-from bidwright.streaming.base import StreamJob, first_sightings
+from bidwright.sources.scratch import stage
+from bidwright.sources.stored import KeyedTable
+from bidwright.streaming.base import RunningTotals, StreamJob, first_sightings
 
 PURCHASE_SIZE = {"purchase": "bigint", "purchase_size": "bigint", "winners": "bigint"}
 MONTH = {"year": "int", "month": "int"}
 PAIR_BID = OUTCOME | {"customer": "bigint", "publish_date": "date"}
-PAIR_HISTORY = dict.fromkeys([*PAIR, "bids", "wins", "last_purchase"], "bigint") | {
-    "flag_won": "int"
+PAIR_HISTORY = {
+    **dict.fromkeys([*PAIR, "bids", "wins", "last_purchase"], "bigint"),
+    "flag_won": "int",
 }
-LOADED_MODEL = dict.fromkeys([*SESSION_USER, "trained", "served", "refused"], "bigint") | {
-    "loaded": "boolean"
+LOADED_MODEL = {
+    **dict.fromkeys([*SESSION_USER, "trained", "served", "refused"], "bigint"),
+    "loaded": "boolean",
 }
 
 
@@ -52,8 +54,8 @@ class MonthlyActivityStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, purchases: DataFrame):
         super().__init__(spark, folder)
         self._purchases = stage(purchases.select(*PURCHASE_FACTS).where("publish_date IS NOT NULL"))
-        additions = MONTH | {"supplier": "bigint", "bids": "bigint"}
-        self._additions = AppendTable(spark, f"{folder}/additions", additions)
+        keys, counts = MONTH | {"supplier": "bigint"}, {"bids": ("bigint", "sum")}
+        self._suppliers = RunningTotals(spark, f"{folder}/suppliers", keys, counts)
         totals = MONTH | {"bids": "bigint", "suppliers": "bigint"}
         self._months = KeyedTable(spark, f"{folder}/months", totals, list(MONTH))
 
@@ -62,11 +64,11 @@ class MonthlyActivityStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dated = lookup(batch, self._purchases, ["purchase"], "inner").selectExpr(
-            "year(publish_date) AS year", "month(publish_date) AS month", "supplier"
+            "year(publish_date) AS year", "month(publish_date) AS month", "supplier", "1 AS bids"
         )
-        added = dated.groupBy(*MONTH, "supplier").agg(F.expr("count(*) AS bids"))
-        touched = self._additions.append(added, batch_id).select(*MONTH).distinct()
-        totals = lookup(self._additions.read(), touched, list(MONTH), "left_semi").groupBy(*MONTH)
+        added = stage(dated)
+        self._suppliers.add(added, batch_id)
+        totals = self._suppliers.table.matching(added, list(MONTH)).groupBy(*MONTH)
         self._months.upsert(
             totals.agg(F.expr("sum(bids) AS bids"), F.expr("count(DISTINCT supplier) AS suppliers"))
         )
@@ -88,9 +90,9 @@ class PairHistoryStream(StreamJob):
         return cleaning.current_outcomes(participations)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with staged_batch(self.spark, cleaning.join_bids(batch, self._purchases)) as bids:
-            self._bids.upsert(bids)
-            self._pairs.upsert(features.pair_history(self._bids.matching(bids, PAIR)))
+        bids = stage(cleaning.join_bids(batch, self._purchases).select(*PAIR_BID))
+        self._bids.upsert(bids)
+        self._pairs.upsert(features.pair_history(self._bids.matching(bids, PAIR)))
 
     def result(self) -> DataFrame:
         return self._pairs.read()

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidwright.sources.scratch import staged_batch
+from bidwright.sources.schemas import Schema
+from bidwright.sources.scratch import scratch_scope, stage
+from bidwright.sources.stored import KeyedTable
 
 
 class StreamJob(ABC):
@@ -38,8 +40,9 @@ class StreamJob(ABC):
         """Run at an ``interval`` such as '1 minute', or else until all that has arrived is done."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with staged_batch(self.spark, batch) as rows:
-                self.apply(rows, batch_id)
+            # The batch is read back in the job's session, which has adaptive execution.
+            with scratch_scope(self.spark):
+                self.apply(stage(batch, self.spark), batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
@@ -57,6 +60,35 @@ class StreamJob(ABC):
         return self.result()
 
 
+class RunningTotals:
+    """Stored totals per key, to which each batch is added exactly once.
+
+    ``totals`` gives each column's type and the function that merges two values: sum, min or max.
+    Every row remembers the last batch that changed it, so a replay leaves it alone.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Schema, totals: dict[str, tuple[str, str]]
+    ):
+        totals = totals | {"last_batch": ("bigint", "max")}
+        self._merges = [f"{merge}({name}) AS {name}" for name, (_, merge) in totals.items()]
+        schema = keys | {name: kind for name, (kind, _) in totals.items()}
+        self.table = KeyedTable(spark, path, schema, list(keys))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge in rows that hold the keys and a value for each total."""
+        stored = self.table.matching(rows, self.table.keys)
+        both = stored.selectExpr("*", f"last_batch >= {batch_id} AS done").unionByName(
+            rows.selectExpr("*", f"{batch_id} AS last_batch", "false AS done")
+        )
+        merges = map(F.expr, [*self._merges, "bool_or(done) AS done"])
+        self.table.upsert(both.groupBy(*self.table.keys).agg(*merges).where("NOT done"))
+
+    def read(self) -> DataFrame:
+        """The totals so far."""
+        return self.table.read().drop("last_batch")
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct key once, in the batch where it first appears.
 

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bidwright.jobs.incremental import RECORD_ID, BidStore, quarantine_table
 from bidwright.plans import cleaning
@@ -11,12 +10,12 @@ from bidwright.plans.records import ACCEPTED, REFUSED, parse_records
 from bidwright.plans.text import purchase_lemmas
 from bidwright.session import run_together
 from bidwright.sources.schemas import FIELDS_BY_KIND, TABLES
-from bidwright.sources.scratch import staged_batch
+from bidwright.sources.scratch import stage
 from bidwright.sources.stored import AppendTable, KeyedTable
-from bidwright.streaming.base import StreamJob
+from bidwright.streaming.base import RunningTotals, StreamJob
 
 ACCOUNT_KEY = {"kind": "string", "file_name": "string", "status": "string"}
-ACCOUNT = ACCOUNT_KEY | {"records": "bigint", "first_line_no": "int"}
+ACCOUNT = {"records": ("bigint", "sum"), "first_line_no": ("int", "min")}
 LEMMAS = {"purchase": "bigint", "record_id": "bigint", "lemmas": "array<string>"}
 
 
@@ -31,26 +30,22 @@ class RecordStream(StreamJob):
         }
         refused = TABLES["csv_lines"] | {"status": "string"}
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", refused)
-        self._account = AppendTable(spark, f"{folder}/account", ACCOUNT)
+        self._account = RunningTotals(spark, f"{folder}/account", ACCOUNT_KEY, ACCOUNT)
 
     def changes(self, lines: DataFrame) -> DataFrame:
         purchases, participations = (parse_records(lines, kind) for kind in FIELDS_BY_KIND)
         return purchases.unionByName(participations, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*ACCOUNT_KEY).agg(
-            F.expr("count(*) AS records"), F.expr("min(line_no) AS first_line_no")
-        )
-        outputs = [(self._account, counts), (self.quarantine, batch.where(REFUSED))]
+        counts = batch.selectExpr(*ACCOUNT_KEY, "1 AS records", "line_no AS first_line_no")
+        writes = [(self._account.add, counts), (self.quarantine.append, batch.where(REFUSED))]
         for kind, table in self.accepted.items():
-            outputs.append((table, batch.where(f"kind = '{kind}' AND {ACCEPTED}")))
-        run_together(self.spark, [partial(table.append, rows, batch_id) for table, rows in outputs])
+            writes.append((table.append, batch.where(f"kind = '{kind}' AND {ACCEPTED}")))
+        run_together(self.spark, [partial(write, rows, batch_id) for write, rows in writes])
 
     def result(self) -> DataFrame:
         """The number of records and the first line of each kind, file and status."""
-        return self._account.read().groupBy(*ACCOUNT_KEY).agg(
-            F.expr("sum(records) AS records"), F.expr("min(first_line_no) AS first_line_no")
-        )
+        return self._account.read()
 
 
 class BidStream(StreamJob):
@@ -99,8 +94,7 @@ class LemmaStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lemmas = purchase_lemmas(cleaning.current_purchases(batch), self._word_forms, "record_id")
-        with staged_batch(self.spark, lemmas.select(*LEMMAS)) as rows:
-            self._lemmas.upsert_newer(rows, list(RECORD_ID))
+        self._lemmas.upsert_newer(stage(lemmas.select(*LEMMAS)), list(RECORD_ID))
 
     def result(self) -> DataFrame:
         return self._lemmas.read()

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.jobs.win import PREDICTION
-from bidwright.models.win import WinModel
-from bidwright.models.win_validation import score_or_nothing
+from bidwright.models.win import WinModel, score_or_nothing
 from bidwright.operators.pairing import tiled_join
 from bidwright.operators.skew import lookup
 from bidwright.plans.cleaning import BID
@@ -15,7 +14,8 @@ from bidwright.streaming.base import StreamJob, first_sightings
 
 MATCH = {"supplier": "bigint", "purchase": "bigint", "reg_code": "string"}
 NEW_BID = {"row_index": "bigint"} | {name: BID[name] for name in BID if name != "is_winner"}
-SCORE = dict.fromkeys(["row_index", "purchase", "supplier", "purchase_size"], "bigint") | {
+SCORE = {
+    **dict.fromkeys(["row_index", "purchase", "supplier", "purchase_size"], "bigint"),
     "probability": "double",
     "prediction": "int",
 }

@@ -2,9 +2,8 @@ import os
 
 import pytest
 
-from bidwright.session import SLICE_ROWS
 from tests.odd_tables import write_odd_tables, write_tables
-from tests.support import settings, start_session
+from tests.support import AS_IF_HUGE, settings, start_session
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +33,5 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths of very large data: tiny slices, and no table is small enough to broadcast."""
-    with settings(spark, {SLICE_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_HUGE):
         yield

@@ -20,6 +20,9 @@ ARROW_TYPES = {
 }
 NAN, INFINITY = float("nan"), float("inf")
 
+# Purchases in regions of their own, whose only bidder falls back to all held-out purchases.
+LONE_PURCHASES = range(201, 206)
+
 WORD_FORMS = [
     ("бумага", "бумага", "NOUN"),
     ("бумаги", "бумага", "NOUN"),
@@ -34,13 +37,13 @@ WORD_FORMS = [
     ("a4", "A4", "PROPN"),
     ("ручки", "ручка", "noun"),
 ]
-STRAY_WORDS = ["БУМАГИ", "сто́лы", "x_1", "12,5", "QT-22", "бумаги для", '"я";', "null", "\\"]
+STRAY_WORDS = ["БУМАГИ", "сто́лы", "x_1", "12,5", "QT-22", "бумаги\u00a0для", '"я";', "null", "\\"]
 ODD_IDS = ["{}-5", "{}_5x", "{}__5", "{}_ 5", "{}_5\n", "{}_-5", "{}_５", "{}_" + "1" * 19, "", "5"]
 ODD_DATES = ["2021-02-30", "26.09.2022", "2021-1-15", "0000-01-01", " 2021-01-01", "", None]
 ODD_PRICES = [0.0, -5.5, NAN, INFINITY, -INFINITY, None, 1e9]
 ODD_NUMBERS = ["", "1,5", "+.5e1", "3.", "1e999", "NaN", " 7", "-7", "1234567890", "1d", '"8"', "."]
 ODD_FIELDS = ['"a;b"', '"a""b"', 'a"b', '""', '"open', '"a"b', '"x\ny"', " a ", '""""', "a;b", ""]
-ODD_LISTS = ["[]", "[ 7,,8 ,]", "[007 7]", "[1, nan]", "[1", "[1]\n", "[" + "1" * 19 + "]", "", None]
+ODD_LISTS = ["[]", "[ 7,,8 ,]", "[007 7]", "[1, nan]", "[1", "[1]\n", f"[{10**18}]", "", None]
 ODD_PARAMS = [
     "{}",
     None,
@@ -107,8 +110,7 @@ class OddRows:
             )
             for record_id, number in enumerate(numbers)
         ]
-        # Five purchases in regions of their own, whose only bidder falls back to all purchases.
-        for number in range(201, 206):
+        for number in LONE_PURCHASES:
             blanks = [None] * 8
             rows.append((1000 + number, f"Purchase_{number}", number, *blanks, self.moment()))
         return rows
@@ -124,8 +126,9 @@ class OddRows:
             )
             for record_id in range(600)
         ]
-        lone = [(800 + n, f"Purchase_{n}", "Supplier_99", 1, self.moment()) for n in range(201, 206)]
-        return rows + lone
+        for number in LONE_PURCHASES:
+            rows.append((800 + number, f"Purchase_{number}", "Supplier_99", 1, self.moment()))
+        return rows
 
     def csv_lines(self):
         rows = []
@@ -147,7 +150,7 @@ class OddRows:
 
     def evaluate_bids(self):
         numbers = " ".join(f"{self.random.uniform(-1, 1):.6e}" for _ in range(98))
-        tails = ["3. .5", "1\n -2 ", "1", "1, 2", "nan 1", "... 1", "1e999 1", "1-2 3", "1 2"]
+        tails = ["3. .5", "1\n -2 ", "1", "1, 2", "nan 1", "... 1", "1e999 1", "1-2 3", "1\u00a02"]
         vectors = [f"[ {numbers} {tail}]" for tail in tails]
         vectors += [None, "", "[]", "[ ]", vectors[0][:-1], vectors[0] + "\n"]
         return [

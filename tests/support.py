@@ -7,9 +7,12 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from bidwright.session import build_session
+from bidwright.session import SLICE_ROWS, build_session, run_together
 from bidwright.sources.schemas import TABLES
 
+# The paths of very large data: tiny slices, and no table is small enough to broadcast.
+AS_IF_HUGE = {SLICE_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def start_session():
     conf = {
@@ -58,18 +61,23 @@ def tuples(rows):
     return sorted(values, key=lambda row: [_order(value) for value in row])
 
 
-def assert_same(actual, expected, tolerance=1e-9):
+def assert_same(actual, expected, tolerance=1e-9, where=""):
     """Both hold the same rows, with floats equal up to a relative tolerance."""
     actual, expected = tuples(actual), tuples(expected)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} != {len(expected)} rows {where}"
     for got, wanted in zip(actual, expected):
-        assert _close(got, wanted, tolerance), f"{got} != {wanted}"
+        assert _close(got, wanted, tolerance), f"{got} != {wanted} {where}"
 
 
 def assert_matches_sql(rows, sql, folder):
     expected = run_sql(sql, folder)
     assert rows.columns == expected.column_names
-    assert_same(rows, expected)
+    assert_same(rows, expected, where=folder)
+
+
+def assert_no_rows(spark, queries, folder):
+    results = run_together(spark, [lambda query=query: query(spark, folder) for query in queries])
+    assert [query.__name__ for query, rows in zip(queries, results) if rows.collect()] == []
 
 
 def roc_auc(labels, scores):

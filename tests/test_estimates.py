@@ -7,7 +7,7 @@ from bidwright.plans.features import estimated_breadth
 from bidwright.plans.metrics import AUC_TOLERANCE, estimated_roc_auc
 from bidwright.queries import candidates, cleaning, dashboard, features, metrics, splits
 from bidwright.sources.tables import small_table
-from tests.support import roc_auc, run_sql, sql_frame, tuples
+from tests.support import assert_no_rows, roc_auc, run_sql, sql_frame, tuples
 
 
 def test_sample_is_a_fifth_of_the_bids_unchanged(spark, odd_dir):
@@ -55,9 +55,10 @@ def test_estimated_roc_auc_holds_when_all_scores_share_one_bin(spark):
 def test_estimated_breadth_is_exact_for_few_values_and_close_for_many(spark, odd_dir):
     exact = f"""SELECT supplier, count(*), count(DISTINCT okpd2_code), count(DISTINCT region_code),
                        count(DISTINCT customer) FROM ({cleaning.CLEAN_BIDS_SQL}) GROUP BY 1"""
-    assert tuples(features.approx_supplier_breadth(spark, odd_dir)) == tuples(run_sql(exact, odd_dir))
+    estimates = features.approx_supplier_breadth(spark, odd_dir)
+    assert tuples(estimates) == tuples(run_sql(exact, odd_dir))
     wholesaler = spark.range(200_000).selectExpr(
-        "1 AS supplier", "int(id % 1000) AS okpd2_code", "int(NULL) AS region_code", "id AS customer"
+        "1 AS supplier", "id % 1000 AS okpd2_code", "int(NULL) AS region_code", "id AS customer"
     )
     assert tuples(estimated_breadth(wholesaler)) == [
         pytest.approx((1, 200_000, 1000, 0, 200_000), rel=0.03)
@@ -74,16 +75,13 @@ def test_price_density_is_within_a_hundredth_of_its_peak(spark, medium_dir):
     assert abs(density - exact).max() < 0.01 * exact.max()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_empty_tables_give_no_rows(spark, empty_dir):
+    queries = [
         splits.sample_bids,
         splits.win_folds,
         candidates.recommender_folds,
         metrics.approx_roc_auc,
         features.approx_supplier_breadth,
         dashboard.approx_price_density,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+    ]
+    assert_no_rows(spark, queries, empty_dir)

@@ -80,8 +80,8 @@ def test_ingest_stores_accepted_rows_and_quarantines_the_rest(spark, tmp_path):
     stored = read_published(spark, target)
     accepted = stored.where("verdict = 'accepted'").select(*PARTICIPATION_FIELDS)
     assert tuples(accepted) == [("P_1", "S_1", 1)]
-    refused = stored.where("verdict = 'quarantine'").select("file_name", "line_no", "line", "status")
-    assert tuples(refused) == [
+    refused = stored.where("verdict = 'quarantine'")
+    assert tuples(refused.select("file_name", "line_no", "line", "status")) == [
         ("a.csv", 3, "P_2;S_2;yes", "bad_outcome"),
         ("a.csv", 4, "P_3", "bad_fields"),
     ]

@@ -25,8 +25,8 @@ def test_purchases_are_the_same_in_whatever_order_they_are_loaded(spark, odd_dir
     repeated = store.load(raw)
     assert tuples(repeated.select("change").distinct()) == [("kept",)]
     assert_matches_sql(repeated.drop("change"), cleaning.CURRENT_PURCHASES_SQL, odd_dir)
-    unnamed = f"SELECT DISTINCT record_id FROM purchases WHERE {cleaning.id_sql('purchase')} IS NULL"
-    assert_matches_sql(store.quarantine.read().select("record_id"), unnamed, odd_dir)
+    unnamed = f"SELECT DISTINCT * FROM purchases WHERE {cleaning.id_sql('purchase')} IS NULL"
+    assert_matches_sql(store.quarantine.read().drop("reason"), unnamed, odd_dir)
 
 
 def test_a_stopped_merge_keeps_the_old_bids_and_a_repeat_finishes_it(

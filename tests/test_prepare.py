@@ -93,11 +93,12 @@ def test_start_up_works_only_when_datasets_are_missing_or_unfinished(
 
 
 def test_a_missing_column_stops_the_job(spark, quick_config):
+    mixed_up = replace(quick_config, participations=quick_config.purchases)
     with pytest.raises(SchemaError, match="supplier"):
-        prepare.prepare_datasets(spark, replace(quick_config, participations=quick_config.purchases))
+        prepare.prepare_datasets(spark, mixed_up)
 
 
-def test_raw_files_give_the_same_datasets_as_loaded_tables(spark, small_dir, quick_config, tmp_path):
+def test_raw_files_give_the_datasets_of_loaded_tables(spark, small_dir, quick_config, tmp_path):
     folders = {name: f"{tmp_path}/{name}" for name in ("purchases", "participations")}
     for name, folder in folders.items():
         in_order = Inputs(spark, small_dir).table(name).orderBy("record_id")

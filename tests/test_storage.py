@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from bidwright.session import run_together
 from bidwright.sources import scratch, stored
 from bidwright.sources.schemas import SchemaError
 from bidwright.sources.sorted_files import publish_sorted
@@ -28,7 +29,8 @@ def test_keyed_table_follows_a_dictionary_through_compactions(
 ):
     monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
     monkeypatch.setattr(stored, "MAX_CHANGE_SHARE", change_share)
-    table, expected, chance = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}, random.Random(5)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    expected, chance = {}, random.Random(5)
     for _ in range(8):
         batch = {key: chance.randrange(4) for key in chance.sample([None, *range(8)], 4)}
         table.upsert(small_table(spark, list(batch.items()), SCHEMA), deleted="value = 0")
@@ -36,6 +38,8 @@ def test_keyed_table_follows_a_dictionary_through_compactions(
         rows = tuples(table.read())
         assert dict(rows) == expected and len(rows) == len(expected)
     assert len(list(tmp_path.glob("*-merged" if change_share else "*-full"))) > 1
+    in_use = " ".join(table.read().inputFiles())
+    assert table.superseded() and not any(path in in_use for path in table.superseded())
 
 
 def test_only_newer_versions_replace_a_row(spark, tmp_path):
@@ -88,11 +92,13 @@ def test_staging_uses_the_configured_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in staged.inputFiles())
 
 
-def test_a_staged_batch_is_gone_after_its_block(spark):
-    with scratch.staged_batch(spark, spark.range(3)) as rows:
+def test_what_a_scope_has_staged_is_gone_after_it_also_from_other_threads(spark):
+    kept = scratch.stage(spark.range(2))
+    with scratch.scratch_scope(spark):
+        (rows,) = run_together(spark, [lambda: scratch.stage(spark.range(3))])
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert file.exists()
-    assert not file.exists()
+    assert not file.exists() and kept.count() == 2
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -15,7 +15,7 @@ from bidwright.queries import features, streams
 from bidwright.queries import win as win_queries
 from bidwright.queries.inputs import CUTOFF, Inputs
 from bidwright.sources.scratch import stage
-from tests.support import assert_same, roc_auc, run_sql, tuples
+from tests.support import assert_no_rows, assert_same, roc_auc, run_sql, tuples
 
 QUICK = BoostSettings(n_estimators=5, depth=4)
 
@@ -131,16 +131,13 @@ def test_the_backtest_beats_chance_and_no_outcome_reaches_back(spark, medium_dir
     assert len(both) > 500 and np.allclose(both.probability_x, both.probability_y)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_empty_tables_give_no_rows(spark, empty_dir):
+    queries = [
         win_queries.train_win_predictor,
         win_queries.win_cross_validation,
         win_queries.win_search,
         win_queries.win_ensemble,
         win_queries.win_backtest,
         streams.stream_win_scoring,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+    ]
+    assert_no_rows(spark, queries, empty_dir)
