@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.operators.skew import lookup
+from bidwright.operators.skew import MAX_HOT_KEYS, lookup
 from bidwright.session import slice_rows, task_count
 
 
@@ -17,45 +17,50 @@ def tiled_join(
     right_id: str,
     marks: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner-join two tables that are unique in ``key`` and their own id.
+    """Inner-join two staged tables that are unique in ``key`` and their own id.
 
     A popular key has a small input and a huge output, which adaptive execution cannot foresee.
-    Each key's output is therefore salted on both sides into a grid of tiles of bounded size; an
-    ordinary key is a single tile and nothing of it is copied.
+    Both its sides are therefore salted, which cuts its pairs into a grid of tiles of bounded size.
+    An ordinary key is a single tile, and nothing of it is copied.
 
     ``marks`` (``key``, both ids and ``mark``) labels some of the pairs, and the rest get a null
     ``mark``. The labels travel with their tile, so the pairs themselves are never shuffled.
     """
-    spark = left.sparkSession
-    side = math.isqrt(slice_rows(spark))
-    grid = (
-        left.selectExpr(key, "true AS is_left")
-        .union(right.selectExpr(key, "false AS is_left"))
-        .groupBy(key)
-        .agg(
-            F.expr(f"ceil(count_if(is_left) / {side}) AS _rows"),
-            F.expr(f"ceil(count_if(NOT is_left) / {side}) AS _columns"),
-        )
-        .where("_rows > 0 AND _columns > 0")
-    )
-    own_row = f"pmod(xxhash64({left_id}), _rows) AS _row"
-    own_column = f"pmod(xxhash64({right_id}), _columns) AS _column"
-    tile = [key, "_row", "_column"]
+    grid = F.broadcast(_popular_keys(left, right, key))
 
     def place(rows: DataFrame, *position: str) -> DataFrame:
-        return lookup(rows, grid, [key], "inner").selectExpr(*rows.columns, *position)
+        sized = lookup(rows, grid, [key]).fillna(1, ["_rows", "_columns"])
+        return sized.selectExpr(*rows.columns, *position)
 
+    own_row = f"pmod(xxhash64({left_id}), _rows) AS _row"
+    own_column = f"pmod(xxhash64({right_id}), _columns) AS _column"
     left_tiles = place(left, own_row, "explode(sequence(0L, _columns - 1)) AS _column")
     right_tiles = place(right, own_column, "explode(sequence(0L, _rows - 1)) AS _row")
     if marks is not None:
+        strip = [key, left_id, "_column"]
         entries = F.expr(f"map_from_entries(collect_list(struct({right_id}, mark))) AS _marks")
-        tile_marks = place(marks, own_column).groupBy(key, left_id, "_column").agg(entries)
-        left_tiles = left_tiles.join(tile_marks, [key, left_id, "_column"], "left")
+        strip_marks = place(marks, own_column).groupBy(*strip).agg(entries)
+        left_tiles = left_tiles.join(strip_marks, strip, "left")
 
-    tasks = task_count(spark)
+    tile, tasks = [key, "_row", "_column"], task_count(left.sparkSession)
     pairs = left_tiles.repartition(tasks, *tile).join(
         right_tiles.repartition(tasks, *tile).hint("merge"), tile
     )
     if marks is not None:
         pairs = pairs.withColumn("mark", F.expr(f"try_element_at(_marks, {right_id})"))
     return pairs.drop("_row", "_column", "_marks")
+
+
+def _popular_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The keys with the most pairs, if more than one tile holds, and the size of their grids."""
+    spark = left.sparkSession
+    side = math.isqrt(slice_rows(spark))
+    both = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false AS is_left"))
+    sizes = both.groupBy(key).agg(
+        F.expr(f"count_if(is_left) / {side} AS height"),
+        F.expr(f"count_if(NOT is_left) / {side} AS width"),
+    )
+    tiles = F.expr("height * width")
+    popular = sizes.where(tiles > 1).orderBy(tiles.desc()).limit(MAX_HOT_KEYS)
+    grid = popular.selectExpr(key, "ceil(height) AS _rows", "ceil(width) AS _columns")
+    return spark.createDataFrame(grid.toArrow())

@@ -11,14 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bidwright.operators.skew import lookup
+from bidwright.operators.skew import MAX_HOT_KEYS, lookup
 from bidwright.session import slice_rows
 from bidwright.sources.scratch import stage
 
-# At most this many groups are sliced, into at most twice as many slices in all, which bounds the
-# two broadcasts below. A group that misses the list holds under 1/MAX_SLICES of the rows.
-MAX_SLICES = 50_000
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -107,13 +103,14 @@ def running(
 
 
 def _hot_groups(sizes: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int] | None:
+    """The hot groups with their ``_slices``, and the total, at most about ``MAX_HOT_KEYS``."""
     spark = sizes.sparkSession
     limit = slice_rows(spark)
-    hot = sizes.where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_SLICES).toArrow()
+    hot = sizes.where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
     if not hot.num_rows:
         return None
     hot_rows = sum(hot["count"].to_pylist())
-    per_slice = max(limit, math.ceil(hot_rows / MAX_SLICES))
+    per_slice = max(limit, math.ceil(hot_rows / MAX_HOT_KEYS))
     groups = spark.createDataFrame(hot).selectExpr(*by, f"ceil(count / {per_slice}) AS _slices")
     return groups, math.ceil(hot_rows / per_slice)
 

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Operators list at most this many of the largest keys for special treatment, which bounds what they
+# collect and broadcast. A key that misses the list is processed whole, and is under 1/MAX_HOT_KEYS
+# of the work.
+MAX_HOT_KEYS = 50_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, such that hot keys get split.

@@ -45,13 +45,18 @@ class Market:
             )
         )
 
+    @cached_property
+    def codes(self) -> DataFrame:
+        """Each supplier's codes."""
+        return stage(self.bids.where("NOT held_out").select("supplier", "reg_code").distinct())
+
     def train_candidates(self, suppliers: DataFrame | None = None) -> DataFrame:
         """Training purchases in the supplier's codes, without those it has a held-out bid on.
 
         ``target`` is 1 if the supplier bid, whether it won or lost.
         """
         purchases = self.purchases.where("in_train")
-        pairs = self._pairs(self._codes(suppliers), purchases, self._bids_of(suppliers))
+        pairs = self._pairs(self._codes_of(suppliers), purchases, self._bids_of(suppliers))
         return pairs.where("mark IS NOT TRUE").selectExpr(
             "* EXCEPT (reg_code, in_train, in_test, mark)", "int(mark IS FALSE) AS target"
         )
@@ -61,7 +66,7 @@ class Market:
 
         A supplier whose codes hold no held-out purchase at all gets every one, with ``fallback``.
         """
-        codes = stage(self._codes(suppliers))
+        codes = self._codes_of(suppliers)
         purchases = self.purchases.where("in_test")
         own = self._bids_of(suppliers).where("held_out")
         offered = purchases.selectExpr("reg_code", "true AS offered").distinct()
@@ -150,10 +155,10 @@ class Market:
             return self.bids
         return lookup(self.bids, suppliers.select("supplier"), ["supplier"], "left_semi")
 
-    def _codes(self, suppliers: DataFrame | None) -> DataFrame:
-        train = self._bids_of(suppliers).where("NOT held_out")
-        codes = train.select("supplier", "reg_code").distinct()
-        return codes if suppliers is None else lookup(codes, suppliers, ["supplier"], "inner")
+    def _codes_of(self, suppliers: DataFrame | None) -> DataFrame:
+        if suppliers is None:
+            return self.codes
+        return lookup(self.codes, suppliers, ["supplier"], "inner")
 
     @staticmethod
     def _pairs(codes: DataFrame, purchases: DataFrame, own: DataFrame) -> DataFrame:

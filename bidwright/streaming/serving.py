@@ -34,7 +34,8 @@ class MatchStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         codes = lookup(self._codes, batch.select("reg_code").distinct(), ["reg_code"], "left_semi")
-        self._matches.append(tiled_join(codes, batch, "reg_code", "supplier", "purchase"), batch_id)
+        matches = tiled_join(stage(codes), batch, "reg_code", "supplier", "purchase")
+        self._matches.append(matches, batch_id)
 
     def result(self) -> DataFrame:
         return self._matches.read()

@@ -59,7 +59,7 @@ def test_running_totals(spark, either_layout):
 def test_running_totals_stay_exact_with_more_hot_groups_than_are_sliced(
     spark, as_if_huge, monkeypatch
 ):
-    monkeypatch.setattr(running_module, "MAX_SLICES", 1)
+    monkeypatch.setattr(running_module, "MAX_HOT_KEYS", 1)
     check_running(spark)
 
 
