@@ -21,6 +21,7 @@ from bidwright.session import build_session
 from bidwright.sources.raw_files import read_records
 from bidwright.sources.schemas import FIELDS_BY_KIND
 from bidwright.sources.stored import publish
+from bidwright.streaming.catalog import STREAMS, start_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -94,12 +95,18 @@ class Commands:
         parts = (read_records(self._spark, f"{folder}/{kind}", kind) for kind in FIELDS_BY_KIND)
         return store.merge_delivery(DataFrame.union(*parts), number).groupBy("change").count()
 
+    def stream(self, job: str, folder: str, interval: str | None) -> None:
+        """Run a streaming job on the tables in a folder, from where it last stopped."""
+        start_stream(job, self._workspace, folder, interval).awaitTermination()
+
 
 # How each parameter of a command is given on the command line.
 ARGUMENTS = {
     "suppliers": ("--suppliers", {"type": int, "nargs": "+", "help": "ids; all if left out"}),
     "kind": ("kind", {"choices": list(FIELDS_BY_KIND)}),
     "number": ("number", {"type": int, "help": "from 1; a greater one is newer"}),
+    "job": ("job", {"choices": list(STREAMS)}),
+    "interval": ("--interval", {"help": "such as '5 minutes'; catch up and end if left out"}),
     "folder": ("folder", {}),
 }
 
@@ -129,9 +136,11 @@ def build_parser() -> argparse.ArgumentParser:
                 flag, options = ARGUMENTS[parameter]
                 command.add_argument(flag, **options)
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
-    query.add_argument("name", choices=sorted(find_queries()), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="store the whole result in this folder")
+    names = query.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in find_queries().items():
+        command = names.add_parser(name, help=function.__doc__)
+        command.add_argument("data_dir")
+        command.add_argument("--output", help="store the whole result in this folder")
     return parser
 
 

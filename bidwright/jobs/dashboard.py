@@ -2,10 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from bidwright.jobs.workspace import Workspace
-from bidwright.plans import dashboard
+from bidwright.plans import dashboard, metrics
 from bidwright.session import run_together
 
 PAGES = {
@@ -25,3 +26,14 @@ def publish_dashboard(workspace: Workspace) -> dict[str, DataFrame]:
 
     steps = [partial(publish, name) for name in PAGES]
     return dict(zip(PAGES, run_together(workspace.spark, steps)))
+
+
+def publish_metrics_board(workspace: Workspace, scores: DataFrame) -> DataFrame:
+    """Publish the quality figures of each model and variant, from their held-out scores."""
+    return workspace.publish("metrics_board", metrics.metrics_board(metrics.usable_scores(scores)))
+
+
+def board_entry(workspace: Workspace, model: str, variant: str) -> Row | None:
+    """The published figures of one model and variant."""
+    wanted = (F.col("model") == model) & (F.col("variant") == variant)
+    return workspace.result("metrics_board").where(wanted).first()

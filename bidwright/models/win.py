@@ -135,7 +135,7 @@ class TrainingSet:
         """Prepare staged bids; there is no training set unless they hold both outcomes.
 
         A win weighs all losses divided by all wins. ``held_out`` bids are not learned from but
-        decide when a fit stops.
+        decide when a fit stops. Fits that run side by side each make do with fewer tasks.
         """
         count, wins = bids.selectExpr("count(*)", "count_if(is_winner = 1)").first()
         if wins in (0, count):
@@ -147,8 +147,8 @@ class TrainingSet:
             rows = rows.unionByName(rates.encode(held_out).withColumn("_held_out", F.lit(True)))
 
         # The learner samples by position, so a fixed layout makes the fit repeatable.
-        share_of_cluster = math.ceil(task_count(bids.sparkSession) / fits_at_once)
-        tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), share_of_cluster)
+        worthwhile = math.ceil(count / (MIN_ROWS_PER_TASK * fits_at_once))
+        tasks = min(worthwhile, task_count(bids.sparkSession))
         examples = rows.repartition(tasks, *BID_KEY).sortWithinPartitions(*BID_KEY).select(
             *SCORED_BID,
             "_held_out",

@@ -56,9 +56,10 @@ def _popular_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     spark = left.sparkSession
     side = math.isqrt(slice_rows(spark))
     both = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false AS is_left"))
+    # A key that is huge on one side and absent from the other has no pairs, but is still shuffled.
     sizes = both.groupBy(key).agg(
-        F.expr(f"count_if(is_left) / {side} AS height"),
-        F.expr(f"count_if(NOT is_left) / {side} AS width"),
+        F.expr(f"greatest(count_if(is_left), 1) / {side} AS height"),
+        F.expr(f"greatest(count_if(NOT is_left), 1) / {side} AS width"),
     )
     tiles = F.expr("height * width")
     popular = sizes.where(tiles > 1).orderBy(tiles.desc()).limit(MAX_HOT_KEYS)

@@ -22,15 +22,13 @@ def exact_sample(rows: DataFrame, keys: Sequence[str], share: float, seed: int)
     ``rows`` must be unique in ``keys`` and should be staged.
     """
     drawn = rows.withColumn("_draw", integer_draw(keys, seed, "sample"))
-    low, bits, wanted = 0, DRAW_BITS, None
-    boundary = drawn
-    while bits and (wanted is None or wanted > slice_rows(rows.sparkSession)):
+    total = rows.count()
+    wanted = math.floor(total * Fraction(str(share)) + Fraction(1, 2))
+    boundary, count, low, bits = drawn, total, 0, DRAW_BITS
+    while bits and count > slice_rows(rows.sparkSession):
         bits = max(bits - HISTOGRAM_BITS, 0)
-        histogram = sorted(boundary.groupBy(F.shiftright("_draw", bits)).count().collect())
-        if wanted is None:
-            total = sum(count for _, count in histogram)
-            wanted = math.floor(total * Fraction(str(share)) + Fraction(1, 2))
-        for bucket, count in histogram:
+        histogram = boundary.groupBy(F.shiftright("_draw", bits)).count().collect()
+        for bucket, count in sorted(histogram):
             low = bucket << bits
             if count >= wanted:
                 break

@@ -22,6 +22,7 @@ CURVE_POINTS = 200
 CURVE_MARGIN = 3
 CURVE_SCHEMA = {"point": "int", "x": "double", "density": "double"}
 SMALLEST_DENSITY = 1e-300
+BINS_PER_BANDWIDTH = 64
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,11 @@ class Summary:
         """Whether there are at least two different values."""
         return self.low != self.high
 
+    @property
+    def bandwidth(self) -> float:
+        """The kernel width of a density curve, by Scott's rule."""
+        return self.std * self.count**-0.2
+
     @property
     def limits(self) -> tuple[float, float]:
         """The ends of the open interval in which a value is not an outlier."""
@@ -105,36 +111,45 @@ def settle_outliers(rows: DataFrame, column: str) -> tuple[DataFrame, list[Summa
     return rows.limit(0), passes
 
 
-def density_curve(rows: DataFrame, column: str, bins_per_bandwidth: int | None = None) -> DataFrame:
-    """A Gaussian kernel density with Scott's bandwidth, at evenly spaced points.
+def density_curve(counts: DataFrame, column: str) -> DataFrame:
+    """The exact density of a column, from its distinct values and the ``count`` of each.
 
-    Equal values are counted first, so the kernel is evaluated per distinct value and the curve is
-    exact. Where nearly all values differ, ``bins_per_bandwidth`` lets each narrow bin stand in
-    for its values at their mean. A column that does not vary has no curve.
+    It is a Gaussian kernel density with Scott's bandwidth, at evenly spaced points. A column that
+    does not vary has no curve.
     """
+    masses = counts.selectExpr(f"double({column}) AS centre", "count AS mass").dropna()
+    figures = ["sum(mass)", "sum(mass * centre) / sum(mass)", "min(centre)", "max(centre)"]
+    count, mean, low, high = masses.selectExpr(*figures).first()
+    if low == high:
+        return small_table(counts.sparkSession, [], CURVE_SCHEMA)
+    squares = masses.agg(F.sum(F.col("mass") * (F.col("centre") - mean) ** 2)).first()[0]
+    return _curve(masses, Summary(count, mean, math.sqrt(squares / (count - 1)), low, high))
+
+
+def binned_density_curve(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``density_curve``, for values that nearly all differ: narrow bins stand in for them."""
     summary = summarize(rows, column)
     if not summary.varies:
         return small_table(rows.sparkSession, [], CURVE_SCHEMA)
-    bandwidth = summary.std * summary.count**-0.2
-    start = summary.low - CURVE_MARGIN * bandwidth
-    step = (summary.high + CURVE_MARGIN * bandwidth - start) / (CURVE_POINTS - 1)
-
     value = F.col(column)
-    if bins_per_bandwidth is None:
-        group = value
-    else:
-        group = F.floor((value - start) * (bins_per_bandwidth / bandwidth))
     masses = (
         rows.where(value.isNotNull())
-        .groupBy(group.alias("_group"))
-        .agg(F.count("*").alias("mass"), F.avg(value).alias("centre"))
+        .groupBy(F.floor((value - summary.low) * (BINS_PER_BANDWIDTH / summary.bandwidth)))
+        .agg(F.avg(value).alias("centre"), F.count("*").alias("mass"))
     )
+    return _curve(masses, summary)
+
+
+def _curve(masses: DataFrame, summary: Summary) -> DataFrame:
+    bandwidth = summary.bandwidth
+    start = summary.low - CURVE_MARGIN * bandwidth
+    step = (summary.high + CURVE_MARGIN * bandwidth - start) / (CURVE_POINTS - 1)
     x = start + F.col("point") * step
     distance = (x - F.col("centre")) / bandwidth
     scale = summary.count * bandwidth * math.sqrt(2 * math.pi)
     density = F.sum(F.col("mass") * F.exp(-0.5 * distance * distance)) / scale
     return (
-        masses.selectExpr("*", f"explode(sequence(0, {CURVE_POINTS - 1})) AS point")
+        masses.selectExpr("centre", "mass", f"explode(sequence(0, {CURVE_POINTS - 1})) AS point")
         .groupBy("point")
         .agg(F.when(density < SMALLEST_DENSITY, 0.0).otherwise(density).alias("density"))
         .select("point", x.alias("x"), "density")

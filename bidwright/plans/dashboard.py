@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidwright.operators.statistics import density_curve, three_sigma_filter
-from bidwright.plans.features import FEATURES
+from bidwright.operators.statistics import binned_density_curve, density_curve, three_sigma_filter
+from bidwright.plans.features import FEATURES, History
 from bidwright.sources.scratch import stage
 
 PREVIEW_ROWS = 5
-BINS_PER_BANDWIDTH = 64
 
 
 def monthly_activity(train: DataFrame) -> DataFrame:
@@ -26,13 +25,15 @@ def supplier_price_spread(train: DataFrame) -> DataFrame:
 
 def class_count_density(train: DataFrame) -> DataFrame:
     """The density of how many product classes a bid's supplier covers."""
-    return density_curve(train, "n_unique_okpd2")
+    suppliers = train.groupBy("supplier").count().join(History.of(train).breadth, "supplier")
+    counts = suppliers.groupBy("n_unique_okpd2").agg(F.expr("sum(count) AS count"))
+    return density_curve(stage(counts), "n_unique_okpd2")
 
 
 def price_density(purchases: DataFrame) -> DataFrame:
     """The density of the positive prices, on a base-10 logarithmic scale."""
     logarithms = stage(purchases.where("price > 0").selectExpr("log10(price) AS magnitude"))
-    return density_curve(logarithms, "magnitude", BINS_PER_BANDWIDTH)
+    return binned_density_curve(logarithms, "magnitude")
 
 
 def train_preview(train: DataFrame) -> DataFrame:

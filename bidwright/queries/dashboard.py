@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidwright.operators.skew import lookup
 from bidwright.plans import dashboard, features
 from bidwright.queries.features import DATED_TRAIN_FEATURES_SQL, TRAIN_FEATURES_SQL
 from bidwright.queries.inputs import Inputs
@@ -10,9 +9,7 @@ from bidwright.queries.inputs import Inputs
 
 def class_count_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curve of how many product classes the bidding suppliers cover."""
-    train = Inputs(spark, data_dir).train
-    breadth = features.supplier_breadth(train)
-    return dashboard.class_count_density(lookup(train, breadth, ["supplier"]))
+    return dashboard.class_count_density(Inputs(spark, data_dir).train)
 
 
 CLASS_COUNT_DENSITY_SQL = f"""

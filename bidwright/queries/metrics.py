@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidwright.jobs.dashboard import publish_metrics_board
+from bidwright.jobs.workspace import Workspace
 from bidwright.plans import metrics, records
 from bidwright.queries.files import IMPORT_SUBMISSIONS_SQL
 from bidwright.sources.scratch import scratch_path
-from bidwright.sources.stored import publish
 from bidwright.sources.tables import read_table
 
 MODEL_VARIANT = ["model", "variant"]
@@ -75,8 +76,8 @@ FROM ({quality_sql(USABLE_SCORES_SQL, "model, variant, supplier")}) WHERE model
 
 def metrics_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures of the basic and the tuned recommender and win predictor."""
-    board = metrics.metrics_board(_usable(spark, data_dir))
-    return publish(board, scratch_path(spark, "metrics_board"))
+    workspace = Workspace(spark, scratch_path(spark, "workspace"))
+    return publish_metrics_board(workspace, read_table(spark, data_dir, "holdout_scores"))
 
 
 METRICS_BOARD_SQL = f"""

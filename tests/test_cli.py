@@ -3,8 +3,11 @@
 import pytest
 
 from bidwright import cli
+from bidwright.queries.streams import PURCHASE_MATCHES_SQL
 from bidwright.sources.schemas import FIELDS_BY_KIND
-from bidwright.sources.stored import read_published
+from bidwright.sources.stored import AppendTable, read_published
+from bidwright.streaming.serving import MATCH
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture
@@ -23,10 +26,13 @@ def run(spark, odd_dir, tmp_path, capsys):
     return run_command
 
 
-def test_prepare_and_publish_the_dashboard(spark, run, tmp_path):
+def test_prepare_then_publish_the_dashboard_and_run_a_stream(spark, run, odd_dir, tmp_path):
     run("prepare-if-missing")
     run("dashboard")
     assert read_published(spark, f"{tmp_path}/out/results/train_preview").count() == 5
+    run("stream", "matches", odd_dir)
+    matches = AppendTable(spark, f"{tmp_path}/out/streams/matches/matches", MATCH)
+    assert_matches_sql(matches.read(), PURCHASE_MATCHES_SQL, odd_dir)
 
 
 def test_ingest_and_merge_a_delivery_of_files(run, tmp_path):

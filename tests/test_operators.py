@@ -13,7 +13,12 @@ from bidwright.operators.changes import changed_rows
 from bidwright.operators.pairing import tiled_join
 from bidwright.operators.running import max_before, rows_before, rows_in_group, running, sum_before
 from bidwright.operators.sampling import deal_folds, exact_sample, stratified_split
-from bidwright.operators.statistics import density_curve, settle_outliers, three_sigma_filter
+from bidwright.operators.statistics import (
+    binned_density_curve,
+    density_curve,
+    settle_outliers,
+    three_sigma_filter,
+)
 from bidwright.session import SLICE_ROWS
 from bidwright.sources.tables import small_table
 from tests.support import settings, tuples
@@ -173,13 +178,19 @@ def test_outliers_settle_as_in_a_plain_loop(spark, either_layout, values):
     assert sorted(value for (value,) in tuples(remaining)) == sorted(kept)
 
 
-@pytest.mark.parametrize(("bins", "tolerance"), [(None, 1e-12), (64, 1e-4)])
-def test_density_curve(spark, bins, tolerance):
-    values = np.random.default_rng(4).lognormal(size=2000)
-    _, x, density = np.array(tuples(density_curve(numbers(spark, values), "value", bins))).T
+def counted_density_curve(rows, column):
+    return density_curve(rows.groupBy(column).count(), column)
+
+
+@pytest.mark.parametrize(
+    ("curve", "tolerance"), [(counted_density_curve, 1e-12), (binned_density_curve, 1e-4)]
+)
+def test_density_curve(spark, curve, tolerance):
+    values = np.random.default_rng(4).lognormal(size=2000).round(3)
+    _, x, density = np.array(tuples(curve(numbers(spark, values), "value"))).T
     width = values.std(ddof=1) * len(values) ** -0.2
     assert x == pytest.approx(np.linspace(values.min() - 3 * width, values.max() + 3 * width, 200))
     exact = np.exp(-0.5 * ((x[:, None] - values) / width) ** 2).mean(axis=1)
     exact /= width * np.sqrt(2 * np.pi)
     assert abs(density - exact).max() < tolerance * exact.max()
-    assert density_curve(numbers(spark, [2.0, 2.0]), "value", bins).isEmpty()
+    assert curve(numbers(spark, [2.0, 2.0]), "value").isEmpty()

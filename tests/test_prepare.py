@@ -7,9 +7,9 @@ import pytest
 
 from bidwright.config import SplitSettings, load_config
 from bidwright.jobs import prepare
-from bidwright.jobs.dashboard import publish_dashboard
+from bidwright.jobs.dashboard import board_entry, publish_dashboard, publish_metrics_board
 from bidwright.jobs.workspace import Workspace
-from bidwright.queries import cleaning, dashboard, datasets, features, splits
+from bidwright.queries import cleaning, dashboard, datasets, features, metrics, splits
 from bidwright.queries.inputs import Inputs
 from bidwright.sources.raw_files import write_delimited
 from bidwright.sources.schemas import SchemaError
@@ -64,6 +64,13 @@ def test_the_dashboard_reads_the_prepared_data(workspace, odd_dir):
         assert_matches_sql(workspace.result(name), sql, odd_dir)
 
 
+def test_the_figures_of_one_model_can_be_looked_up(spark, workspace, odd_dir):
+    publish_metrics_board(workspace, Inputs(spark, odd_dir).table("holdout_scores"))
+    expected = tuples(run_sql(metrics.METRICS_BOARD_SQL, odd_dir))[-1]
+    assert tuple(board_entry(workspace, "win_main", "best")) == pytest.approx(expected)
+    assert board_entry(workspace, "win_second", "best") is None
+
+
 def test_a_rerun_with_other_settings_replaces_the_datasets(spark, quick_config):
     everything = prepare.prepare_datasets(spark, quick_config).manifest["counts"]["bids"]
     halves = replace(quick_config, sample_share=0.5, split=SplitSettings(2, 0.5, seed=1))

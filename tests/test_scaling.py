@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from bidwright.operators.pairing import tiled_join
+from bidwright.operators.pairing import _popular_keys, tiled_join
 from bidwright.operators.running import rows_before, running
 from bidwright.plans.features import with_purchase_size
 from bidwright.queries import cleaning, metrics, text
@@ -48,6 +48,13 @@ def test_the_pairs_of_a_single_key_are_shared_among_tasks(spark):
         assert largest_task_share(tiled_join(left, right, "key", "x", "y")) < 0.12
 
 
+def test_a_huge_key_without_partners_is_salted_too(spark):
+    with settings(spark, MANY_TASKS):
+        rows = skewed(spark, "key")
+        (grid,) = _popular_keys(rows.where("key = 7"), rows, "key").collect()
+    assert grid.key == 0 and grid["_columns"] > 1000
+
+
 def test_cleaning_bids_reads_no_text_and_parses_each_id_once(spark, small_dir):
     plan = final_plan(cleaning.clean_bids(spark, small_dir))
     assert "item_descriptions" not in plan and "SortAggregate" not in plan
