@@ -19,10 +19,13 @@ def uniform_draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
 
 
 def md5_draw(keys: Sequence[str], seed: int) -> Column:
-    """The hexadecimal MD5 of ``key|key|seed``, which any other tool can reproduce."""
-    return F.md5(F.concat_ws("|", *keys, F.lit(str(seed))))
+    """The MD5 of ``key|key|seed``, which any other tool can reproduce.
 
+    It is given as bytes, which sort like the hexadecimal form and shuffle at half its size.
+    """
+    return F.unhex(F.md5(F.concat_ws("|", *keys, F.lit(str(seed)))))
 
-def hex_share(digest: Column | str) -> Column:
-    """Where a hexadecimal digest lies among all digests, as a number in [0, 1)."""
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / float(1 << 32)
+
+def digest_share(digest: Column | str) -> Column:
+    """Where a digest lies among all digests, as a number in [0, 1)."""
+    return F.conv(F.hex(F.substring(digest, 1, 4)), 16, 10).cast("double") / float(1 << 32)

@@ -22,7 +22,7 @@ from bidwright.session import run_together
 from bidwright.sources import files
 from bidwright.sources.raw_files import read_records
 from bidwright.sources.schemas import FIELDS_BY_KIND, TABLES, ddl
-from bidwright.sources.scratch import stage
+from bidwright.sources.scratch import scratch_scope, stage
 from bidwright.sources.tables import read_checked
 
 log = logging.getLogger(__name__)
@@ -35,31 +35,12 @@ def prepare_datasets(spark: SparkSession, config: Config) -> Datasets:
     as cleaned, and ``recommend_submission`` each supplier's held-out purchases. ``train_data``
     also keeps ``publish_date``, by which later lookups order its rows.
     """
-    raw_purchases, unread_purchases = read_raw(spark, config, "purchases")
-    raw_participations, unread_participations = read_raw(spark, config, "suppliers")
-    bids = stage(clean_bids(raw_purchases, raw_participations))
-    if config.sample_share < 1:
-        bids = stage(exact_sample(bids, BID_KEY, config.sample_share, config.split.seed))
-
-    def count_rows() -> dict[str, int]:
-        unread = {"unreadable_records": unread_purchases + unread_participations}
-        return unread | defect_counts(raw_purchases, raw_participations) | {"bids": bids.count()}
-
-    with Workspace(spark, config.output).dataset_versions.new_version() as target:
-        vectorise = partial(_vectorise, raw_purchases, bids, config, target)
-        vectors, tables, counts = run_together(
-            spark, [vectorise, partial(_split_tables, bids, config), count_rows]
-        )
-        if vectors is not None:
-            for name in ("train_data", "test_data", "evaluate_data"):
-                tables[name] = lookup(tables[name], vectors, ["purchase"])
-        writes = [partial(rows.write.parquet, f"{target}/{name}") for name, rows in tables.items()]
-        run_together(spark, writes)
-        if vectors is not None:
-            tables["purchase_vectors"] = vectors
-        _write_manifest(spark, target, config, tables, counts)
-    log.info("prepared %s: %s", target, counts)
-    return Datasets(spark, target)
+    versions = Workspace(spark, config.output).dataset_versions
+    with scratch_scope(spark), versions.new_version() as target:
+        _write_datasets(spark, config, target)
+    datasets = Datasets(spark, target)
+    log.info("prepared %s: %s", target, datasets.manifest["counts"])
+    return datasets
 
 
 def prepare_if_missing(spark: SparkSession, config: Config) -> bool:
@@ -82,6 +63,31 @@ def read_raw(spark: SparkSession, config: Config, kind: str) -> tuple[DataFrame,
     return rows, records.where(REFUSED).count()
 
 
+def _write_datasets(spark: SparkSession, config: Config, target: str) -> None:
+    raw_purchases, unread_purchases = read_raw(spark, config, "purchases")
+    raw_participations, unread_participations = read_raw(spark, config, "suppliers")
+    bids = stage(clean_bids(raw_purchases, raw_participations))
+    if config.sample_share < 1:
+        bids = stage(exact_sample(bids, BID_KEY, config.sample_share, config.split.seed))
+
+    def count_rows() -> dict[str, int]:
+        unread = {"unreadable_records": unread_purchases + unread_participations}
+        return unread | defect_counts(raw_purchases, raw_participations) | {"bids": bids.count()}
+
+    vectorise = partial(_vectorise, raw_purchases, bids, config, target)
+    vectors, tables, counts = run_together(
+        spark, [vectorise, partial(_split_tables, bids, config), count_rows]
+    )
+    if vectors is not None:
+        for name in ("train_data", "test_data", "evaluate_data"):
+            tables[name] = lookup(tables[name], vectors, ["purchase"])
+    writes = [partial(rows.write.parquet, f"{target}/{name}") for name, rows in tables.items()]
+    run_together(spark, writes)
+    if vectors is not None:
+        tables["purchase_vectors"] = vectors
+    _write_manifest(spark, target, config, tables, counts)
+
+
 def _vectorise(
     raw_purchases: DataFrame, bids: DataFrame, config: Config, target: str
 ) -> DataFrame | None:

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.functions.draws import DRAW_BITS, hex_share, integer_draw, md5_draw, uniform_draw
+from bidwright.functions.draws import DRAW_BITS, digest_share, integer_draw, md5_draw, uniform_draw
 from bidwright.operators.running import rows_before, rows_in_group, running
 from bidwright.session import slice_rows
 
@@ -58,7 +58,7 @@ def stratified_split(
         [stratum],
         ["_draw", *keys],
         {"_before": rows_before(), "_size": rows_in_group()},
-        share=hex_share("_draw"),
+        share=digest_share("_draw"),
         sizes=sizes,
     )
     held_out = f"_before * {share.denominator} < _size * {share.numerator}"

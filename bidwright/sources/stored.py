@@ -57,7 +57,7 @@ class KeyedTable:
 
     An upsert writes only its own rows. Change sets are merged once there are many, and the full
     copy is rewritten only when they have grown to a fair share of it. Files are sorted by key, so
-    that ``matching`` can skip most of them. A null is a key value like any other.
+    that ``matching`` can skip the pages outside its range. A null is a key like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):

@@ -107,7 +107,10 @@ def test_search_stores_its_best_settings_and_keeps_the_model(workspace):
 
 
 def test_the_ensemble_is_the_mean_of_two_stored_models(workspace):
-    predicted = win.train_ensemble(workspace).toPandas()
+    alone = win.predict_winners(workspace).select("purchase", "supplier", "probability")
+    together = win.train_ensemble(workspace)
+    assert_same(together.select("purchase", "supplier", "main_probability"), alone)
+    predicted = together.toPandas()
     pair = predicted[["main_probability", "second_probability"]]
     assert np.allclose(predicted.probability, pair.mean(axis=1))
     stored = dict(tuples(workspace.result("win_metrics").select("model", "roc_auc")))
