@@ -1,7 +1,7 @@
 """Outlier filters and density curves of one numeric column.
 
-Each first reduces the column to a one-row summary and then uses it as constants, so the input is
-read twice and should be staged.
+Each first reduces the column to a small summary and then uses it as constants, so the input is read
+more than once and should be staged.
 """
 
 import math
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidwright.sources.scratch import stage
 from bidwright.sources.tables import small_table
 
 SIGMAS = 3
@@ -84,11 +85,13 @@ def settle_outliers(rows: DataFrame, column: str) -> tuple[DataFrame, list[Summa
 
     Returns the remaining rows and the summary at the start of each pass. Heavy tails need dozens
     of passes, so the values are summarised once in narrow buckets, which merge exactly. The rows
-    are read again only when a limit falls inside a bucket, and then only that bucket's range.
+    are read again only when a limit falls inside a bucket, and as they are staged in order, only
+    the pages of that bucket.
     """
     value = F.col(column)
+    rows = stage(rows.where(value.isNotNull()).sortWithinPartitions(column))
     magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
-    buckets = _bucket_summaries(rows.where(value.isNotNull()), column, magnitude)
+    buckets = _bucket_summaries(rows, column, magnitude)
 
     def divided_at(limit: float, bucket: Summary) -> list[Summary]:
         if not (bucket.varies and bucket.low <= limit <= bucket.high):

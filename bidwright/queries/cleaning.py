@@ -136,7 +136,7 @@ FROM ({CLEAN_BIDS_SQL})"""
 
 def price_inliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases whose price lies strictly within three deviations of the mean."""
-    return three_sigma_filter(_prices(spark, data_dir), "price")
+    return three_sigma_filter(stage(_prices(spark, data_dir)), "price")
 
 
 PRICE_INLIERS_SQL = f"""
@@ -171,4 +171,4 @@ FROM survivors GROUP BY round_no"""
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(Inputs(spark, data_dir).purchases.select("purchase", "price"))
+    return Inputs(spark, data_dir).purchases.select("purchase", "price")
