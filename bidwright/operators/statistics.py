@@ -7,6 +7,8 @@ more than once and should be staged.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ SIGMAS = 3
 
 # Buckets widen with their distance from zero, so all doubles together fill under 400,000 of them.
 BUCKETS_PER_LOG_UNIT = 256
+PARTS_PER_BUCKET = 256
 
 CURVE_POINTS = 200
 CURVE_MARGIN = 3
@@ -84,34 +87,28 @@ def settle_outliers(rows: DataFrame, column: str) -> tuple[DataFrame, list[Summa
     """Repeat the three-sigma filter until it removes nothing.
 
     Returns the remaining rows and the summary at the start of each pass. Heavy tails need dozens
-    of passes, so the values are summarised once in narrow buckets, which merge exactly. The rows
-    are read again only when a limit falls inside a bucket, and as they are staged in order, only
-    the pages of that bucket.
+    of passes, so these run on summaries of narrow buckets, which merge exactly. Buckets that a
+    limit cuts through are read again, all in one scan, and divided until no limit cuts any.
     """
     value = F.col(column)
     rows = stage(rows.where(value.isNotNull()).sortWithinPartitions(column))
     magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
     buckets = _bucket_summaries(rows, column, magnitude)
-
-    def divided_at(limit: float, bucket: Summary) -> list[Summary]:
-        if not (bucket.varies and bucket.low <= limit <= bucket.high):
-            return [bucket]
-        finer = F.floor((value - bucket.low) / (bucket.high - bucket.low) * BUCKETS_PER_LOG_UNIT)
-        parts = _bucket_summaries(rows.where(value.between(bucket.low, bucket.high)), column, finer)
-        return [piece for part in parts for piece in divided_at(limit, part)]
-
-    passes = []
-    while buckets:
-        summary = Summary.merged(buckets)
-        if passes and summary.count == passes[-1].count:
-            return rows.where(value.between(summary.low, summary.high)), passes
-        passes.append(summary)
-        if summary.varies:
-            lower, upper = summary.limits
-            for limit in (lower, upper):
-                buckets = [piece for bucket in buckets for piece in divided_at(limit, bucket)]
-            buckets = [bucket for bucket in buckets if lower < bucket.low and bucket.high < upper]
-    return rows.limit(0), passes
+    if not buckets:
+        return rows, []
+
+    while True:
+        passes, cut = _filter_buckets(buckets)
+        if not cut:
+            return rows.where(value.between(passes[-1].low, passes[-1].high)), passes
+        ranges = [value.between(bucket.low, bucket.high) for bucket in cut]
+        places = [
+            F.when(inside, 2 * index + (value - bucket.low) / (bucket.high - bucket.low))
+            for index, (inside, bucket) in enumerate(zip(ranges, cut))
+        ]
+        finer = F.floor(F.coalesce(*places) * PARTS_PER_BUCKET)
+        buckets = [bucket for bucket in buckets if bucket not in cut]
+        buckets += _bucket_summaries(rows.where(reduce(or_, ranges)), column, finer)
 
 
 def density_curve(counts: DataFrame, column: str) -> DataFrame:
@@ -159,6 +156,22 @@ def _curve(masses: DataFrame, summary: Summary) -> DataFrame:
     )
 
 
+def _filter_buckets(buckets: list[Summary]) -> tuple[list[Summary], set[Summary]]:
+    """The filter's passes over whole buckets, which are exact if the set of cut ones is empty."""
+    passes, cut = [], set()
+    while True:
+        passes.append(Summary.merged(buckets))
+        if not passes[-1].varies:
+            return passes, cut
+        lower, upper = passes[-1].limits
+        for limit in (lower, upper):
+            cut |= {part for part in buckets if part.varies and part.low <= limit <= part.high}
+        kept = [part for part in buckets if lower < (part.low + part.high) / 2 < upper]
+        if len(kept) in (0, len(buckets)):
+            return passes, cut
+        buckets = kept
+
+
 def _figures(column: str) -> list[Column]:
     names = ("count", "avg", "stddev_samp", "min", "max")
     return [F.expr(f"{name}(double({column}))") for name in names]

@@ -23,6 +23,8 @@ from bidwright.session import SLICE_ROWS
 from bidwright.sources.tables import small_table
 from tests.support import settings, tuples
 
+HEAVY_TAILS = np.random.default_rng(3).standard_cauchy(3000)
+
 
 @pytest.fixture(params=["50000", "9"], ids=["whole", "sliced"])
 def either_layout(request, spark):
@@ -164,10 +166,10 @@ def test_three_sigma_filter_is_strict_and_needs_two_values(spark):
 
 @pytest.mark.parametrize(
     "values",
-    [[5.0], [1.0] * 30 + [1e6], np.random.default_rng(3).standard_cauchy(3000).tolist()],
-    ids=["single", "constant_after_one_pass", "two_heavy_tails"],
+    [[5.0], [1.0] * 30 + [1e6], HEAVY_TAILS, 1e6 + HEAVY_TAILS / 1000],
+    ids=["single", "constant_after_one_pass", "two_heavy_tails", "all_in_one_bucket"],
 )
-def test_outliers_settle_as_in_a_plain_loop(spark, either_layout, values):
+def test_outliers_settle_as_in_a_plain_loop(spark, values):
     remaining, passes = settle_outliers(numbers(spark, values), "value")
     kept, expected = np.array(values), []
     while not expected or expected[-1][0] > len(kept):

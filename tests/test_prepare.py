@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from bidwright.config import SplitSettings, load_config
-from bidwright.jobs import prepare
+from bidwright.jobs import export, prepare
 from bidwright.jobs.dashboard import board_entry, publish_dashboard, publish_metrics_board
 from bidwright.jobs.workspace import Workspace
 from bidwright.queries import cleaning, dashboard, datasets, features, metrics, splits
 from bidwright.queries.inputs import Inputs
+from bidwright.sources import exchange
 from bidwright.sources.raw_files import write_delimited
 from bidwright.sources.schemas import SchemaError
 from tests.support import assert_matches_sql, run_sql, tuples
@@ -49,6 +50,16 @@ def test_a_purchase_has_the_same_vector_everywhere(workspace):
         assert all(vector == vectors[purchase] for purchase, vector in rows)
 
 
+def test_exported_bids_come_back_with_their_exact_vectors(spark, workspace, tmp_path):
+    stored = workspace.datasets()
+    export.export_datasets(stored, str(tmp_path))
+    for name, fields in export.BID_FILES.items():
+        read = exchange.import_bids(spark, f"{tmp_path}/{name}", schema=fields)
+        shared = [column for column in read.columns if column in stored.read(name).columns]
+        assert tuples(read.select(*shared)) == tuples(stored.read(name).select(*shared))
+        assert read.select("row_index").distinct().count() == read.count()
+
+
 def test_rejected_rows_are_counted(workspace, odd_dir):
     counts = workspace.datasets().manifest["counts"]
     unnamed = f"FROM purchases WHERE {cleaning.id_sql('purchase')} IS NULL"

@@ -68,6 +68,36 @@ def test_a_stop_while_saving_leaves_the_previous_model_in_service(workspace, mon
     assert workspace.registry.load_win_model("win_main").trees.uid == model.trees.uid
 
 
+def planted_bids(spark, start, end):
+    """Bids that suppliers with even ids win four times in five, and the others once in five."""
+    return spark.range(start, end).selectExpr(
+        "id AS purchase",
+        "IF(id % 3 = 0, 0, id % 50) AS supplier",
+        "int(pmod(xxhash64(id), 5) < IF(id % 3 = 0 OR id % 2 = 0, 4, 1)) AS is_winner",
+        "IF(id % 7 = 0, NULL, id % 11 - 5D) AS price",
+        "int(NULL) AS forsmallbiz",
+        "nullif(int(id % 13), 0) AS month",
+        "IF(id % 17 = 0, 'nan_nan', string(id)) AS reg_code",
+        "1L AS purchase_size",
+        "0 AS flag_won",
+        "0L AS n_unique_okpd2",
+    )
+
+
+def test_a_planted_supplier_effect_is_learned_among_odd_features(spark):
+    model = TrainingSet.of(planted_bids(spark, 0, 2000)).fit(QUICK)
+    scored = model.score(planted_bids(spark, 2000, 3000)).toPandas()
+    best_possible = roc_auc(scored.is_winner, 1 - scored.supplier % 2)
+    assert roc_auc(scored.is_winner, scored.probability) > best_possible - 0.03
+
+
+def test_there_is_no_model_without_both_outcomes(spark):
+    bids = planted_bids(spark, 0, 50)
+    assert TrainingSet.of(bids.where("is_winner = 1")) is None
+    three_losses = bids.withColumn("is_winner", F.expr("int(purchase >= 3)"))
+    assert win_validation.cross_validate(three_losses, QUICK).isEmpty()
+
+
 def test_a_bid_never_sees_its_own_outcome_in_the_win_rates(spark):
     bids = spark.range(40).selectExpr(
         "id AS purchase", "id AS supplier", "string(id) AS reg_code", "int(id % 2) AS is_winner"
