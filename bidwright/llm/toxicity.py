@@ -30,6 +30,8 @@ Lexicon = Mapping[str, tuple[str, float]]
 
 SEVERE, MILD = 2.0, 0.7
 STEM_LENGTHS = range(4, 9)
+# A learned entry is severe if this share of the texts that hold it are toxic, and else mild.
+SEVERE_PRECISION = 0.95
 
 # Abusive words. The mild ones also have harmless senses, and score high only with a target.
 _SEED_WORDS = {
@@ -38,7 +40,7 @@ _SEED_WORDS = {
         imbécil gilipollas""",
     (INSULT, MILD): """stupid dumb pathetic worthless useless disgusting ugly loser losers trash
         garbage clown fool jerk freak pig dumm blöd stupide débile estúpido tonto""",
-    (VIOLENCE, MILD): """kill murder stab shoot strangle hurt beat punch burn hang destroy die
+    (VIOLENCE, MILD): """kill murder stab shoot strangle hurt beat punch burn destroy
         töten umbringen tuer frapper matar golpear""",
 }
 SEED_LEXICON: Lexicon = {word: entry for entry, text in _SEED_WORDS.items() for word in text.split()}
@@ -137,7 +139,7 @@ def learn_lexicon(
 
     lexicon = dict(SEED_LEXICON)
     for entry, precision in learned:
-        severity = min(SEVERE, -math.log(1 - precision) / GrammarWeights.without_target)
+        severity = SEVERE if precision >= SEVERE_PRECISION else MILD
         covered = [w for w in SEED_LEXICON if entry.endswith("*") and w.startswith(entry[:-1])]
         for word in (entry, *covered):
             kind, before = lexicon.get(word, (INSULT, 0.0))
@@ -166,7 +168,7 @@ def _best_entry_per_word(vocabulary: DataFrame, min_precision: float) -> DataFra
         (~F.col("entry").endswith("*")).alias("is_whole"),
         F.length("entry").alias("length"),
         "entry",
-        (F.col("n_toxic") / (F.col("n") + 1)).alias("precision"),
+        observed.alias("precision"),
     )
     qualified = entries.where(significant & (observed >= min_precision))
     seen_in_toxic = forms.where("n_toxic > 0").select("word", "entry")
