@@ -31,6 +31,7 @@ SIGNALS = {
     "n_repeat_words": "words in eight-word windows that the text holds more than once",
     "n_lines": "lines with a word",
     "n_finished_lines": "lines that end like a sentence",
+    "n_plain_words": "words of nothing but letters and ordinary punctuation",
     "n_letters": "ASCII letters and all code points beyond ASCII",
     "n_capitals": "the letters A to Z",
     "n_exclamations": "exclamation marks",
@@ -41,6 +42,8 @@ SIGNALS = {
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _LETTER_BYTES = string.ascii_letters.encode() + bytes(range(0xC0, 0x100))
+_BEYOND_ASCII_AS_LETTERS = bytes(range(0x80)) + b"a" * 0x80
+_PUNCTUATION = b".,;:?'\"()-"
 _SENTENCE_ENDS = tuple(mark.encode() for mark in ".?\"”»。")
 
 
@@ -75,8 +78,9 @@ DEFAULT_RULES = (
     Rule("repeated_lines", "n_dup_lines", "n_lines", tolerated=(0, 0.3)),
     Rule("one_word_dominates", "n_top_word", "n_words", tolerated=(0, 0.25)),
     Rule("word_length", "word_chars", "n_words", tolerated=(3, 10)),
+    Rule("sentences", "n_finished_lines", "n_lines", tolerated=(0.1, 1)),
     Rule("letters", "n_letters", "word_chars", tolerated=(0.8, 1), good=(0.9, 1)),
-    Rule("sentences", "n_finished_lines", "n_lines", tolerated=(0.1, 1), good=(0.8, 1)),
+    Rule("plain_words", "n_plain_words", "n_words", tolerated=(0.65, 1), good=(0.85, 1)),
 )
 
 
@@ -96,6 +100,7 @@ def measure(text: bytes) -> tuple[int, ...]:
         _words_in_repeated_windows(words),
         len(lines),
         sum(line.rstrip().endswith(_SENTENCE_ENDS) for line in lines),
+        sum(map(bytes.isalpha, text.translate(_BEYOND_ASCII_AS_LETTERS, _PUNCTUATION).split())),
         count(_LETTER_BYTES),
         count(string.ascii_uppercase.encode()),
         text.count(b"!"),
