@@ -125,3 +125,55 @@ def _span_report(found: DataFrame, formats: Sequence[Detector]) -> DataFrame:
         F.sha2(printed(of_kinds(spans, *kinds)), 256).alias("base_sha256"),
         printed(spans).alias("spans"),
     )
+
+
+_LOWERED = (
+    "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+)
+
+DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE
+split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+words AS (SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM words QUALIFY i <= greatest(n - 4, 1)),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+common AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+    FROM shingles x JOIN shingles y ON x.shingle = y.shingle AND x.doc_id <> y.doc_id GROUP BY 1, 2),
+links AS (
+    SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common.n >= 75 * (x.n + y.n - common.n)),
+reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reach JOIN links ON other = a)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM reach JOIN sizes USING (doc_id) GROUP BY 1, 2
+"""
+
+_SEARCH_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH
+split AS (SELECT doc_id, {_SEARCH_WORDS} AS w FROM documents),
+words AS (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM split),
+ahead AS (
+    SELECT *, string_agg(word || ' ', '') OVER (
+        PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS passage
+    FROM words),
+items AS (SELECT item_id::VARCHAR AS item, {_SEARCH_WORDS} AS w FROM benchmark),
+windows AS (
+    SELECT item, w[i : i + 12] AS w
+    FROM items, unnest(generate_series(1, greatest(len(w) - 12, 1))) AS starts(i)),
+hits AS (
+    SELECT doc_id, item, unnest(range(i, i + len(w))) AS hit
+    FROM ahead JOIN windows ON word = w[1] AND starts_with(passage, array_to_string(w, ' ') || ' ')),
+found AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM split LEFT JOIN hits USING (doc_id) GROUP BY 1)
+SELECT doc_id, len(w) AS n_words, n_hit, n_items, sha256(coalesce(items, '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= len(w) AS contaminated
+FROM split JOIN found USING (doc_id)
+"""
