@@ -12,6 +12,8 @@ from bidwright.sources.schemas import TABLES
 
 # The paths of very large data: tiny slices, and no table is small enough to broadcast.
 AS_IF_HUGE = {SLICE_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Spark's defaults, which the test session turns off for speed.
+COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
 
 
 def start_session():
