@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bidwright.models.arrays import sparse_product, sum_matrices, to_lists, to_matrix
 from bidwright.operators.skew import lookup
-from bidwright.session import basis_broadcast_bytes
+from bidwright.session import basis_broadcast_bytes, matrix_entries_per_task, task_count
 from bidwright.sources.scratch import stage
 
 BASIS_SCHEMA = "term string, loadings array<double>"
@@ -143,19 +143,23 @@ Basis = BroadcastBasis | JoinedBasis
 
 
 def random_basis(vocabulary: DataFrame, width: int, seed: int) -> Basis:
-    """A seeded random basis over a vocabulary of ``term`` and ``doc_freq``."""
+    """A seeded random basis over a vocabulary of ``term`` and ``doc_freq``.
+
+    Its loadings are hashes of the terms, and so the same whether it is broadcast or joined.
+    """
     spark = vocabulary.sparkSession
     n_terms, entries = vocabulary.selectExpr("count(*)", "nvl(sum(doc_freq), 0)").first()
-    if not _can_broadcast(spark, n_terms, width):
-        draws = f"transform(sequence(1, {width}), i -> xxhash64(term, i, {seed}) / pow(2, 63))"
-        return JoinedBasis(stage(vocabulary.selectExpr("term", f"{draws} AS loadings")), width)
-    rows = vocabulary.select("term", "doc_freq").toArrow().sort_by("term")
     mean_frequency = entries / n_terms if n_terms else 1
-    scales = np.clip(rows["doc_freq"].to_numpy() / mean_frequency, *START_SCALES)
-    vectors = np.random.default_rng(seed).standard_normal((n_terms, width)) * scales[:, None]
+    low, high = START_SCALES
+    scale = f"least(greatest(doc_freq / {mean_frequency}D, {low}D), {high}D) / pow(2, 63) AS scale"
+    draws = f"transform(sequence(1, {width}), i -> xxhash64(term, i, {seed}) * scale) AS loadings"
+    table = vocabulary.selectExpr("term", scale).selectExpr("term", draws)
+    if not _can_broadcast(spark, n_terms, width):
+        return JoinedBasis(stage(table), width)
     worthwhile = math.ceil(mean_frequency / ENTRIES_PER_TERM_AND_TASK)
-    tasks = min(worthwhile, spark.sparkContext.defaultParallelism)
-    return BroadcastBasis(spark, rows["term"].combine_chunks(), vectors, tasks)
+    needed = math.ceil(entries / matrix_entries_per_task(spark))
+    tasks = max(min(worthwhile, spark.sparkContext.defaultParallelism), needed)
+    return _collected(table, width, tasks)
 
 
 def stored_basis(table: DataFrame, width: int) -> Basis:
@@ -163,8 +167,13 @@ def stored_basis(table: DataFrame, width: int) -> Basis:
     spark = table.sparkSession
     if not _can_broadcast(spark, table.count(), width):
         return JoinedBasis(table, width)
-    rows = table.toArrow()
-    return BroadcastBasis(spark, rows["term"].combine_chunks(), to_matrix(rows["loadings"], width))
+    return _collected(table, width)
+
+
+def _collected(table: DataFrame, width: int, tasks: int = 1) -> BroadcastBasis:
+    rows = table.toArrow().sort_by("term")
+    terms, vectors = rows["term"].combine_chunks(), to_matrix(rows["loadings"], width)
+    return BroadcastBasis(table.sparkSession, terms, vectors, tasks)
 
 
 def _can_broadcast(spark: SparkSession, n_terms: int, width: int) -> bool:
@@ -181,8 +190,8 @@ def _inner_products(pairs: DataFrame, left_width: int, right_width: int) -> np.n
     def multiply(batch: pa.RecordBatch) -> np.ndarray:
         return to_matrix(batch[0], left_width).T @ to_matrix(batch[1], right_width)
 
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    return sum_matrices(pairs.toDF("left", "right"), multiply, (left_width, right_width), cores)
+    tasks = task_count(pairs.sparkSession)
+    return sum_matrices(pairs.toDF("left", "right"), multiply, (left_width, right_width), tasks)
 
 
 def _entries(matrix: DataFrame) -> DataFrame:

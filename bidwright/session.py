@@ -10,6 +10,14 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.bidwright.sliceRows"
 BASIS_BROADCAST_BYTES = "spark.bidwright.basisBroadcastBytes"
+MATRIX_ENTRIES_PER_TASK = "spark.bidwright.matrixEntriesPerTask"
+
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -17,10 +25,7 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **DISK_BACKED_STATE,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
@@ -49,6 +54,11 @@ def basis_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BASIS_BROADCAST_BYTES, str(128 << 20)))
 
 
+def matrix_entries_per_task(spark: SparkSession) -> int:
+    """A pass over the text matrix gets at least one task for this many of its entries."""
+    return int(spark.conf.get(MATRIX_ENTRIES_PER_TASK, "30000000"))
+
+
 def run_together(
     spark: SparkSession, steps: Iterable[Callable[[], Any]], at_once: int = 8
 ) -> list[Any]:
