@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.operators.ranking import first_per_group
@@ -15,6 +16,7 @@ from bidwright.sources.versions import Version, VersionedFolder
 
 MAX_CHANGE_SETS = 8
 MAX_CHANGE_SHARE = 0.25
+MAX_PROBE_RANGES = 64
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -56,8 +58,9 @@ class KeyedTable:
     """A table with one row per key, kept as a full copy plus the changes made since.
 
     An upsert writes only its own rows. Change sets are merged once there are many, and the full
-    copy is rewritten only when they have grown to a fair share of it. Files are sorted by key, so
-    that ``matching`` can skip the pages outside its range. A null is a key like any other.
+    copy is rewritten only when they have grown to a fair share of it. Each file of the full copy
+    holds one range of keys in order, so that ``matching`` can skip most files and pages. A null is
+    a key like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
@@ -73,14 +76,13 @@ class KeyedTable:
     def matching(self, probe: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows whose ``on`` values occur in ``probe``.
 
-        The range of the first column, which must never be null, is pushed down to the files.
+        The ranges that the first column touches are pushed down; it must never be null.
         """
         full, change_sets = self._live_versions()
         rows = self._combine(full, change_sets)
         if full is None:
             return rows
-        low, high = probe.agg(F.min(on[0]), F.max(on[0])).first()
-        in_range = rows.where(F.col(on[0]).between(F.lit(low), F.lit(high)))
+        in_range = rows.where(_touched_ranges(probe, on[0]))
         # Joined as one struct, so that a following join on the same columns can be split as well.
         group = f"struct({', '.join(on)}) AS _group"
         wanted = probe.selectExpr(group).distinct()
@@ -101,6 +103,13 @@ class KeyedTable:
         if len(change_sets) >= MAX_CHANGE_SETS:
             self._compact()
 
+    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
+        """Make staged ``rows`` all that is stored for ``groups``, a table of leading key columns."""
+        stored = self.matching(groups, groups.columns)
+        outdated = lookup(stored, rows.select(*self.keys), self.keys, "left_anti")
+        changes = rows.selectExpr(*self.schema, "false AS _gone")
+        self.upsert(changes.union(outdated.selectExpr(*self.schema, "true")), deleted="_gone")
+
     def upsert_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Upsert the rows that are not stored yet, or stored with lower ``version`` columns."""
         order = f"struct({', '.join(version)})"
@@ -115,6 +124,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, label: str, *extra: str) -> None:
         with self._folder.new_version(label) as target:
             typed = rows.selectExpr(*casts(self.schema), *extra)
+            if label == "full":
+                typed = typed.repartitionByRange(*self.keys)
             typed.sortWithinPartitions(*self.keys).write.parquet(target)
 
     def _compact(self) -> None:
@@ -152,3 +163,14 @@ class KeyedTable:
         parts = [reader.parquet(v.path).withColumn("_set", F.lit(v.number)) for v in change_sets]
         changes = reduce(DataFrame.unionByName, parts)
         return first_per_group(changes, self.keys, [F.desc("_set")]).drop("_set")
+
+
+def _touched_ranges(probe: DataFrame, name: str) -> Column:
+    """A filter that all of a column's values in ``probe`` pass, but not the wide gaps between."""
+    value = F.col(name)
+    ranges = [probe.agg(F.min(value), F.max(value)).first()]
+    low, high = ranges[0]
+    if isinstance(low, int) and high - low > MAX_PROBE_RANGES:
+        part = F.width_bucket(value, F.lit(low), F.lit(high), MAX_PROBE_RANGES - 1)
+        ranges = probe.groupBy(part).agg(F.min(value), F.max(value)).collect()
+    return reduce(or_, (value.between(F.lit(first), F.lit(last)) for *_, first, last in ranges))

@@ -56,6 +56,11 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return version
 
+    def superseded(self) -> list[str]:
+        """The folders before the version in force, for whoever expires them."""
+        current = self.latest()
+        return [version.path for version in self._begun() if version.number < current.number]
+
     def _begun(self) -> list[Version]:
         names = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
         return [Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidwright.operators.skew import lookup
 from bidwright.plans import cleaning, features, requests
-from bidwright.plans.cleaning import BID_KEY, OUTCOME, PURCHASE_FACTS
+from bidwright.plans.cleaning import BID_KEY, OUTCOME, PURCHASE_FACTS, RECORD_ID
 from bidwright.plans.features import PAIR
 from bidwright.plans.requests import SESSION_USER, SUPPLIER_CALL
 from bidwright.sources.schemas import TABLES
@@ -15,7 +15,7 @@ from bidwright.streaming.base import RunningTotals, StreamJob, first_sightings
 
 PURCHASE_SIZE = {"purchase": "bigint", "purchase_size": "bigint", "winners": "bigint"}
 MONTH = {"year": "int", "month": "int"}
-PAIR_BID = OUTCOME | {"customer": "bigint", "publish_date": "date"}
+PAIR_BID = OUTCOME | {"customer": "bigint", "publish_date": "date"} | RECORD_ID
 PAIR_HISTORY = {
     **dict.fromkeys([*PAIR, "bids", "wins", "last_purchase"], "bigint"),
     "flag_won": "int",
@@ -31,15 +31,16 @@ class PurchaseSizeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._outcomes = KeyedTable(spark, f"{folder}/outcomes", OUTCOME, BID_KEY)
+        self._outcomes = KeyedTable(spark, f"{folder}/outcomes", OUTCOME | RECORD_ID, BID_KEY)
         self._sizes = KeyedTable(spark, f"{folder}/sizes", PURCHASE_SIZE, ["purchase"])
 
     def changes(self, participations: DataFrame) -> DataFrame:
-        return cleaning.current_outcomes(participations)
+        return participations.drop("loaded_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._outcomes.upsert(batch)
-        sizes = self._outcomes.matching(batch, ["purchase"]).groupBy("purchase").agg(
+        outcomes = stage(cleaning.current_outcomes(batch))
+        self._outcomes.upsert_newer(outcomes, list(RECORD_ID))
+        sizes = self._outcomes.matching(outcomes, ["purchase"]).groupBy("purchase").agg(
             F.expr("count(*) AS purchase_size"), F.expr("sum(is_winner) AS winners")
         )
         self._sizes.upsert(sizes)
@@ -87,11 +88,12 @@ class PairHistoryStream(StreamJob):
         self._pairs = KeyedTable(spark, f"{folder}/pairs", PAIR_HISTORY, PAIR)
 
     def changes(self, participations: DataFrame) -> DataFrame:
-        return cleaning.current_outcomes(participations)
+        return participations.drop("loaded_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bids = stage(cleaning.join_bids(batch, self._purchases).select(*PAIR_BID))
-        self._bids.upsert(bids)
+        outcomes = cleaning.current_outcomes(batch)
+        bids = stage(cleaning.join_bids(outcomes, self._purchases, RECORD_ID).select(*PAIR_BID))
+        self._bids.upsert_newer(bids, list(RECORD_ID))
         self._pairs.upsert(features.pair_history(self._bids.matching(bids, PAIR)))
 
     def result(self) -> DataFrame:

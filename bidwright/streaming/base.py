@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bidwright.session import DISK_BACKED_STATE
 from bidwright.sources.schemas import Schema
 from bidwright.sources.scratch import scratch_scope, stage
 from bidwright.sources.stored import KeyedTable
@@ -37,7 +38,12 @@ class StreamJob(ABC):
         """The job's main table as it is now."""
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run at an ``interval`` such as '1 minute', or else until all that has arrived is done."""
+        """Run at an ``interval`` such as '1 minute', or else until all that has arrived is done.
+
+        State is kept on disk, unless the session has chosen a store of its own.
+        """
+        for name, value in DISK_BACKED_STATE.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # The batch is read back in the job's session, which has adaptive execution.

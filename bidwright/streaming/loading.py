@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidwright.jobs.incremental import RECORD_ID, BidStore, quarantine_table
+from bidwright.jobs.incremental import BidStore, quarantine_table
 from bidwright.plans import cleaning
 from bidwright.plans.records import ACCEPTED, REFUSED, parse_records
 from bidwright.plans.text import purchase_lemmas
@@ -94,7 +94,7 @@ class LemmaStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lemmas = purchase_lemmas(cleaning.current_purchases(batch), self._word_forms, "record_id")
-        self._lemmas.upsert_newer(stage(lemmas.select(*LEMMAS)), list(RECORD_ID))
+        self._lemmas.upsert_newer(stage(lemmas.select(*LEMMAS)), list(cleaning.RECORD_ID))
 
     def result(self) -> DataFrame:
         return self._lemmas.read()

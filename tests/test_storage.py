@@ -79,6 +79,25 @@ def test_sorted_files_keep_the_order_by_name(spark, tmp_path):
     assert [key for part in parts for key in pq.read_table(part)[0].to_pylist()] == [*range(1000)]
 
 
+def rows_scanned(rows, folder):
+    """How many rows the scans of a folder produce to compute ``rows``."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    own = [scan for scan in scans if "Scan parquet" in scan.nodeName()]
+    assert own and all(folder in scan.relation().location().inputFiles()[0] for scan in own)
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+
+
+def test_a_new_and_a_very_late_key_touch_only_their_own_files(spark, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}):
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+        table.replace(spark.range(20_000).selectExpr("id AS key", "id AS value").repartition(20))
+        found = table.matching(small_table(spark, [(3,), (19_999,)], {"key": "bigint"}), ["key"])
+        assert rows_scanned(found, str(tmp_path)) < 3000
+        assert tuples(found) == [(3, 3), (19_999, 19_999)]
+
+
 def test_a_missing_column_stops_reading(spark, tmp_path):
     spark.range(1).selectExpr("id AS key").write.parquet(f"{tmp_path}/table")
     with pytest.raises(SchemaError, match="value"):
