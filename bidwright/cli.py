@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidwright import queries
 from bidwright.config import Config, load_config
-from bidwright.jobs import dashboard, export, ingest, prepare, win
-from bidwright.jobs.incremental import BidStore
+from bidwright.jobs import dashboard, deliveries, export, ingest, prepare, serving, win
 from bidwright.jobs.recommend import RecommenderJobs
 from bidwright.jobs.workspace import Workspace
+from bidwright.plans.cleaning import clean_bids
 from bidwright.plans.metrics import shortlist
 from bidwright.plans.saves import WIN_MAIN
 from bidwright.session import build_session
-from bidwright.sources.raw_files import read_records
-from bidwright.sources.schemas import FIELDS_BY_KIND
+from bidwright.sources.deliveries import read_records
+from bidwright.sources.schemas import FIELDS_BY_KIND, TABLES
+from bidwright.sources.scratch import stage
 from bidwright.sources.stored import publish
+from bidwright.sources.tables import read_checked
 from bidwright.streaming.catalog import STREAMS, start_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -47,27 +49,42 @@ class Commands:
         dashboard.publish_dashboard(self._workspace)
 
     def export(self, folder: str) -> None:
-        """Write the prepared datasets as comma-separated files."""
-        export.export_datasets(self._workspace.datasets(), folder)
+        """Write the prepared datasets as comma-separated files, and print where they lie."""
+        for name, path in export.export_datasets(self._workspace.datasets(), folder).items():
+            print(f"{name}: {path}")
 
     def train_recommenders(self, suppliers: list[int] | None) -> DataFrame:
         """Tune, train and register personal recommenders."""
-        jobs = RecommenderJobs(self._workspace, "test_data")
-        return jobs.train(suppliers, self._config.recommender_search)
+        return self._jobs("test_data").train(suppliers, self._config.recommender_search)
+
+    def train_boosted(self, suppliers: list[int] | None) -> DataFrame:
+        """Train and register personal recommenders as boosted trees, from their stored settings."""
+        return self._jobs("test_data").train_boosted(suppliers)
+
+    def retrain_stale(self) -> DataFrame:
+        """Retrain the missing and stale recommenders. The inputs must be loaded Parquet tables."""
+        purchases = read_checked(self._spark, self._config.purchases, TABLES["purchases"])
+        loads = read_checked(self._spark, self._config.participations, TABLES["participations"])
+        bids = stage(clean_bids(purchases, loads, keep=["loaded_at"]))
+        report = self._jobs("test_data").retrain_stale(bids, self._config.recommender_search)
+        return report.groupBy("old_status", "change").count()
 
     def recommend(self, suppliers: list[int] | None) -> DataFrame:
         """Score purchases with the registered recommenders."""
-        scored = RecommenderJobs(self._workspace).recommend(suppliers)
+        scored = self._jobs().recommend(suppliers)
         return shortlist(scored, ["supplier"], "probability").orderBy("supplier", "rank")
 
     def train_and_recommend(self, suppliers: list[int] | None) -> DataFrame:
         """Train recommenders and list each supplier's five best purchases."""
-        jobs = RecommenderJobs(self._workspace)
-        return jobs.train_and_recommend(suppliers, self._config.recommender_search)
+        return self._jobs().train_and_recommend(suppliers, self._config.recommender_search)
+
+    def top_five(self, supplier: int) -> DataFrame:
+        """Look up the five purchases that train-and-recommend has stored for a supplier."""
+        return serving.stored_five(self._workspace, supplier)
 
     def shortlist(self, suppliers: list[int] | None) -> DataFrame:
         """List each supplier's five best purchases with its chance of winning them."""
-        return RecommenderJobs(self._workspace).recommend_with_win_chance(suppliers)
+        return self._jobs().recommend_with_win_chance(suppliers)
 
     def train_win(self) -> None:
         """Train and register the win predictor from its stored settings."""
@@ -81,28 +98,65 @@ class Commands:
         """Predict the winners among the held-out bids."""
         return win.first_predictions(win.predict_winners(self._workspace))
 
+    def cross_validate_win(self) -> DataFrame:
+        """Cross-validate the win predictor's stored settings."""
+        win.cross_validate(self._workspace, self._config.win_search)
+        return self._workspace.result("win_cv_auc")
+
+    def train_ensemble(self) -> DataFrame:
+        """Train both win models, and compare them with their average on the held-out bids."""
+        win.train_ensemble(self._workspace)
+        return self._workspace.result("win_metrics")
+
+    def category_codes(self) -> DataFrame:
+        """Publish the dictionaries of the win predictor's categorical features."""
+        return win.publish_category_codes(self._workspace)
+
+    def compare(self, suppliers: list[int] | None) -> DataFrame:
+        """Publish the quality of basic against tuned recommenders and win predictors."""
+        self._jobs().compare(suppliers, self._config.recommender_search)
+        win.compare_variants(self._workspace, self._config.win_search)
+        return dashboard.publish_trained_board(self._workspace).where("supplier IS NULL")
+
+    def ingest_folder(self, folder: str) -> DataFrame:
+        """Load a folder of delivered files of both kinds, and quarantine bad records and files."""
+        target = f"{self._config.output}/ingested"
+        return ingest.ingest_folder(self._spark, folder, target).groupBy("status").count()
+
     def ingest(self, kind: str, folder: str) -> DataFrame:
         """Load a folder of delivered files and quarantine its bad records."""
         target = f"{self._config.output}/ingested/{kind}"
         return ingest.ingest_files(self._spark, folder, kind, target).groupBy("status").count()
 
     def merge_delivery(self, number: int, folder: str) -> DataFrame:
-        """Merge a delivery, with subfolders 'purchases' and 'suppliers', into the stored bids."""
-        store = BidStore(self._spark, f"{self._config.output}/bid_store")
-        if store.bids.read().isEmpty():
-            raw = [prepare.read_raw(self._spark, self._config, kind) for kind in FIELDS_BY_KIND]
-            store.merge(*(rows for rows, _ in raw))
-        parts = (read_records(self._spark, f"{folder}/{kind}", kind) for kind in FIELDS_BY_KIND)
-        return store.merge_delivery(DataFrame.union(*parts), number).groupBy("change").count()
+        """Merge a folder of delivered files into the stored bids."""
+        store = deliveries.open_bid_store(self._spark, self._config)
+        return store.merge_delivery(self._delivered(folder), number).groupBy("change").count()
+
+    def prepare_from_delivery(self, number: int, folder: str) -> None:
+        """Merge a folder of delivered files into the stored bids, and prepare datasets from them."""
+        deliveries.prepare_from_delivery(self._config, self._delivered(folder), number)
+
+    def recommend_new(self, number: int, folder: str) -> DataFrame:
+        """Rank the new purchases in a folder of delivered files with the registered recommenders."""
+        ranked = deliveries.recommend_new_purchases(self._config, self._delivered(folder), number)
+        return ranked.where("recommended").orderBy("supplier", "rank")
 
     def stream(self, job: str, folder: str, interval: str | None) -> None:
         """Run a streaming job on the tables in a folder, from where it last stopped."""
         start_stream(job, self._workspace, folder, interval).awaitTermination()
 
+    def _jobs(self, held_out: str = "evaluate_data") -> RecommenderJobs:
+        return RecommenderJobs(self._workspace, held_out, self._config.candidates_per_wave)
+
+    def _delivered(self, folder: str) -> DataFrame:
+        return read_records(self._spark, folder, *FIELDS_BY_KIND)
+
 
 # How each parameter of a command is given on the command line.
 ARGUMENTS = {
     "suppliers": ("--suppliers", {"type": int, "nargs": "+", "help": "ids; all if left out"}),
+    "supplier": ("supplier", {"type": int}),
     "kind": ("kind", {"choices": list(FIELDS_BY_KIND)}),
     "number": ("number", {"type": int, "help": "from 1; a greater one is newer"}),
     "job": ("job", {"choices": list(STREAMS)}),

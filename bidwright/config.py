@@ -8,6 +8,7 @@ FOLDS = 4
 VECTOR_SIZE = 100
 SHORTLIST_SIZE = 5
 THRESHOLD = 0.5
+CANDIDATES_PER_WAVE = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -36,9 +37,16 @@ class SearchSettings:
             raise ValueError("a search needs at least one trial and two folds")
 
 
+@dataclass(frozen=True)
+class WinSearchSettings(SearchSettings):
+    """Also when a fit ends: at the first tree that gains at most ``stop_gain`` of the held-out loss."""
+
+    stop_gain: float = 0.0
+
+
 DEFAULT_SPLIT = SplitSettings()
 RECOMMENDER_SEARCH = SearchSettings(trials=20)
-WIN_SEARCH = SearchSettings(trials=10)
+WIN_SEARCH = WinSearchSettings(trials=10)
 
 
 @dataclass(frozen=True)
@@ -46,7 +54,9 @@ class Config:
     """Where the raw inputs lie, where all outputs go, and how the datasets are prepared.
 
     ``input_format`` is 'parquet' for loaded tables or 'csv' for folders of raw files. Without
-    ``word_forms`` no text vectors are made, which is enough for the win predictor.
+    ``word_forms`` no text vectors are made, which is enough for the win predictor. Recommenders are
+    committed in waves of about ``candidates_per_wave`` training candidates: a stop loses one wave
+    at most, and each wave reads the datasets again.
     """
 
     purchases: str
@@ -56,17 +66,18 @@ class Config:
     input_format: str = "parquet"
     sample_share: float = 1.0
     vector_size: int = VECTOR_SIZE
+    candidates_per_wave: int = CANDIDATES_PER_WAVE
     split: SplitSettings = DEFAULT_SPLIT
     recommender_search: SearchSettings = RECOMMENDER_SEARCH
-    win_search: SearchSettings = WIN_SEARCH
+    win_search: WinSearchSettings = WIN_SEARCH
 
     def __post_init__(self):
         if self.input_format not in ("parquet", "csv"):
             raise ValueError(f"unknown input_format {self.input_format!r}")
         if not 0 < self.sample_share <= 1:
             raise ValueError("sample_share must be above 0 and at most 1")
-        if self.vector_size < 1:
-            raise ValueError("vector_size must be positive")
+        if min(self.vector_size, self.candidates_per_wave) < 1:
+            raise ValueError("vector_size and candidates_per_wave must be positive")
 
 
 def load_config(path: str) -> Config:

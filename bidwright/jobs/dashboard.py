@@ -33,7 +33,15 @@ def publish_metrics_board(workspace: Workspace, scores: DataFrame) -> DataFrame:
     return workspace.publish("metrics_board", metrics.metrics_board(metrics.usable_scores(scores)))
 
 
-def board_entry(workspace: Workspace, model: str, variant: str) -> Row | None:
-    """The published figures of one model and variant."""
-    wanted = (F.col("model") == model) & (F.col("variant") == variant)
-    return workspace.result("metrics_board").where(wanted).first()
+def publish_trained_board(workspace: Workspace) -> DataFrame:
+    """Publish the figures of the workspace's own models, from the scores of both comparisons."""
+    scores = map(workspace.result, ["recommender_scores", "win_scores"])
+    return workspace.publish("trained_board", metrics.detailed_board(*scores))
+
+
+def board_entry(
+    workspace: Workspace, model: str, variant: str, board: str = "metrics_board"
+) -> Row | None:
+    """The overall figures of one model and variant, on 'metrics_board' or 'trained_board'."""
+    rows = workspace.result(board).where((F.col("model") == model) & (F.col("variant") == variant))
+    return (rows.where("supplier IS NULL") if "supplier" in rows.columns else rows).first()

@@ -9,18 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidwright.jobs.ingest import ingest_records
+from bidwright.jobs.ingest import accept_delivery
 from bidwright.operators.changes import changed_rows
 from bidwright.plans import cleaning
-from bidwright.plans.cleaning import BID, BID_KEY, OUTCOME, PURCHASE, PURCHASE_FACTS
+from bidwright.plans.cleaning import BID, BID_KEY, OUTCOME, PURCHASE, PURCHASE_FACTS, RECORD_ID
 from bidwright.plans.features import FEATURES
 from bidwright.session import run_together
 from bidwright.sources.schemas import FIELDS_BY_KIND, TABLES, Schema
 from bidwright.sources.scratch import stage
 from bidwright.sources.stored import KeyedTable
 
-RECORD_ID: Schema = {"record_id": "bigint"}
-
 # Loaded rows have delivery 0, so any delivered row is newer than all of them.
 SOURCE_VERSION: Schema = {"delivery": "int"} | RECORD_ID
 
@@ -53,14 +51,16 @@ class PurchaseStore:
 class BidStore:
     """The current bids, with the purchases and outcomes behind them.
 
-    Outcomes are kept even while their purchase is unknown, and become bids when it arrives.
+    Outcomes are kept even while their purchase is unknown, and become bids when it arrives. With
+    ``texts`` the purchases are stored whole, so that datasets can be prepared from the store.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, texts: bool = False):
         self.spark = spark
         self.folder = folder
-        facts, outcome = PURCHASE_FACTS | SOURCE_VERSION, OUTCOME | SOURCE_VERSION
-        self._purchases = KeyedTable(spark, f"{folder}/purchases", facts, ["purchase"])
+        self._notice = PURCHASE if texts else PURCHASE_FACTS
+        notice, outcome = self._notice | SOURCE_VERSION, OUTCOME | SOURCE_VERSION
+        self.purchases = KeyedTable(spark, f"{folder}/purchases", notice, ["purchase"])
         self._outcomes = KeyedTable(spark, f"{folder}/outcomes", outcome, BID_KEY)
         self.bids = KeyedTable(spark, f"{folder}/bids", BID, BID_KEY)
 
@@ -68,7 +68,7 @@ class BidStore:
         self, raw_purchases: DataFrame, raw_participations: DataFrame, delivery: int = 0
     ) -> DataFrame:
         """Apply raw rows, and return the bids that this inserted or updated, with ``change``."""
-        notices = cleaning.current_purchases(raw_purchases).select(*PURCHASE_FACTS, "record_id")
+        notices = cleaning.current_purchases(raw_purchases).select(*self._notice, "record_id")
         outcomes = cleaning.current_outcomes(raw_participations)
 
         def store(table: KeyedTable, rows: DataFrame) -> DataFrame:
@@ -76,9 +76,9 @@ class BidStore:
             table.upsert_newer(versions, list(SOURCE_VERSION))
             return versions.select("purchase")
 
-        steps = [partial(store, self._purchases, notices), partial(store, self._outcomes, outcomes)]
+        steps = [partial(store, self.purchases, notices), partial(store, self._outcomes, outcomes)]
         touched = DataFrame.union(*run_together(self.spark, steps))
-        tables = (self._outcomes, self._purchases, self.bids)
+        tables = (self._outcomes, self.purchases, self.bids)
         outcomes, notices, stored = run_together(
             self.spark, [partial(table.matching, touched, ["purchase"]) for table in tables]
         )
@@ -91,12 +91,7 @@ class BidStore:
 
         Returns all stored bids with ``change``: inserted, updated or unchanged.
         """
-
-        def accepted(kind: str) -> DataFrame:
-            records = ingest_records(lines, kind, f"{self.folder}/deliveries/{delivery}/{kind}")
-            return records.where("verdict = 'accepted'").withColumnRenamed("line_id", "record_id")
-
-        raw = run_together(self.spark, [partial(accepted, kind) for kind in FIELDS_BY_KIND])
+        raw = accept_delivery(lines, f"{self.folder}/deliveries/{delivery}")
         changes = self.merge(*raw, delivery).select(*BID_KEY, "change")
         return self.bids.read().join(changes, BID_KEY, "left").fillna({"change": "unchanged"})
 

@@ -1,5 +1,7 @@
 """Loading delivered text into typed tables, with a quarantine for what cannot be read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from bidwright.plans.records import (
     submitted_pairs,
     unreadable_lists,
 )
-from bidwright.sources.raw_files import read_records
+from bidwright.session import run_together
+from bidwright.sources.deliveries import read_delivery, read_records
+from bidwright.sources.schemas import FIELDS_BY_KIND
 from bidwright.sources.stored import publish
 from bidwright.sources.versions import VersionedFolder
 
@@ -28,6 +32,31 @@ def ingest_files(spark: SparkSession, source: str, kind: str, folder: str) -> Da
     return ingest_records(read_records(spark, source, kind), kind, folder)
 
 
+def ingest_folder(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Store a folder of files of any kind, and return all its records with their ``status``.
+
+    Each kind has the tables of ``ingest_records`` under its name. A file without a known header
+    gives one row, 'bad_header', and is listed with its first line in the table 'bad_files'.
+    """
+    records = read_delivery(spark, source)
+    bad_files = records.where("kind IS NULL").withColumn("status", F.lit("bad_header"))
+    steps = [partial(ingest_records, records, kind, f"{folder}/{kind}") for kind in FIELDS_BY_KIND]
+    rows = publish(bad_files, f"{folder}/bad_files")
+    for stored in run_together(spark, steps):
+        rows = rows.unionByName(stored.drop("verdict"), allowMissingColumns=True)
+    return rows
+
+
+def accept_delivery(lines: DataFrame, folder: str) -> list[DataFrame]:
+    """Store delivered records, and return the accepted purchases and participations as raw rows."""
+
+    def accepted(kind: str) -> DataFrame:
+        records = ingest_records(lines, kind, f"{folder}/{kind}")
+        return records.where("verdict = 'accepted'").withColumnRenamed("line_id", "record_id")
+
+    return run_together(lines.sparkSession, [partial(accepted, kind) for kind in FIELDS_BY_KIND])
+
+
 def import_vectors(bids: DataFrame, folder: str) -> DataFrame:
     """Store half-prepared bids with numeric vectors, and return them all with their ``status``."""
     return _store_by_verdict(parse_vectors(bids), "vectorized", folder)

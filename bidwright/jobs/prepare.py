@@ -3,6 +3,7 @@
 import json
 import logging
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -10,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.config import Config
-from bidwright.jobs.workspace import MANIFEST, Datasets, Workspace
+from bidwright.jobs.workspace import DATASETS, MANIFEST, Datasets, Workspace
 from bidwright.models.vectorizer import fit_texts
 from bidwright.operators.sampling import exact_sample
 from bidwright.operators.skew import lookup
 from bidwright.plans.cleaning import BID_KEY, clean_bids, clean_purchases, defect_counts
 from bidwright.plans.features import FEATURES, History, scoring_features, train_features
 from bidwright.plans.records import ACCEPTED, REFUSED, parse_records
-from bidwright.plans.splitting import TEST, TRAIN, held_out_lists, split_bids
+from bidwright.plans.splitting import TEST, TRAIN, held_out_parts, split_bids
 from bidwright.session import run_together
 from bidwright.sources import files
-from bidwright.sources.raw_files import read_records
+from bidwright.sources.deliveries import read_records
 from bidwright.sources.schemas import FIELDS_BY_KIND, TABLES, ddl
 from bidwright.sources.scratch import scratch_scope, stage
 from bidwright.sources.tables import read_checked
@@ -28,19 +29,28 @@ from bidwright.sources.tables import read_checked
 log = logging.getLogger(__name__)
 
 
-def prepare_datasets(spark: SparkSession, config: Config) -> Datasets:
+def prepare_datasets(
+    spark: SparkSession, config: Config, only: Sequence[str] | None = None
+) -> Datasets:
     """Clean, vectorise, split and add features, and commit all datasets as one new version.
 
     ``train_data`` and ``test_data`` hold the model features, ``evaluate_data`` the held-out bids
     as cleaned, and ``recommend_submission`` each supplier's held-out purchases. ``train_data``
     also keeps ``publish_date``, by which later lookups order its rows.
+
+    ``only`` names the datasets to write if not all are needed. The vectors are then stored once per
+    purchase, as the models read them, and not copied to every bid.
     """
-    versions = Workspace(spark, config.output).dataset_versions
-    with scratch_scope(spark), versions.new_version() as target:
-        _write_datasets(spark, config, target)
-    datasets = Datasets(spark, target)
-    log.info("prepared %s: %s", target, datasets.manifest["counts"])
-    return datasets
+    with scratch_scope(spark):
+        raw_purchases, unread_purchases = read_raw(spark, config, "purchases")
+        raw_participations, unread_participations = read_raw(spark, config, "suppliers")
+
+        def count_defects() -> dict[str, int]:
+            unread = {"unreadable_records": unread_purchases + unread_participations}
+            return unread | defect_counts(raw_purchases, raw_participations)
+
+        bids = stage(clean_bids(raw_purchases, raw_participations))
+        return commit_datasets(config, bids, clean_purchases(raw_purchases), count_defects, only)
 
 
 def prepare_if_missing(spark: SparkSession, config: Config) -> bool:
@@ -63,40 +73,55 @@ def read_raw(spark: SparkSession, config: Config, kind: str) -> tuple[DataFrame,
     return rows, records.where(REFUSED).count()
 
 
-def _write_datasets(spark: SparkSession, config: Config, target: str) -> None:
-    raw_purchases, unread_purchases = read_raw(spark, config, "purchases")
-    raw_participations, unread_participations = read_raw(spark, config, "suppliers")
-    bids = stage(clean_bids(raw_purchases, raw_participations))
+def commit_datasets(
+    config: Config,
+    bids: DataFrame,
+    purchases: DataFrame,
+    count: Callable[[], dict[str, int]],
+    only: Sequence[str] | None = None,
+) -> Datasets:
+    """Make a new version of the datasets from staged bids and the cleaned purchases' texts.
+
+    ``count`` gives the figures about their origin that the manifest is to keep.
+    """
+    spark = bids.sparkSession
     if config.sample_share < 1:
         bids = stage(exact_sample(bids, BID_KEY, config.sample_share, config.split.seed))
 
-    def count_rows() -> dict[str, int]:
-        unread = {"unreadable_records": unread_purchases + unread_participations}
-        return unread | defect_counts(raw_purchases, raw_participations) | {"bids": bids.count()}
-
-    vectorise = partial(_vectorise, raw_purchases, bids, config, target)
-    vectors, tables, counts = run_together(
-        spark, [vectorise, partial(_split_tables, bids, config), count_rows]
-    )
-    if vectors is not None:
-        for name in ("train_data", "test_data", "evaluate_data"):
-            tables[name] = lookup(tables[name], vectors, ["purchase"])
-    writes = [partial(rows.write.parquet, f"{target}/{name}") for name, rows in tables.items()]
-    run_together(spark, writes)
-    if vectors is not None:
-        tables["purchase_vectors"] = vectors
-    _write_manifest(spark, target, config, tables, counts)
+    def write(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        steps = [partial(rows.write.parquet, f"{target}/{name}") for name, rows in tables.items()]
+        run_together(spark, steps)
+        return tables
+
+    def split() -> dict[str, DataFrame]:
+        tables = _split_tables(bids, config, only or DATASETS)
+        return tables if wait_for_vectors else write(tables)
+
+    wait_for_vectors = only is None and config.word_forms is not None
+    with Workspace(spark, config.output).dataset_versions.new_version() as target:
+        vectorise = partial(_vectorise, purchases, bids, config, target)
+        vectors, tables, counts, n_bids = run_together(spark, [vectorise, split, count, bids.count])
+        if wait_for_vectors:
+            for name in ("train_data", "test_data", "evaluate_data"):
+                tables[name] = lookup(tables[name], vectors, ["purchase"])
+            write(tables)
+        if vectors is not None:
+            tables["purchase_vectors"] = vectors
+        _write_manifest(spark, target, config, tables, counts | {"bids": n_bids})
+    datasets = Datasets(spark, target)
+    log.info("prepared %s: %s", target, datasets.manifest["counts"])
+    return datasets
 
 
 def _vectorise(
-    raw_purchases: DataFrame, bids: DataFrame, config: Config, target: str
+    purchases: DataFrame, bids: DataFrame, config: Config, target: str
 ) -> DataFrame | None:
     if config.word_forms is None:
         return None
     spark = bids.sparkSession
     word_forms = read_checked(spark, config.word_forms, TABLES["word_forms"])
     weights = bids.groupBy("purchase").agg(F.expr("count(*) AS bids"))
-    documents = clean_purchases(raw_purchases).join(weights, "purchase")
+    documents = purchases.join(weights, "purchase")
     fitted = fit_texts(documents, word_forms, config.vector_size, config.split.seed)
     vectors, path = fitted.vectors(), f"{target}/purchase_vectors"
     save = partial(fitted.vectorizer.save, f"{target}/vectorizer")
@@ -104,15 +129,16 @@ def _vectorise(
     return spark.read.schema(vectors.schema).parquet(path)
 
 
-def _split_tables(bids: DataFrame, config: Config) -> dict[str, DataFrame]:
+def _split_tables(bids: DataFrame, config: Config, names: Sequence[str]) -> dict[str, DataFrame]:
     split = stage(split_bids(bids, config.split))
     train, test = split.where(TRAIN).drop("split"), split.where(TEST).drop("split")
-    return {
-        "train_data": train_features(train),
-        "test_data": scoring_features(test, History.of(train)).selectExpr(*FEATURES),
-        "evaluate_data": test,
-        "recommend_submission": held_out_lists(test),
+    plans = {
+        "train_data": lambda: train_features(train),
+        "test_data": lambda: scoring_features(test, History.of(train)).selectExpr(*FEATURES),
+        "evaluate_data": lambda: test,
+        "recommend_submission": lambda: held_out_parts(test),
     }
+    return {name: plans[name]() for name in names}
 
 
 def _write_manifest(

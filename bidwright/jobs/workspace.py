@@ -7,13 +7,34 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.models.registry import Registry
+from bidwright.plans.splitting import whole_lists
 from bidwright.sources import files
-from bidwright.sources.stored import publish, read_published
+from bidwright.sources.stored import KeyedTable, publish, read_published
 from bidwright.sources.versions import VersionedFolder
 
 DATASETS = ("train_data", "test_data", "evaluate_data", "recommend_submission")
 MANIFEST = "manifest.json"
 
+_PAIR = {"supplier": "bigint", "purchase": "bigint"}
+SUPPLIER_TABLES = {
+    "recommendations": _PAIR | {"probability": "double"},
+    "new_recommendations": _PAIR | {"probability": "double", "rank": "bigint"},
+    "shortlists": {
+        **_PAIR,
+        "rank": "int",
+        "bid_probability": "double",
+        "purchase_size": "bigint",
+        "flag_won": "int",
+        "win_probability": "double",
+    },
+    "top_five": {
+        "supplier": "bigint",
+        "n_scored": "bigint",
+        "purchases": "array<bigint>",
+        "probabilities": "array<double>",
+    },
+}
+
 
 @dataclass(frozen=True)
 class Datasets:
@@ -33,11 +54,15 @@ class Datasets:
             raise FileNotFoundError(f"{self.path} was prepared without {name}")
         schema = self.manifest["tables"][name]["schema"]
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        if name == "recommend_submission":
+            return whole_lists(rows)
         return rows if vectors else rows.drop("vectorized")
 
     def is_complete(self) -> bool:
-        """Whether every table still holds all that was written to it."""
-        return files.exists(self.spark, f"{self.path}/{MANIFEST}") and all(
+        """Whether all datasets were prepared, and every table still holds what was written."""
+        if not files.exists(self.spark, f"{self.path}/{MANIFEST}"):
+            return False
+        return set(DATASETS) <= set(self.manifest["tables"]) and all(
             files.total_bytes(self.spark, f"{self.path}/{name}") == table["bytes"]
             for name, table in self.manifest["tables"].items()
         )
@@ -68,10 +93,20 @@ class Workspace:
         """Replace a result table and return it as stored."""
         return publish(rows, f"{self.path}/results/{name}")
 
-    def publish_by_supplier(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a result table, sorted so that a filter on ``supplier`` skips most files."""
-        ordered = rows.repartitionByRange("supplier", "purchase")
-        return self.publish(name, ordered.sortWithinPartitions("supplier"))
+    def by_supplier(self, name: str) -> KeyedTable:
+        """One of ``SUPPLIER_TABLES``, laid out so that a filter on ``supplier`` skips most files."""
+        schema = SUPPLIER_TABLES[name]
+        keys = [key for key in _PAIR if key in schema]
+        return KeyedTable(self.spark, f"{self.path}/by_supplier/{name}", schema, keys)
+
+    def store_for_suppliers(
+        self, name: str, rows: DataFrame, suppliers: DataFrame | None = None
+    ) -> None:
+        """Make staged ``rows`` all that a table holds for some suppliers, or for everyone."""
+        if suppliers is None:
+            self.by_supplier(name).replace(rows)
+        else:
+            self.by_supplier(name).replace_groups(rows, suppliers)
 
     def result(self, name: str) -> DataFrame:
         """A published result table."""

@@ -26,6 +26,11 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """Log-odds as probabilities, without overflow."""
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def sum_matrices(
     rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple, tasks: int
 ) -> np.ndarray:

@@ -18,10 +18,11 @@ from bidwright.sources.versions import VersionedFolder
 SAVE_KEY: Schema = {"model": "string", "supplier": "bigint", "save_id": "bigint"}
 SAVE: Schema = SAVE_KEY | {"saved_at": "timestamp_ntz", "params": "string"}
 
-# What a model trained here adds: a recommender's weights or a win model's folder, its
+# What a model trained here adds: a recommender's weights or trees or a win model's folder, its
 # cross-validated ROC-AUC, and which data and search it came from.
 ARTIFACT: Schema = {
     "coefficients": "array<double>",
+    "trees": "binary",
     "location": "string",
     "cv_auc": "double",
     "trained_on": "string",
@@ -63,12 +64,12 @@ class Registry:
             current = current_entries(batch.unionByName(stored))
             self._entries.upsert(lookup(current, counts, ENTRY_KEY))
 
-    def register(self, models: DataFrame) -> None:
-        """Make freshly trained models, one per entry, the current ones."""
+    def register(self, models: DataFrame, not_before: datetime.datetime | None = None) -> None:
+        """Make freshly trained models, one per entry, the current ones, whatever the clock says."""
         now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
         latest = self.entries().selectExpr("max(saved_at)").first()[0]
         tick = datetime.timedelta(microseconds=1)
-        saved_at = max(now, latest + tick) if latest else now
+        saved_at = max([now, *(moment + tick for moment in (latest, not_before) if moment)])
         save_id = (saved_at - datetime.datetime(1970, 1, 1)) // tick
         stamps = [f"{save_id} AS save_id", f"TIMESTAMP_NTZ '{saved_at}' AS saved_at"]
         self.upsert(models.selectExpr("*", *stamps))
@@ -79,7 +80,7 @@ class Registry:
 
     def win_settings(self, name: str) -> BoostSettings:
         """The settings of a win model's entry, with defaults for missing or unusable ones."""
-        names = [stored for aliases, _, _ in STORED_SETTINGS.values() for stored in aliases]
+        names = [stored for aliases, *_ in STORED_SETTINGS.values() for stored in aliases]
         settings = entry_settings(self._win_entry(name)).where(F.col("name").isin(names))
         return BoostSettings.from_stored(dict(settings.select("name", "number").collect()))
 

@@ -1,6 +1,7 @@
 """The win predictor: gradient-boosted trees for the chance that a bid wins."""
 
 import json
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -18,6 +19,8 @@ from bidwright.session import task_count
 from bidwright.sources import files
 from bidwright.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 SCORED_BID = [*BID_KEY, "is_winner"]
 BID_NUMBERS = ("price", "forsmallbiz", "month", "purchase_size")
 NUMBERS = (*BID_NUMBERS, "flag_won", "n_unique_okpd2")
@@ -27,46 +30,49 @@ POINT_IN_TIME_NUMBERS = (*BID_NUMBERS, "prior_bids", "prior_wins", "prior_classe
 MISSING = -1e30
 MIN_ROWS_PER_TASK = 30_000
 
-# On few rows, a split must also gain more than chance would (this much divided by the rows), and
-# leaves may be smaller than the settings ask, so that a tree can still have this many.
-CHANCE_GAIN = 30
-MIN_LEAVES = 40
-
-# With held-out rows, a fit ends at the first tree that lowers their loss by less than this share.
-STOPPING_GAIN = 1e-3
+# A smaller share of the held-out loss than this is rounding noise and no gain.
+NO_GAIN = 1e-9
 
-# Each setting's names in stored entries, its type, and its usable range above zero.
+# Each setting's names in stored entries, its type, and its least and greatest usable value.
 STORED_SETTINGS = {
-    "n_estimators": (("n_estimators",), int, 100_000),
-    "depth": (("depth", "max_depth"), int, 30),
-    "learning_rate": (("learning_rate",), float, 1),
-    "subsample": (("subsample",), float, 1),
-    "min_leaf_rows": (("min_leaf_rows",), int, 1_000_000),
-    "min_split_gain": (("min_split_gain",), float, 1),
-    "max_bins": (("max_bins",), int, 1024),
+    "n_estimators": (("n_estimators",), int, 1, 100_000),
+    "depth": (("depth", "max_depth"), int, 1, 30),
+    "learning_rate": (("learning_rate",), float, math.ulp(0), 1),
+    "subsample": (("subsample",), float, math.ulp(0), 1),
+    "min_leaf_rows": (("min_leaf_rows",), int, 1, 1_000_000),
+    "min_split_gain": (("min_split_gain",), float, 0, 1),
+    "max_bins": (("max_bins",), int, 2, 1024),
+    "stop_gain": (("stop_gain",), float, 0, 1),
 }
 
 
 @dataclass(frozen=True)
 class BoostSettings(PrintableSettings):
-    """The settings of a boosted model."""
+    """The settings of a boosted model, which the learner gets unchanged at any size of data.
+
+    ``stop_gain`` matters only to fits that stop early: they end at the first tree that lowers the
+    held-out loss by no more than this share of it, so by default at the first without any gain.
+    """
 
     n_estimators: int = 30
     depth: int = 5
     learning_rate: float = 0.15
     subsample: float = 1.0
-    min_leaf_rows: int = 100
-    min_split_gain: float = 0.001
+    min_leaf_rows: int = 50
+    min_split_gain: float = 0.003
     max_bins: int = 32
+    stop_gain: float = 0.0
 
     @classmethod
     def from_stored(cls, numbers: Mapping[str, float]) -> "BoostSettings":
         """The usable ones of a registry entry's numbers, and defaults for the rest."""
         usable = {}
-        for setting, (names, kind, highest) in STORED_SETTINGS.items():
-            for value in map(numbers.get, names):
-                if value is not None and 0 < value <= highest and kind(value) == value:
+        for setting, (names, kind, lowest, highest) in STORED_SETTINGS.items():
+            for name, value in ((name, numbers[name]) for name in names if name in numbers):
+                if value is not None and lowest <= value <= highest and kind(value) == value:
                     usable.setdefault(setting, kind(value))
+                else:
+                    log.warning("ignoring the unusable stored setting %s: %s", name, value)
         return cls(**usable)
 
 
@@ -117,7 +123,6 @@ class TrainingSet:
     """Encoded and weighted bids, on which any number of settings can be fitted."""
 
     examples: DataFrame
-    count: int
     rates: WinRates
     numbers: Sequence[str]
     win_weight: float
@@ -146,7 +151,8 @@ class TrainingSet:
         if held_out is not None:
             rows = rows.unionByName(rates.encode(held_out).withColumn("_held_out", F.lit(True)))
 
-        # The learner samples by position, so a fixed layout makes the fit repeatable.
+        # The learner samples by position, so a fixed layout makes the fit repeatable. A session
+        # with fewer tasks has another layout, which acts like another seed.
         worthwhile = math.ceil(count / (MIN_ROWS_PER_TASK * fits_at_once))
         tasks = min(worthwhile, task_count(bids.sparkSession))
         examples = rows.repartition(tasks, *BID_KEY).sortWithinPartitions(*BID_KEY).select(
@@ -155,11 +161,10 @@ class TrainingSet:
             training_weight(win_weight).alias("_weight"),
             _vector(numbers).alias("_features"),
         )
-        return cls(checkpoint(examples), count, rates, numbers, win_weight, seed)
+        return cls(checkpoint(examples), rates, numbers, win_weight, seed)
 
     def fit(self, settings: BoostSettings, stop_early: bool = False) -> WinModel:
         """Fit boosted trees; ``stop_early`` needs held-out bids."""
-        rows_per_tree = self.count * settings.subsample
         learner = GBTClassifier(
             featuresCol="_features",
             labelCol="is_winner",
@@ -169,15 +174,15 @@ class TrainingSet:
             maxDepth=settings.depth,
             stepSize=settings.learning_rate,
             subsamplingRate=settings.subsample,
-            minInstancesPerNode=min(settings.min_leaf_rows, math.ceil(rows_per_tree / MIN_LEAVES)),
-            minInfoGain=max(settings.min_split_gain, CHANCE_GAIN / rows_per_tree),
-            maxBins=max(settings.max_bins, 2),
+            minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=settings.min_split_gain,
+            maxBins=settings.max_bins,
             seed=self.seed,
         )
         learner.setRawPredictionCol("").setProbabilityCol("_chances")
         if stop_early:
             trees = learner.setValidationIndicatorCol("_held_out").fit(
-                self.examples, {learner.validationTol: STOPPING_GAIN}
+                self.examples, {learner.validationTol: settings.stop_gain + NO_GAIN}
             )
         else:
             trees = learner.fit(self.examples.where("NOT _held_out"))

@@ -1,13 +1,16 @@
 """A many-to-many equi-join whose output is shared evenly among tasks."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.operators.skew import MAX_HOT_KEYS, lookup
 from bidwright.session import slice_rows, task_count
 
+_POSITION = ["_row", "_column"]
+
 
 def tiled_join(
     left: DataFrame,
@@ -26,6 +29,58 @@ def tiled_join(
     ``marks`` (``key``, both ids and ``mark``) labels some of the pairs, and the rest get a null
     ``mark``. The labels travel with their tile, so the pairs themselves are never shuffled.
     """
+    left_tiles, right_tiles = _tiles(left, right, key, left_id, right_id, marks)
+    pairs = left_tiles.join(right_tiles.hint("merge"), [key, *_POSITION])
+    return _marked(pairs, right_id).drop(*_POSITION)
+
+
+def tiled_product(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_id: str,
+    right_id: str,
+    marks: DataFrame | None,
+    multiply: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Like ``tiled_join``, but each pair gets only the ``product`` of its rows' ``factor`` columns.
+
+    ``multiply`` takes the arrays of a tile's left and right factors and returns their table of
+    products. So a bulky factor is moved once per tile, and never copied to a pair.
+    """
+    tile = [key, *_POSITION]
+
+    def gathered(rows: DataFrame, side: str) -> DataFrame:
+        entry = F.struct(F.struct(*rows.drop(*tile, "factor").columns).alias("row"), "factor")
+        return rows.groupBy(*tile).agg(F.collect_list(entry).alias(side))
+
+    left_tiles, right_tiles = _tiles(left, right, key, left_id, right_id, marks)
+    tiles = gathered(left_tiles, "lefts").join(gathered(right_tiles, "rights").hint("merge"), tile)
+    products = multiply(F.col("lefts.factor"), F.col("rights.factor"))
+    pairs = (
+        tiles.select(key, F.col("lefts.row"), F.col("rights.row"), products)
+        .toDF(key, "lefts", "rights", "products")
+        .selectExpr(key, "rights", "inline_outer(arrays_zip(lefts, products)) AS (one, strip)")
+        .selectExpr(key, "one", "inline_outer(arrays_zip(rights, strip)) AS (other, product)")
+    )
+    return _marked(pairs.select(key, "one.*", "other.*", "product"), right_id)
+
+
+def _marked(pairs: DataFrame, right_id: str) -> DataFrame:
+    if "_marks" not in pairs.columns:
+        return pairs
+    return pairs.withColumn("mark", F.expr(f"try_element_at(_marks, {right_id})")).drop("_marks")
+
+
+def _tiles(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_id: str,
+    right_id: str,
+    marks: DataFrame | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with each row in all its tiles, partitioned alike."""
     grid = F.broadcast(_popular_keys(left, right, key))
 
     def place(rows: DataFrame, *position: str) -> DataFrame:
@@ -42,17 +97,12 @@ def tiled_join(
         strip_marks = place(marks, own_column).groupBy(*strip).agg(entries)
         left_tiles = left_tiles.join(strip_marks, strip, "left")
 
-    tile, tasks = [key, "_row", "_column"], task_count(left.sparkSession)
-    pairs = left_tiles.repartition(tasks, *tile).join(
-        right_tiles.repartition(tasks, *tile).hint("merge"), tile
-    )
-    if marks is not None:
-        pairs = pairs.withColumn("mark", F.expr(f"try_element_at(_marks, {right_id})"))
-    return pairs.drop("_row", "_column", "_marks")
+    tile, tasks = [key, *_POSITION], task_count(left.sparkSession)
+    return left_tiles.repartition(tasks, *tile), right_tiles.repartition(tasks, *tile)
 
 
 def _popular_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The keys with the most pairs, if more than one tile holds, and the size of their grids."""
+    """The keys that fill the most tiles, if more than one, and the size of their grids."""
     spark = left.sparkSession
     side = math.isqrt(slice_rows(spark))
     both = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false AS is_left"))
@@ -61,7 +111,7 @@ def _popular_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         F.expr(f"greatest(count_if(is_left), 1) / {side} AS height"),
         F.expr(f"greatest(count_if(NOT is_left), 1) / {side} AS width"),
     )
-    tiles = F.expr("height * width")
+    tiles = F.expr("ceil(height) * ceil(width)")
     popular = sizes.where(tiles > 1).orderBy(tiles.desc()).limit(MAX_HOT_KEYS)
     grid = popular.selectExpr(key, "ceil(height) AS _rows", "ceil(width) AS _columns")
     return spark.createDataFrame(grid.toArrow())

@@ -4,6 +4,7 @@ A supplier's codes are the ``reg_code`` values of its training bids. Only purcha
 these codes are its candidates, which keeps the work far below suppliers times purchases.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,14 @@ PURCHASE_FEATURES = ["forsmallbiz", "price", "month"]
 # A code that no real purchase has. Every held-out purchase is also listed under it.
 ANY_CODE = "*"
 
+# Takes suppliers' codes, purchases and marks, and returns the pairs within each code.
+Pairing = Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame]
+
+
+def pairs_within_codes(codes: DataFrame, purchases: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """Every supplier with every purchase of its codes."""
+    return tiled_join(codes, purchases, "reg_code", "supplier", "purchase", marks)
+
 
 class Market:
     """The candidates that follow from stored or staged training and held-out bids.
@@ -50,25 +59,29 @@ class Market:
         """Each supplier's codes."""
         return stage(self.bids.where("NOT held_out").select("supplier", "reg_code").distinct())
 
-    def train_candidates(self, suppliers: DataFrame | None = None) -> DataFrame:
+    def train_candidates(
+        self, suppliers: DataFrame | None = None, pair: Pairing = pairs_within_codes
+    ) -> DataFrame:
         """Training purchases in the supplier's codes, without those it has a held-out bid on.
 
         ``target`` is 1 if the supplier bid, whether it won or lost.
         """
         purchases = self.purchases.where("in_train")
-        pairs = self._pairs(self._codes_of(suppliers), purchases, self._bids_of(suppliers))
+        pairs = pair(self.codes_of(suppliers), purchases, _marks(self.bids_of(suppliers)))
         return pairs.where("mark IS NOT TRUE").selectExpr(
             "* EXCEPT (reg_code, in_train, in_test, mark)", "int(mark IS FALSE) AS target"
         )
 
-    def test_candidates(self, suppliers: DataFrame | None = None) -> DataFrame:
+    def test_candidates(
+        self, suppliers: DataFrame | None = None, pair: Pairing = pairs_within_codes
+    ) -> DataFrame:
         """Held-out purchases in the supplier's codes that are not among its training candidates.
 
         A supplier whose codes hold no held-out purchase at all gets every one, with ``fallback``.
         """
-        codes = self._codes_of(suppliers)
+        codes = self.codes_of(suppliers)
         purchases = self.purchases.where("in_test")
-        own = self._bids_of(suppliers).where("held_out")
+        own = self.bids_of(suppliers).where("held_out")
         offered = purchases.selectExpr("reg_code", "true AS offered").distinct()
         stranded = stage(
             lookup(codes, offered, ["reg_code"])
@@ -77,13 +90,15 @@ class Market:
             .where("offers = 0")
             .drop("offers")
         )
-        own_of_stranded = lookup(own, stranded.select("supplier"), ["supplier"], "left_semi")
-        any_code = F.lit(ANY_CODE)
-        pairs = self._pairs(
-            codes.unionByName(stranded.withColumn("reg_code", any_code)),
-            purchases.unionByName(purchases.withColumn("reg_code", any_code)),
-            own.unionByName(own_of_stranded.withColumn("reg_code", any_code)),
-        ).selectExpr("*", "int(mark IS TRUE) AS target", f"reg_code = '{ANY_CODE}' AS fallback")
+        if not stranded.isEmpty():
+            own_of_stranded = lookup(own, stranded.select("supplier"), ["supplier"], "left_semi")
+            any_code = F.lit(ANY_CODE)
+            codes = codes.unionByName(stranded.withColumn("reg_code", any_code))
+            purchases = purchases.unionByName(purchases.withColumn("reg_code", any_code))
+            own = own.unionByName(own_of_stranded.withColumn("reg_code", any_code))
+        pairs = pair(codes, purchases, _marks(own)).selectExpr(
+            "*", "int(mark IS TRUE) AS target", f"reg_code = '{ANY_CODE}' AS fallback"
+        )
         unseen = pairs.where("fallback OR mark OR NOT in_train")
         return unseen.drop("reg_code", "in_train", "in_test", "mark")
 
@@ -99,7 +114,7 @@ class Market:
             F.expr("count_if(NOT in_train) AS only_tested"),
         )
         sides = self.purchases.where("in_test").select("purchase", "in_train")
-        bids = self._bids_of(suppliers)
+        bids = self.bids_of(suppliers)
         held_out = lookup(bids.where("held_out"), sides, ["purchase"])
         own = (
             held_out.unionByName(bids.where("NOT held_out"), allowMissingColumns=True)
@@ -150,17 +165,18 @@ class Market:
         targets = "IF(n_positives < n_train, 2, 1)"
         return dealt.selectExpr("*", f"n_train / ({targets} * {alike}) AS weight")
 
-    def _bids_of(self, suppliers: DataFrame | None) -> DataFrame:
+    def bids_of(self, suppliers: DataFrame | None) -> DataFrame:
+        """The suppliers' own bids on both sides."""
         if suppliers is None:
             return self.bids
         return lookup(self.bids, suppliers.select("supplier"), ["supplier"], "left_semi")
 
-    def _codes_of(self, suppliers: DataFrame | None) -> DataFrame:
+    def codes_of(self, suppliers: DataFrame | None) -> DataFrame:
+        """The suppliers' codes."""
         if suppliers is None:
             return self.codes
         return lookup(self.codes, suppliers, ["supplier"], "inner")
 
-    @staticmethod
-    def _pairs(codes: DataFrame, purchases: DataFrame, own: DataFrame) -> DataFrame:
-        marks = own.selectExpr("reg_code", *CANDIDATE_KEY, "held_out AS mark")
-        return tiled_join(codes, purchases, "reg_code", "supplier", "purchase", marks)
+
+def _marks(own: DataFrame) -> DataFrame:
+    return own.selectExpr("reg_code", *CANDIDATE_KEY, "held_out AS mark")

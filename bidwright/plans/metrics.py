@@ -112,6 +112,29 @@ def metrics_board(scores: DataFrame) -> DataFrame:
     return mean_quality(per_model, ["model", "variant"]).drop("accuracy")
 
 
+def variant_scores(scored: DataFrame, label: str) -> DataFrame:
+    """Rows with a ``basic_probability`` and a ``best_probability``, as one row per ``variant``."""
+    both = "stack(2, 'basic', basic_probability, 'best', best_probability) AS (variant, score)"
+    return scored.selectExpr("supplier", f"{label} AS label", both)
+
+
+def detailed_board(recommender_scores: DataFrame, win_scores: DataFrame) -> DataFrame:
+    """Counts and figures of both variants of the win predictor and of each supplier's recommender.
+
+    Rows without a supplier are totals. Those of the recommenders add up the suppliers' counts and
+    average their figures.
+    """
+    own = variant_scores(recommender_scores, "target").selectExpr("*", "'recommender' AS model")
+    shared = variant_scores(win_scores, "is_winner").selectExpr("*", "'win_main' AS model")
+    scores = own.unionByName(shared.drop("supplier"), allowMissingColumns=True)
+    key, counts = ["model", "variant"], ["n_rows", "positives", "tp", "fp"]
+    rows = stage(quality(scores, [*key, "supplier"]).select(*key, "supplier", *counts, *FIGURES))
+    totals = rows.groupBy(*key).agg(
+        *(F.sum(name).alias(name) for name in counts), *(F.avg(name).alias(name) for name in FIGURES)
+    )
+    return rows.where("supplier IS NOT NULL").unionByName(totals, allowMissingColumns=True)
+
+
 def blend_quality(scores: DataFrame) -> DataFrame:
     """Both win models and their average, on the bids that both scored with the same label."""
     both = (

@@ -10,7 +10,10 @@ from bidwright.operators.skew import lookup
 RECOMMENDER = "recommender"
 WIN_MAIN = "win_main"
 WIN_SECOND = "win_second"
+WIN_BASIC = "win_basic"
 ENTRY_KEY = ["model", "supplier"]
+WIN_SAVES = "supplier IS NULL"
+ALL_SAVES = "true"
 
 
 def current_entries(saves: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from bidwright.config import DEFAULT_SPLIT, FOLDS, SEED, SplitSettings
 from bidwright.functions.parsing import parse_id
+from bidwright.operators.running import rows_before, running
 from bidwright.operators.sampling import deal_folds, stratified_split
 from bidwright.operators.skew import lookup
 from bidwright.plans.cleaning import BID_KEY, clean_bids
+from bidwright.session import slice_rows
 from bidwright.sources.tables import small_table
 
 TRAIN = "split = 'train'"
@@ -32,13 +34,19 @@ def clean_and_split(raw_purchases: DataFrame, raw_participations: DataFrame) ->
     return split_bids(clean_bids(raw_purchases, raw_participations), sizes=sizes)
 
 
-def held_out_lists(test: DataFrame) -> DataFrame:
-    """Each supplier's held-out ``purchases`` as one ascending list.
+def held_out_parts(test: DataFrame) -> DataFrame:
+    """Each supplier's staged held-out ``purchases``, ascending, in numbered parts of bounded size."""
+    bids = test.select("supplier", "purchase")
+    ranked = running(bids, ["supplier"], ["purchase"], {"rank": rows_before()})
+    part = F.expr(f"rank DIV {slice_rows(test.sparkSession)} AS part")
+    purchases = F.expr("sort_array(collect_list(purchase)) AS purchases")
+    return ranked.groupBy("supplier", part).agg(purchases)
 
-    The exchange format wants a supplier in a single row, however long. No job reads these lists
-    back; they all work from the held-out bids themselves.
-    """
-    return test.groupBy("supplier").agg(F.expr("sort_array(collect_list(purchase)) AS purchases"))
+
+def whole_lists(parts: DataFrame) -> DataFrame:
+    """Each supplier's parts as one list, however long, as the exchange format wants it."""
+    joined = "flatten(sort_array(collect_list(struct(part, purchases))).purchases) AS purchases"
+    return parts.groupBy("supplier").agg(F.expr(joined))
 
 
 def split_overlap(split: DataFrame) -> DataFrame:

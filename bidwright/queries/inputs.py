@@ -2,13 +2,17 @@
 
 import datetime
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.config import Config
+from bidwright.jobs.prepare import prepare_datasets
+from bidwright.jobs.workspace import Workspace
 from bidwright.plans import cleaning, splitting
 from bidwright.plans.features import with_month_and_code
+from bidwright.plans.requests import requesting_suppliers
+from bidwright.session import run_together
 from bidwright.sources.scratch import scratch_path, stage
 from bidwright.sources.tables import read_table, table_path
 
@@ -69,3 +73,17 @@ class Inputs:
             word_forms=table_path(self.folder, "word_forms") if vectors else None,
             output=scratch_path(self.spark, "workspace"),
         )
+
+    def workspace(self, *datasets: str, vectors: bool, saves: str | None = None) -> Workspace:
+        """A new workspace with some datasets, and with the past saves that pass a condition."""
+        config = self.config(vectors)
+        workspace = Workspace(self.spark, config.output)
+        steps = [partial(prepare_datasets, self.spark, config, datasets)]
+        if saves is not None:
+            steps.append(partial(workspace.registry.upsert, self.table("model_saves").where(saves)))
+        run_together(self.spark, steps)
+        return workspace
+
+    def callers(self, *routes: str) -> DataFrame:
+        """The suppliers that called one of the service's routes, staged."""
+        return stage(requesting_suppliers(self.table("api_requests"), *routes))

@@ -73,9 +73,9 @@ def win_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's held-out purchases, exported as one list per line and read back."""
-    test = splitting.clean_and_split(*Inputs(spark, data_dir).raw).where(splitting.TEST)
+    parts = splitting.held_out_parts(Inputs(spark, data_dir).test)
     folder = scratch_path(spark, "recommend_submission")
-    exchange.export_submission(splitting.held_out_lists(test), folder)
+    exchange.export_submission(splitting.whole_lists(parts), folder)
     return exchange.import_submission(spark, folder)
 
 

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.jobs.win import train_win_models
-from bidwright.plans.saves import WIN_MAIN
+from bidwright.plans.saves import WIN_MAIN, WIN_SAVES
 from bidwright.queries.cleaning import CLEAN_BIDS_SQL, CURRENT_OUTCOMES_SQL, CURRENT_PURCHASES_SQL
 from bidwright.queries.features import REG_CODE_SQL, TRAIN_FEATURES_SQL
 from bidwright.queries.files import INGEST_PARTICIPATIONS_SQL, INGEST_PURCHASES_SQL
 from bidwright.queries.inputs import Inputs
 from bidwright.queries.service import ANSWER_REQUESTS_SQL
 from bidwright.queries.text import PURCHASE_LEMMAS_SQL
-from bidwright.queries.win import workspace_with_settings
 from bidwright.sources.scratch import scratch_path
 from bidwright.sources.tables import read_table, stream_table
 from bidwright.streaming import activity, loading, serving
@@ -115,7 +114,7 @@ JOIN (SELECT DISTINCT purchase, {REG_CODE_SQL} AS reg_code FROM evaluate_bids) U
 
 def stream_win_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new bids with the stored win predictor as they arrive."""
-    workspace = workspace_with_settings(Inputs(spark, data_dir))
+    workspace = Inputs(spark, data_dir).workspace("train_data", vectors=False, saves=WIN_SAVES)
     train_win_models(workspace, WIN_MAIN)
     model = workspace.registry.load_win_model(WIN_MAIN)
     train = workspace.datasets().read("train_data", vectors=False)

@@ -1,5 +1,8 @@
 """Delimited files. All file contents, damaged ones included, are made up for the tests."""
 
+import random
+import re
+
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -8,8 +11,9 @@ from pyspark.sql import functions as F
 from bidwright.jobs import ingest
 from bidwright.plans.records import ACCEPTED, parse_vectors
 from bidwright.sources import exchange
-from bidwright.sources.raw_files import read_delimited, read_records, write_delimited
-from bidwright.sources.schemas import PARTICIPATION_FIELDS, SchemaError
+from bidwright.sources.deliveries import read_delivery, read_records
+from bidwright.sources.raw_files import read_delimited, write_delimited
+from bidwright.sources.schemas import PARTICIPATION_FIELDS, PURCHASE_FIELDS, SchemaError
 from bidwright.sources.scratch import scratch_path
 from bidwright.sources.stored import read_published
 from bidwright.sources.tables import read_table, small_table
@@ -50,6 +54,7 @@ def test_a_broken_record_never_swallows_its_neighbours(spark, tmp_path, as_if_hu
         "",
         '5";"after an inch\nmark";0',
         'P_4;"ends in a break\n";1',
+        'P_4;S_4;"the last field\nis quoted"',
         "P_5;cut",
         '"P_6;S_6;1',
         *(f"P_{number};S_7;0" for number in range(40)),
@@ -61,12 +66,63 @@ def test_a_broken_record_never_swallows_its_neighbours(spark, tmp_path, as_if_hu
     assert [row[3] for row in read[:4]] == [1, 2, 4, 5]
 
 
-def test_files_split_among_tasks_give_the_delivered_records(spark, medium_dir, tmp_path):
+def read_line_by_line(content, n_fields):
+    """The first line number and text of each record, as a sequential reader finds them."""
+    field = r'(?:"(?:[^"]|"")*+"|(?!")(?:(?!\r\n)[^;\n])*+)'
+    record = re.compile(rf"((?:{field};){{{n_fields - 1}}}{field}|[^\n]*?)(?:\r?\n|\Z)")
+    position, line_no = 0, 1
+    while position < len(content):
+        found = record.match(content, position)
+        yield line_no, found[1]
+        position, line_no = found.end(), line_no + found[0].count("\n")
+
+
+def test_jumbled_files_are_cut_as_a_sequential_reader_would(spark, tmp_path, as_if_huge):
+    lines = ['"', 'a;"', '";a', 'a;a;"', '";"', 'a";"b', '"a";";b', '";";"', "a;a;a", '""', "", "a\r"]
+    draw, expected = random.Random(1), []
+    for number in range(12):
+        body = "".join(draw.choice(["\n", "\r\n"]) + line for line in draw.choices(lines, k=150))
+        content = HEADER + body + ["", "\n", "\r", "\r\n"][number % 4]
+        path = tmp_path / f"day={number} +%20é" / "same.csv"
+        path.parent.mkdir()
+        path.write_bytes(("\ufeff" * (number % 3 == 0) + content).encode())
+        expected += [(f"{path.parent.name}/same.csv", *r) for r in read_line_by_line(content, 3)]
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        read = read_delivery(spark, str(tmp_path))
+    assert tuples(read.select("file_name", "line_no", "line")) == sorted(expected)
+    assert read.select("line_id").distinct().count() == len(expected)
+
+
+def test_a_mixed_folder_is_sorted_by_header(spark, tmp_path):
+    source, target = tmp_path / "delivery", f"{tmp_path}/stored"
+    source.mkdir()
+    contents = {
+        "bids": f"{HEADER}\r\nP_1;S_1;1\r\n\r\n",
+        "commas": "purchase,supplier,is_winner\nP_1,S_1,1\n",
+        "empty": "",
+        "header_only": HEADER,
+        "notices": ";".join(PURCHASE_FIELDS) + '\nP_1;7;;;t;5;;;;"a\r\nb"',
+    }
+    for name, content in contents.items():
+        (source / name).write_bytes(content.encode())
+    rows = ingest.ingest_folder(spark, str(source), target)
+    assert tuples(rows.select("file_name", "line_no", "status", "item_descriptions", "supplier")) == [
+        ("bids", 2, "ok", None, "S_1"),
+        ("bids", 3, "bad_fields", None, None),
+        ("commas", 1, "bad_header", None, None),
+        ("empty", 1, "bad_header", None, None),
+        ("notices", 2, "ok", "a\r\nb", None),
+    ]
+    assert read_published(spark, f"{target}/bad_files").count() == 2
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_files_split_among_tasks_give_the_delivered_records(spark, medium_dir, tmp_path, end):
     delivered = read_table(spark, medium_dir, "csv_lines").where("kind = 'purchases'")
     rows = tuples(delivered.select("file_name", "line_no", "line"))
     for file_name, _, line in rows:
         with open(tmp_path / file_name, "ab") as file:
-            file.write(f"{line}\n".encode())
+            file.write(f"{line}{end}".encode())
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
         read = tuples(read_records(spark, str(tmp_path), "purchases"))
     assert [row[4] for row in read] == [line.removeprefix("\ufeff") for _, _, line in rows]
@@ -97,8 +153,10 @@ def test_unreadable_lists_are_quarantined_with_their_supplier(spark, tmp_path):
 def test_an_export_replaces_the_earlier_one_and_reads_without_vectors(spark, odd_dir, tmp_path):
     parsed = parse_vectors(read_table(spark, odd_dir, "evaluate_bids")).where(ACCEPTED)
     bids = parsed.withColumn("vectorized", F.col("vector")).drop("status", "vector")
-    exchange.export_bids(bids, str(tmp_path))
-    exchange.export_bids(bids.limit(2), str(tmp_path))
+    earlier = exchange.export_bids(bids, str(tmp_path))
+    current = exchange.export_bids(bids.limit(2), str(tmp_path))
+    assert spark.read.csv(current, header=True).count() == 2
+    assert exchange.superseded_exports(spark, str(tmp_path)) == [earlier]
     plain = exchange.import_bids(spark, str(tmp_path), vectors=False)
     assert len(plain.collect()) == 2 and "vectorized" not in plain.columns
     assert next(tmp_path.glob("*/*.csv")).read_text().startswith("index,purchase,supplier,")
@@ -108,3 +166,10 @@ def test_the_submission_file_has_one_printed_list_per_supplier(spark, tmp_path):
     schema = {"supplier": "bigint", "purchases": "array<bigint>"}
     exchange.export_submission(small_table(spark, [(3, [7, 12])], schema), str(tmp_path))
     assert next(tmp_path.glob("*/*.csv")).read_text() == 'index,purchases\n3,"[7, 12]"\n'
+
+
+def test_exchange_files_of_other_tools_may_end_their_lines_either_way(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'index,purchases\r\n3,"[7,\r\n 12]"\r\n4,[1]\r\n')
+    (tmp_path / "b.csv").write_bytes(b"index,purchases\n5,[2]\n")
+    lists = exchange.import_submission(spark, str(tmp_path)).select("supplier", "purchases")
+    assert tuples(lists) == [(3, [7, 12]), (4, [1]), (5, [2])]

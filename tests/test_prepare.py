@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 
 from bidwright.config import SplitSettings, load_config
-from bidwright.jobs import export, prepare
+from bidwright.jobs import deliveries, export, prepare
 from bidwright.jobs.dashboard import board_entry, publish_dashboard, publish_metrics_board
 from bidwright.jobs.workspace import Workspace
+from bidwright.plans.splitting import held_out_parts, whole_lists
 from bidwright.queries import cleaning, dashboard, datasets, features, metrics, splits
 from bidwright.queries.inputs import Inputs
 from bidwright.sources import exchange
 from bidwright.sources.raw_files import write_delimited
-from bidwright.sources.schemas import SchemaError
+from bidwright.sources.schemas import TABLES, SchemaError
+from bidwright.sources.tables import small_table
 from tests.support import assert_matches_sql, run_sql, tuples
 
 
@@ -137,3 +139,35 @@ def test_the_example_configuration_states_the_defaults():
         replace(config, sample_share=0)
     with pytest.raises(ValueError):
         SplitSettings(min_bids=1)
+
+
+def test_a_long_list_is_stored_in_bounded_parts_and_read_whole(spark, as_if_huge):
+    parts = held_out_parts(spark.range(100).selectExpr("1L AS supplier", "99 - id AS purchase"))
+    assert sorted(len(row.purchases) for row in parts.collect()) == [4] + [16] * 6
+    assert tuples(whole_lists(parts)) == [(1, list(range(100)))]
+
+
+def test_a_partial_preparation_does_not_count_as_complete(spark, odd_dir):
+    config = Inputs(spark, odd_dir).config(vectors=False)
+    partial = prepare.prepare_datasets(spark, config, ["train_data"])
+    assert list(partial.manifest["tables"]) == ["train_data"] and not partial.is_complete()
+
+
+def test_deliveries_add_up_and_reach_the_datasets(spark, small_dir):
+    def features_of(prepared):
+        return tuples(prepared.read("train_data", vectors=False).drop("publish_date"))
+
+    inputs = Inputs(spark, small_dir)
+    config, lines = replace(inputs.config(), vector_size=4), inputs.table("csv_lines")
+    first = deliveries.prepare_from_delivery(config, lines)
+    merged = f"SELECT * EXCLUDE (change) FROM ({datasets.MERGE_DELIVERY_SQL})"
+    expected = features.TRAIN_FEATURES_SQL.replace(cleaning.CLEAN_BIDS_SQL, merged)
+    assert first.is_complete() and features_of(first) == tuples(run_sql(expected, small_dir))
+    assert features_of(deliveries.prepare_from_delivery(config, lines)) == features_of(first)
+
+    purchase = first.read("train_data").where("vectorized[0] != 0").first().purchase
+    without_texts = [(1, "purchases", "later.csv", 2, f"Purchase_{purchase};;;;;;;;;")]
+    later = small_table(spark, without_texts, TABLES["csv_lines"])
+    second = deliveries.prepare_from_delivery(config, later, delivery=2)
+    assert second.manifest["counts"]["bids"] == first.manifest["counts"]["bids"]
+    assert second.read("purchase_vectors").where(f"purchase = {purchase}").first()[1] == [0] * 4

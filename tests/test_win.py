@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bidwright.config import SearchSettings
+from bidwright.config import WinSearchSettings
 from bidwright.jobs import win
+from bidwright.jobs.workspace import DATASETS
 from bidwright.models import win_validation
 from bidwright.models.win import BoostSettings, TrainingSet, WinModel
 from bidwright.models.win_rates import fit_win_rates
+from bidwright.plans.saves import WIN_SAVES
 from bidwright.queries import features, streams
 from bidwright.queries import win as win_queries
 from bidwright.queries.inputs import CUTOFF, Inputs
@@ -22,7 +24,7 @@ QUICK = BoostSettings(n_estimators=5, depth=4)
 
 @pytest.fixture(scope="module")
 def workspace(spark, medium_dir):
-    prepared = win_queries.workspace_with_settings(Inputs(spark, medium_dir))
+    prepared = Inputs(spark, medium_dir).workspace(*DATASETS, vectors=False, saves=WIN_SAVES)
     prepared.registry.save_win_settings("win_second", BoostSettings(4, 3, subsample=0.7))
     prepared.registry.save_win_settings("win_main", QUICK)
     win.train_win_models(prepared, "win_main")
@@ -91,6 +93,23 @@ def test_a_planted_supplier_effect_is_learned_among_odd_features(spark):
     assert roc_auc(scored.is_winner, scored.probability) > best_possible - 0.03
 
 
+@pytest.mark.parametrize("n_bids", [300, 20_000])
+def test_the_learner_gets_the_stored_settings_at_any_size(spark, workspace, n_bids):
+    asked = BoostSettings(2, 2, 0.3, 0.9, min_leaf_rows=60, min_split_gain=0.0, max_bins=8)
+    registry, name = workspace.registry, f"sized_{n_bids}"
+    registry.save_win_models({name: TrainingSet.of(planted_bids(spark, 0, n_bids)).fit(asked)})
+    model = registry.load_win_model(name)
+    parameters = "maxIter maxDepth stepSize subsamplingRate minInstancesPerNode minInfoGain maxBins"
+    used = BoostSettings(*map(model.trees.getOrDefault, parameters.split()))
+    assert used == asked == model.settings == registry.win_settings(name)
+
+
+def test_unusable_stored_settings_are_reported(caplog):
+    stored = {"depth": 99.0, "n_estimators": 7.0, "learning_rate": None}
+    assert BoostSettings.from_stored(stored) == BoostSettings(n_estimators=7)
+    assert "depth: 99.0" in caplog.text and "learning_rate" in caplog.text
+
+
 def test_there_is_no_model_without_both_outcomes(spark):
     bids = planted_bids(spark, 0, 50)
     assert TrainingSet.of(bids.where("is_winner = 1")) is None
@@ -125,14 +144,15 @@ def test_cross_validation(workspace):
 
 
 def test_search_stores_its_best_settings_and_keeps_the_model(workspace):
-    trials = win.search_settings(workspace, SearchSettings(trials=2, folds=2)).toPandas()
+    search = WinSearchSettings(trials=2, folds=2, stop_gain=0.001)
+    trials = win.search_settings(workspace, search).toPandas()
     stored = workspace.registry.win_settings("win_main")
     workspace.registry.save_win_settings("win_main", QUICK)
     assert trials.params.is_unique and trials.depth.between(4, 10).all()
     assert np.allclose(trials.mean_auc, trials.fold_aucs.map(np.mean))
     (best,) = trials[trials.is_best].itertuples()
     assert best.mean_auc == trials.mean_auc.max() > 0.72
-    assert stored == BoostSettings(**json.loads(best.params))
+    assert stored == BoostSettings(**json.loads(best.params)) and stored.stop_gain == 0.001
     assert workspace.registry.load_win_model("win_main") is not None
 
 
