@@ -134,11 +134,11 @@ class Commands:
         return store.merge_delivery(self._delivered(folder), number).groupBy("change").count()
 
     def prepare_from_delivery(self, number: int, folder: str) -> None:
-        """Merge a folder of delivered files into the stored bids, and prepare datasets from them."""
+        """Merge a folder of delivered files into the stored bids, and prepare new datasets."""
         deliveries.prepare_from_delivery(self._config, self._delivered(folder), number)
 
     def recommend_new(self, number: int, folder: str) -> DataFrame:
-        """Rank the new purchases in a folder of delivered files with the registered recommenders."""
+        """Rank the new purchases in a folder of delivered files for every supplier."""
         ranked = deliveries.recommend_new_purchases(self._config, self._delivered(folder), number)
         return ranked.where("recommended").orderBy("supplier", "rank")
 

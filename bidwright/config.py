@@ -39,7 +39,7 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class WinSearchSettings(SearchSettings):
-    """Also when a fit ends: at the first tree that gains at most ``stop_gain`` of the held-out loss."""
+    """A search whose fits end at the first tree that gains at most ``stop_gain`` of the loss."""
 
     stop_gain: float = 0.0
 

@@ -94,7 +94,7 @@ class Workspace:
         return publish(rows, f"{self.path}/results/{name}")
 
     def by_supplier(self, name: str) -> KeyedTable:
-        """One of ``SUPPLIER_TABLES``, laid out so that a filter on ``supplier`` skips most files."""
+        """One of ``SUPPLIER_TABLES``, in which a filter on ``supplier`` skips most files."""
         schema = SUPPLIER_TABLES[name]
         keys = [key for key in _PAIR if key in schema]
         return KeyedTable(self.spark, f"{self.path}/by_supplier/{name}", schema, keys)

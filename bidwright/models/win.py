@@ -30,8 +30,8 @@ POINT_IN_TIME_NUMBERS = (*BID_NUMBERS, "prior_bids", "prior_wins", "prior_classe
 MISSING = -1e30
 MIN_ROWS_PER_TASK = 30_000
 
-# A smaller share of the held-out loss than this is rounding noise and no gain.
-NO_GAIN = 1e-9
+# A tree without a split still moves the held-out loss a little; a millionth of it is no gain.
+NO_GAIN = 1e-6
 
 # Each setting's names in stored entries, its type, and its least and greatest usable value.
 STORED_SETTINGS = {

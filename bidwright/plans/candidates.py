@@ -25,7 +25,9 @@ ANY_CODE = "*"
 Pairing = Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame]
 
 
-def pairs_within_codes(codes: DataFrame, purchases: DataFrame, marks: DataFrame | None) -> DataFrame:
+def pairs_within_codes(
+    codes: DataFrame, purchases: DataFrame, marks: DataFrame | None
+) -> DataFrame:
     """Every supplier with every purchase of its codes."""
     return tiled_join(codes, purchases, "reg_code", "supplier", "purchase", marks)
 

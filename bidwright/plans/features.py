@@ -184,8 +184,9 @@ def category_codes(train: DataFrame) -> DataFrame:
 def with_category_codes(bids: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``supplier_code`` and ``reg_code_code`` from ``category_codes``; -1 for unseen values."""
     for feature in ("supplier", "reg_code"):
-        own = codes.where(F.col("feature") == feature).selectExpr("value AS _value", "code AS _code")
-        found = lookup(bids.selectExpr("*", f"string({feature}) AS _value"), own, ["_value"])
+        own = codes.where(F.col("feature") == feature).select("value", "code")
+        valued = bids.selectExpr("*", f"string({feature}) AS _value")
+        found = lookup(valued, own.toDF("_value", "_code"), ["_value"])
         bids = found.selectExpr("* EXCEPT (_value, _code)", f"nvl(_code, -1) AS {feature}_code")
     return bids
 

@@ -130,7 +130,8 @@ def detailed_board(recommender_scores: DataFrame, win_scores: DataFrame) -> Data
     key, counts = ["model", "variant"], ["n_rows", "positives", "tp", "fp"]
     rows = stage(quality(scores, [*key, "supplier"]).select(*key, "supplier", *counts, *FIGURES))
     totals = rows.groupBy(*key).agg(
-        *(F.sum(name).alias(name) for name in counts), *(F.avg(name).alias(name) for name in FIGURES)
+        *(F.sum(name).alias(name) for name in counts),
+        *(F.avg(name).alias(name) for name in FIGURES),
     )
     return rows.where("supplier IS NOT NULL").unionByName(totals, allowMissingColumns=True)
 

@@ -35,7 +35,7 @@ def clean_and_split(raw_purchases: DataFrame, raw_participations: DataFrame) ->
 
 
 def held_out_parts(test: DataFrame) -> DataFrame:
-    """Each supplier's staged held-out ``purchases``, ascending, in numbered parts of bounded size."""
+    """Each supplier's staged held-out ``purchases``, ascending, in parts of bounded size."""
     bids = test.select("supplier", "purchase")
     ranked = running(bids, ["supplier"], ["purchase"], {"rank": rows_before()})
     part = F.expr(f"rank DIV {slice_rows(test.sparkSession)} AS part")

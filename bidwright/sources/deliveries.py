@@ -87,7 +87,7 @@ def _numbered_lines(text: DataFrame, file_name: Column) -> DataFrame:
         F.col("value").alias("line"),
     )
     inside = F.expr(_INSIDE)
-    lines = lines.withColumns({"stops": ~ends_inside_quotes(inside), "own": separator_count(inside)})
+    roles = {"stops": ~ends_inside_quotes(inside), "own": separator_count(inside)}
     measures = {
         "earlier": rows_before(),
         "n_lines": rows_in_group(),
@@ -99,7 +99,7 @@ def _numbered_lines(text: DataFrame, file_name: Column) -> DataFrame:
     is_unended = "earlier + 1 = n_lines AND file_size - offset - octet_length(line) IN (0, 3)"
     is_crlf = rf"endswith(line, '\r') AND NOT ({is_unended})"
     return stage(
-        running(stage(lines), ["file_name"], ["place"], measures).selectExpr(
+        running(stage(lines.withColumns(roles)), ["file_name"], ["place"], measures).selectExpr(
             "file_name",
             "earlier + 1 AS line_no",
             f"IF({is_crlf}, left(line, length(line) - 1), line) AS line",
@@ -122,7 +122,9 @@ def _contents(names: DataFrame, lines: DataFrame, quoted_headers: bool) -> DataF
         for kind, fields in FIELDS_BY_KIND.items()
     ]
     described = names.join(headers, "file_name", "left").select(
-        "*", F.lit(0).alias("delivery"), F.inline(F.array(F.coalesce(*known))).alias("kind", "n_fields")
+        "*",
+        F.lit(0).alias("delivery"),
+        F.inline(F.array(F.coalesce(*known))).alias("kind", "n_fields"),
     )
     earlier = {"earlier_lines": sum_before(F.coalesce("n_lines", F.lit(1)))}
     return stage(running(stage(described), ["delivery"], ["file_name"], earlier))
@@ -146,9 +148,8 @@ def _continued_records(lines: DataFrame) -> DataFrame:
         "file_name", "last_stop", "separators AS balance", "line_no AS last_line"
     )
     spans = _without_overlaps(stage(lookup(closers, openers, fit, "inner")))
-    return spans.selectExpr(
-        "file_name", "first_line", "last_line", "explode(sequence(first_line, last_line)) AS line_no"
-    )
+    each_line = "explode(sequence(first_line, last_line)) AS line_no"
+    return spans.selectExpr("file_name", "first_line", "last_line", each_line)
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:

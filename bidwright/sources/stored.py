@@ -104,7 +104,7 @@ class KeyedTable:
             self._compact()
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Make staged ``rows`` all that is stored for ``groups``, a table of leading key columns."""
+        """Make staged ``rows`` all that is stored for ``groups``, a table of leading keys."""
         stored = self.matching(groups, groups.columns)
         outdated = lookup(stored, rows.select(*self.keys), self.keys, "left_anti")
         changes = rows.selectExpr(*self.schema, "false AS _gone")

@@ -78,7 +78,8 @@ def read_line_by_line(content, n_fields):
 
 
 def test_jumbled_files_are_cut_as_a_sequential_reader_would(spark, tmp_path, as_if_huge):
-    lines = ['"', 'a;"', '";a', 'a;a;"', '";"', 'a";"b', '"a";";b', '";";"', "a;a;a", '""', "", "a\r"]
+    lines = ['"', 'a;"', '";a', 'a;a;"', '";"', 'a";"b', '"a";";b', '";";"']
+    lines += ["a;a;a", '""', "", "a\r"]
     draw, expected = random.Random(1), []
     for number in range(12):
         body = "".join(draw.choice(["\n", "\r\n"]) + line for line in draw.choices(lines, k=150))
@@ -106,7 +107,8 @@ def test_a_mixed_folder_is_sorted_by_header(spark, tmp_path):
     for name, content in contents.items():
         (source / name).write_bytes(content.encode())
     rows = ingest.ingest_folder(spark, str(source), target)
-    assert tuples(rows.select("file_name", "line_no", "status", "item_descriptions", "supplier")) == [
+    shown = rows.select("file_name", "line_no", "status", "item_descriptions", "supplier")
+    assert tuples(shown) == [
         ("bids", 2, "ok", None, "S_1"),
         ("bids", 3, "bad_fields", None, None),
         ("commas", 1, "bad_header", None, None),

@@ -90,7 +90,8 @@ def rows_scanned(rows, folder):
 
 
 def test_a_new_and_a_very_late_key_touch_only_their_own_files(spark, tmp_path):
-    with settings(spark, {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}):
+    twenty_files = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, twenty_files):
         table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
         table.replace(spark.range(20_000).selectExpr("id AS key", "id AS value").repartition(20))
         found = table.matching(small_table(spark, [(3,), (19_999,)], {"key": "bigint"}), ["key"])
