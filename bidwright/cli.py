@@ -14,7 +14,7 @@ from bidwright.config import Config, load_config
 from bidwright.jobs import dashboard, deliveries, export, ingest, prepare, serving, win
 from bidwright.jobs.recommend import RecommenderJobs
 from bidwright.jobs.workspace import Workspace
-from bidwright.plans.cleaning import clean_bids
+from bidwright.plans.cleaning import load_times
 from bidwright.plans.metrics import shortlist
 from bidwright.plans.saves import WIN_MAIN
 from bidwright.session import build_session
@@ -22,7 +22,7 @@ from bidwright.sources.deliveries import read_records
 from bidwright.sources.schemas import FIELDS_BY_KIND, TABLES
 from bidwright.sources.scratch import stage
 from bidwright.sources.stored import publish
-from bidwright.sources.tables import read_checked
+from bidwright.sources.tables import read_checked, small_table
 from bidwright.streaming.catalog import STREAMS, start_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -62,11 +62,14 @@ class Commands:
         return self._jobs("test_data").train_boosted(suppliers)
 
     def retrain_stale(self) -> DataFrame:
-        """Retrain the missing and stale recommenders. The inputs must be loaded Parquet tables."""
-        purchases = read_checked(self._spark, self._config.purchases, TABLES["purchases"])
-        loads = read_checked(self._spark, self._config.participations, TABLES["participations"])
-        bids = stage(clean_bids(purchases, loads, keep=["loaded_at"]))
-        report = self._jobs("test_data").retrain_stale(bids, self._config.recommender_search)
+        """Retrain only the recommenders that are missing or older than their data."""
+        schema = TABLES["participations"]
+        if self._config.input_format == "parquet":
+            loaded = read_checked(self._spark, self._config.participations, schema)
+        else:
+            loaded = small_table(self._spark, [], schema)
+        loads = stage(load_times(loaded))
+        report = self._jobs("test_data").retrain_stale(loads, self._config.recommender_search)
         return report.groupBy("old_status", "change").count()
 
     def recommend(self, suppliers: list[int] | None) -> DataFrame:

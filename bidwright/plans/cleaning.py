@@ -82,6 +82,11 @@ def current_outcomes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _newest(valid_participations(raw), BID_KEY, ["is_winner", *keep])
 
 
+def load_times(raw: DataFrame) -> DataFrame:
+    """For every bid, when the participation that gives it its outcome was ``loaded_at``."""
+    return current_outcomes(raw, ["loaded_at"]).select(*BID_KEY, "loaded_at")
+
+
 def unusable_participations(raw: DataFrame) -> DataFrame:
     """The raw participations with a bad id or outcome, copies once, with a ``reason``."""
     checked = _with_ids(raw).selectExpr(*raw.columns, f"{_DEFECT} AS reason")

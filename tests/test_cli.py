@@ -3,6 +3,7 @@
 import pytest
 
 from bidwright import cli
+from bidwright.jobs.workspace import Workspace
 from bidwright.queries.streams import PURCHASE_MATCHES_SQL
 from bidwright.sources.schemas import FIELDS_BY_KIND
 from bidwright.sources.stored import AppendTable, read_published
@@ -30,20 +31,26 @@ def test_the_commands_that_follow_preparation(spark, run, odd_dir, tmp_path):
     run("prepare-if-missing")
     run("dashboard")
     assert read_published(spark, f"{tmp_path}/out/results/train_preview").count() == 5
-    run("export", f"{tmp_path}/export")
+    assert f"train_data:{tmp_path}/export/train_data/v0" in run("export", f"{tmp_path}/export")
     assert len(list(tmp_path.glob("export/*/*/_COMMITTED"))) == 4
     run("stream", "matches", odd_dir)
     matches = AppendTable(spark, f"{tmp_path}/out/streams/matches/matches", MATCH)
     assert_matches_sql(matches.read(), PURCHASE_MATCHES_SQL, odd_dir)
 
 
-def test_ingest_and_merge_a_delivery_of_files(run, tmp_path):
+def test_ingest_and_merge_a_delivery_of_files(spark, run, tmp_path):
     records = {"purchases": "Purchase_777;1;;;t;5;;;;", "suppliers": "Purchase_777;Supplier_1;1\nx"}
+    inbox = tmp_path / "inbox"
     for kind, fields in FIELDS_BY_KIND.items():
-        (tmp_path / kind).mkdir()
-        (tmp_path / kind / "1.csv").write_text(f"{';'.join(fields)}\n{records[kind]}\n")
-    assert "|bad_fields|1|" in run("ingest", "suppliers", f"{tmp_path}/suppliers")
-    assert "|inserted|1|" in run("merge-delivery", "1", str(tmp_path))
+        (inbox / kind).mkdir(parents=True)
+        (inbox / kind / "1.csv").write_text(f"{';'.join(fields)}\n{records[kind]}\n")
+    assert "|bad_fields|1|" in run("ingest", "suppliers", f"{inbox}/suppliers")
+    assert "|ok|2|" in run("ingest-folder", str(inbox))
+    assert "|inserted|1|" in run("merge-delivery", "1", str(inbox))
+    run("prepare-from-delivery", "1", str(inbox))
+    prepared = Workspace(spark, f"{tmp_path}/out").datasets()
+    sides = (prepared.read(name).where("purchase = 777") for name in ("train_data", "test_data"))
+    assert sum(side.count() for side in sides) == 1
 
 
 def test_a_query_is_run_by_name(spark, odd_dir, tmp_path):
