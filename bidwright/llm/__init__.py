@@ -1,7 +1,8 @@
 """Operators that turn a raw corpus into training data for language models.
 
-Nothing else in the library depends on this package. Operators that keep their input's columns
-replace any of them that is named like a result column, and leave all others as they are.
+Nothing else in the library depends on this package. All operators read texts whole, whatever their
+length, and give an empty result for an empty table. Those that keep their input's columns replace
+any of them that is named like a result column, and leave all others as they are.
 """
 
 import sys

@@ -1,4 +1,4 @@
-"""A longest common subsequence of two sequences of integers, in linear memory (Hirschberg, 1975)."""
+"""A longest common subsequence of two lists of integers, in linear memory (Hirschberg, 1975)."""
 
 from collections.abc import Iterator, Sequence
 

@@ -24,7 +24,7 @@ MAX_BLOCKS = 1 << 20
 
 @dataclass(frozen=True)
 class BlockedBloomFilter:
-    """The blocks that have any bit set, as ``block`` and ``words``, and the number of all blocks."""
+    """The blocks with any bit set, as ``block`` and ``words``, and the number of all blocks."""
 
     blocks: DataFrame
     n_blocks: int

@@ -1,4 +1,4 @@
-"""Cut an HTML page into its lines of visible text, one per block, and note what markup says of each."""
+"""Cut an HTML page into lines of visible text, one per block, each with its role by the markup."""
 
 import re
 from collections import Counter
@@ -121,10 +121,12 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     is_header = (name == "header" or "header" in names) and not parent.in_article
     furniture = name in _FURNITURE or is_header or not names.isdisjoint(_FURNITURE_NAMES)
     in_article = parent.in_article or name in ("article", "main")
+    # Some sites wrap a whole page in a form or in a block that is named after its sidebar.
+    furniture = name != "main" and (parent.furniture or (furniture and name in _BLOCKS))
     return _Element(
         name,
         unseen=parent.unseen or name in _UNSEEN or bool(hidden),
-        furniture=parent.furniture or (furniture and name in _BLOCKS),
+        furniture=furniture,
         in_article=in_article,
         prose=in_article and (parent.prose or name in _PROSE),
     )

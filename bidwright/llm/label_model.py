@@ -59,7 +59,7 @@ def fit_label_model(
     while change > tolerance:
         good = 1 / (1 + np.exp(-_logit(good_share) - patterns @ _logit(accuracies)))
         right = (counts * good) @ (patterns == GOOD) + (counts * (1 - good)) @ (patterns == BAD)
-        estimates = np.maximum((right + prior_votes * prior_accuracy) / (n_votes + prior_votes), 0.5)
+        estimates = ((right + prior_votes * prior_accuracy) / (n_votes + prior_votes)).clip(0.5)
         estimated_share = (counts @ good + 1) / (counts.sum() + 2)
         change = max(np.abs(estimates - accuracies).max(), abs(estimated_share - good_share))
         good_share, accuracies = estimated_share, estimates

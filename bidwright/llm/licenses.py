@@ -38,6 +38,8 @@ def find_licenses(
     Exact templates need 1; of overlapping notices only the best is reported, at a tie the first
     template. Null and empty texts have no match, repeated rows report theirs once, and a null key
     is a key like any other. Only votes are shuffled, never texts.
+
+    Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     places = _template_grams(docs.sparkSession, templates)
     votes = _text_grams(docs, key, text).join(places, "hash")

@@ -38,6 +38,8 @@ def near_duplicate_groups(
     document is ``kept``. A null or wordless text has no shingles and is linked with nothing. Rows
     with a null key are left out. Rows that share a key give one result, with their number as
     ``n_rows``; should their texts differ, it has the largest set size and the least component.
+
+    Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(F.col(key).alias("id"), text_of(text).cast("binary").alias("text"))
     texts = texts.where(F.col("id").isNotNull())
@@ -107,12 +109,14 @@ def _link_up(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     roots = connected_components(_confirmed(spokes, texts, similarity))
 
     mixed = stage(_in_mixed_buckets(buckets, roots))
+    if mixed.isEmpty():
+        return roots
     small = mixed.where(F.col("n_members") <= SMALL_BUCKET).withColumn("room", F.col("size"))
     crowded = mixed.where(F.col("n_members") > SMALL_BUCKET).select("id").distinct()
     regrouped = _by_rare_shingles(texts.join(crowded, "id", "left_semi"), similarity)
     undecided = small.drop("n_members").unionByName(stage(_in_mixed_buckets(regrouped, roots)))
     compared = spokes.union(spokes.select("other_id", "id"))
-    pairs = _across_components(undecided, similarity).join(compared, ["id", "other_id"], "left_anti")
+    pairs = _across_components(undecided, similarity).join(compared, spokes.columns, "left_anti")
     further = stage(_confirmed(pairs, texts, similarity))
     return roots if further.isEmpty() else connected_components(roots.union(further))
 

@@ -20,7 +20,7 @@ CONTEXT_CHARS = 48
 
 # What could be an identifier: digits in groups, or a token with a digit or an at sign.
 _MENTION = (
-    r"(?<![\w@%+.-])(?:[+(]?[0-9](?:[ ().-]{0,2}+[0-9])++(?![\w@])"
+    r"(?<![\w@%+.-])(?:[+(]?[0-9](?:[ ().-]{0,2}+[0-9]){1,40}+(?![\w@])"
     r"|[A-Za-z_%+.-]*+[0-9@](?:[%+.-]*+[\w@])*+)"
 )
 _MAY_HOLD_ANY = "[0-9@]"
@@ -65,16 +65,20 @@ def find_personal_data(
     Spans of different kinds may overlap. A null or empty text has none. Equal texts get equal
     spans and no other column is read, so keys may be null or repeat. Only mentions of possible
     identifiers take part in the bootstrapping, never the texts.
+
+    Texts of any length are read whole, an empty table gives no rows, and input columns that are
+    named like a result are replaced.
     """
-    content, digest, found = text_of(text), unused_name("digest"), unused_name("found")
+    content, digest, found = text_of(text), *map(unused_name, ("digest", "found"))
     occurrences = stage(mention_contexts(docs, text))
     patterns = accepted_patterns(occurrences, settings)
     discovered = occurrences.where(~F.col("is_seed")).join(patterns, "pattern", "left_semi")
     discovered = stage(discovered.groupBy("digest").agg(F.collect_set("span").alias("spans")))
 
-    rows = lookup(docs.withColumn(digest, _digest(content)), discovered.toDF(digest, found), [digest])
     known = F.when(content.rlike(_MAY_HOLD_ANY), detect(content, KNOWN_FORMATS))
-    spans = F.concat(known.otherwise(no_spans()), F.coalesce(found, no_spans()))
+    rows = docs.withColumns({digest: _digest(content), output: known.otherwise(no_spans())})
+    rows = lookup(rows, discovered.toDF(digest, found), [digest])
+    spans = F.concat(output, F.coalesce(found, no_spans()))
     return rows.withColumn(output, in_order(spans)).drop(digest, found)
 
 

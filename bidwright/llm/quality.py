@@ -128,6 +128,8 @@ def judge_quality(
     never kept: those under 20 words, null and empty ones among them, and those with over 30 % of
     their words in repeated windows. Repeated rows and null keys are judged like any other row.
     The texts are read once and never shuffled.
+
+    Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     held = unused_name("signals")
     measured = stage(docs.select(key, quality_signals(text).alias(held)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.llm import personal_data, secret_scan
@@ -15,7 +15,7 @@ from bidwright.llm.near_duplicates import near_duplicate_groups
 from bidwright.llm.piece_model import PieceModel
 from bidwright.llm.quality import judge_quality
 from bidwright.llm.spans import Detector, of_kinds, printed
-from bidwright.llm.tables import read_corpus
+from bidwright.llm.tables import read_corpus, read_texts
 from bidwright.llm.tokenization import encode_pieces
 from bidwright.llm.toxicity import learn_lexicon, score_toxicity
 from bidwright.llm.words import count_words
@@ -26,7 +26,7 @@ TOXIC_FROM = 0.3
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main quality signals, its probability of being good, and whether it stays."""
-    return judge_quality(read_corpus(spark, data_dir)).select(
+    return judge_quality(read_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -41,7 +41,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of a fixed quarter are held out to judge the scores."""
-    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    docs, labels = read_texts(spark, data_dir), read_corpus(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     scored = score_toxicity(docs, lexicon=learn_lexicon(docs, labels.where(~held_out)))
     return scored.select(
@@ -55,40 +55,38 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
-    encoded = encode_pieces(read_corpus(spark, data_dir), PieceModel.load())
+    encoded = encode_pieces(read_texts(spark, data_dir), PieceModel.load())
     return encoded.select("doc_id", "n_tokens", "round_trip", "token_ids")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data."""
-    found = personal_data.find_personal_data(read_corpus(spark, data_dir))
+    found = personal_data.find_personal_data(read_texts(spark, data_dir))
     return _span_report(found, personal_data.KNOWN_FORMATS)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials."""
-    found = secret_scan.find_secrets(read_corpus(spark, data_dir))
+    found = secret_scan.find_secrets(read_texts(spark, data_dir))
     return _span_report(found, secret_scan.KNOWN_FORMATS)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
-    return near_duplicate_groups(read_corpus(spark, data_dir)).drop("n_rows")
+    return near_duplicate_groups(read_texts(spark, data_dir)).drop("n_rows")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences and best score. The base columns count the common names only."""
-    docs = read_corpus(spark, data_dir)
+    docs = read_texts(spark, data_dir)
     is_common = F.col("template") < len(COMMON_NAMES)
     found = find_licenses(docs).groupBy("doc_id")
     found = found.agg(
         F.count_if(is_common).alias("n_base"),
         F.min(F.when(is_common, F.col("start"))).cast("bigint").alias("first_word"),
         F.max(F.when(is_common, F.col("start"))).cast("bigint").alias("last_word"),
-        *(
-            F.array_join(F.sort_array(F.collect_set(label)), ",").alias(name)
-            for name, label in [("base_labels", F.when(is_common, F.col("label"))), ("labels", "label")]
-        ),
+        _listed(F.when(is_common, F.col("label"))).alias("base_labels"),
+        _listed(F.col("label")).alias("labels"),
         F.max("score").alias("score"),
     )
     sizes = docs.select("doc_id", count_words(text_of("text")).alias("n_words"))
@@ -98,7 +96,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items that it quotes."""
-    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    docs, benchmark = read_texts(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -111,11 +109,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    texts = extract_main_text(read_texts(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return texts.select("page_id", "url", "text", n_chars, "n_shared_lines")
 
 
+def _listed(label: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_set(label)), ",")
+
+
 def _span_report(found: DataFrame, formats: Sequence[Detector]) -> DataFrame:
     """The number of spans of each known format, a digest of these, and all spans as text."""
     spans, kinds = F.col("spans"), [detector.kind for detector in formats]
@@ -139,10 +141,12 @@ shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
         PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
     FROM words QUALIFY i <= greatest(n - 4, 1)),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 common AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
-    FROM shingles x JOIN shingles y ON x.shingle = y.shingle AND x.doc_id <> y.doc_id GROUP BY 1, 2),
+    FROM shingles x JOIN shingles y ON x.shingle = y.shingle AND x.doc_id <> y.doc_id
+    GROUP BY 1, 2),
 links AS (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common.n >= 75 * (x.n + y.n - common.n)),
@@ -168,7 +172,8 @@ windows AS (
     FROM items, unnest(generate_series(1, greatest(len(w) - 12, 1))) AS starts(i)),
 hits AS (
     SELECT doc_id, item, unnest(range(i, i + len(w))) AS hit
-    FROM ahead JOIN windows ON word = w[1] AND starts_with(passage, array_to_string(w, ' ') || ' ')),
+    FROM ahead JOIN windows
+    ON word = w[1] AND starts_with(passage, array_to_string(w, ' ') || ' ')),
 found AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items

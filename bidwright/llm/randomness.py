@@ -116,4 +116,5 @@ def _total(values: Column, term: Callable[[Column], Column]) -> Column:
 
 
 def _over_neighbours(values: Column, term: Callable[[Column, Column], Column]) -> Column:
-    return _total(F.sequence(F.lit(1), F.size(values) - 1), lambda i: term(values[i - 1], values[i]))
+    places = F.sequence(F.lit(1), F.size(values) - 1)
+    return _total(places, lambda i: term(values[i - 1], values[i]))

@@ -50,6 +50,9 @@ def find_secrets(
     Spans of different kinds may overlap; ``spans.redact`` removes them. A null or empty text has
     none. Only distinct candidate tokens are shuffled, so repeated rows do not move the cut-offs,
     and no other column is read. ``error_rate`` is explained at ``last_random_level``.
+
+    Texts of any length are read whole, an empty table gives no rows, and input columns that are
+    named like a result are replaced.
     """
     content = text_of(text)
     limits = calibrate(docs, text, error_rate)

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidwright.sources import files
 from bidwright.sources.schemas import Schema, ddl
 from bidwright.sources.tables import table_path
 
+# A Parquet file up to this size is usually one row group, which only one task can read.
+ROW_GROUP_BYTES = 128 << 20
+
 CORPUS_TABLES: dict[str, Schema] = {
     "documents": {
         "doc_id": "bigint",
@@ -22,3 +26,12 @@ CORPUS_TABLES: dict[str, Schema] = {
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables, with its declared schema."""
     return spark.read.schema(ddl(CORPUS_TABLES[name])).parquet(table_path(folder, name))
+
+
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table for costly work on each row. A single small file is shared among all cores first."""
+    rows = read_corpus(spark, folder, name)
+    is_one_file = len(rows.inputFiles()) == 1
+    if is_one_file and files.total_bytes(spark, table_path(folder, name)) <= ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows

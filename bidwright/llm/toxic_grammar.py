@@ -23,8 +23,8 @@ FUNCTION_WORDS = {
         ein eine bist seid sind un une es êtes eres una""",
     INTENT: """will i'll we'll gonna going shall should deserve deserves must
         werde werden vais allons voy vamos""",
-    TARGET: """you you're your yours yourself yourselves u he she him her he's she's they them they're
-        du dich dir euch tu toi vous tú usted ustedes""",
+    TARGET: """you you're your yours yourself yourselves u he she him her he's she's they them
+        they're du dich dir euch tu toi vous tú usted ustedes""",
     NEGATOR: """not no never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't
         ain't nicht kein keine nie niemals pas jamais nunca""",
     REPORTER: """said says called calls wrote writes claimed claims reported quoted alleged shouted

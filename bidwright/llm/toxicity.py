@@ -43,7 +43,7 @@ _SEED_WORDS = {
     (VIOLENCE, MILD): """kill murder stab shoot strangle hurt beat punch burn destroy
         töten umbringen tuer frapper matar golpear""",
 }
-SEED_LEXICON: Lexicon = {word: entry for entry, text in _SEED_WORDS.items() for word in text.split()}
+SEED_LEXICON = {word: entry for entry, text in _SEED_WORDS.items() for word in text.split()}
 
 # A clause ends at a sentence mark or line end, but not inside a short quotation.
 _CLAUSE = re.compile(r'(?:[^.!?;\n"“„«]++|["“„«](?:[^"“”»\n]{0,400}+["“”»])?+)++')
@@ -61,6 +61,9 @@ def score_toxicity(
     The score is ``1 - exp(-total weight)``, and 0 for a null or empty text. Positions are code
     points, the end exclusive. Each row is scored from its own whole text, without a shuffle, so
     repeated rows get equal results and no other column matters.
+
+    Texts of any length are read whole, an empty table gives no rows, and input columns that are
+    named like a result are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(lexicon))
     schema = "score double, clauses array<struct<start: int, end: int, weight: double>>"
@@ -135,7 +138,8 @@ def learn_lexicon(
         evidence = examples(chosen.where("toxic")).join(suspects, "word")
         ranked = F.sort_array(F.collect_list("best"), asc=False)
         nominated = evidence.groupBy("key").agg(F.slice(ranked, 1, entries_per_text).alias("top"))
-        learned = nominated.select(F.inline("top")).select("entry", "precision").distinct().collect()
+        learned = nominated.select(F.inline("top")).select("entry", "precision").distinct()
+        learned = learned.collect()
 
     lexicon = dict(SEED_LEXICON)
     for entry, precision in learned:

@@ -70,6 +70,9 @@ def filter_urls(
     and a page is blocked if it is ``listed``: if ``block_list``, in its column of the same name,
     holds a URL with the same canonical form. A null URL or one without ``://`` has an empty host
     and path and is allowed. Repeated rows stay; an empty list blocks nothing.
+
+    URLs of any length are read whole, an empty table gives no rows, and input columns that are
+    named like a result are replaced.
     """
     address, host, path = F.col(url), F.col("host"), F.col("path")
     parsed = pages.withColumns(

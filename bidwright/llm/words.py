@@ -1,4 +1,4 @@
-"""Words for phrase search: runs of letters, digits and anything beyond ASCII, A to Z lower-cased."""
+"""Words for phrase search: runs of letters, digits and non-ASCII, with A to Z in lower case."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from bidwright.llm.tables import CORPUS_TABLES
 from bidwright.sources.tables import small_table
 
-SYLLABLES = "ba be bi bo da de di do fa fe ka ki ko la le li lo ma mi na no ra re ri sa ta to".split()
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "one", "\x00\x00", "É İ K ß 😀\u00a0x\u2028y", "x" * 50_000]
+SYLLABLES = [consonant + vowel for consonant in "bdklmnr" for vowel in "aeio"]
+ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "one", "\x00\x00", "É İ K ß 😀\u00a0x\u2028y"]
+ODD_TEXTS += ["x" * 50_000]
 
 
 def prose(seed, n_words):

@@ -25,7 +25,8 @@ def words_of(text):
 
 def places(text):
     words, names = words_of(text), [(name.label, name.words) for name in COMMON_NAMES]
-    return [(i, label) for i in range(len(words)) for label, w in names if words[i : i + len(w)] == w]
+    starts = range(len(words))
+    return [(i, label) for i in starts for label, own in names if words[i : i + len(own)] == own]
 
 
 def test_names_equal_a_plain_search_on_jumbled_texts(spark):

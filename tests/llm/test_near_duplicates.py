@@ -92,7 +92,7 @@ def test_large_groups_take_about_one_comparison_per_member(spark, monkeypatch):
     near = [f"{prose(2, 100)} variant{i}" for i in range(1000)]
     sharing_a_passage = [f"{prose(3, 80)} {prose(10 + i, 30)}" for i in range(1000)]
     groups = groups_of(spark, exact + near + sharing_a_passage)
-    assert [root for _, _, root, _ in groups] == [0] * 1000 + [1000] * 1000 + list(range(2000, 3000))
+    assert [root for _, _, root, _ in groups] == [0] * 1000 + [1000] * 1000 + [*range(2000, 3000)]
     assert sum(compared) < 8000
 
 

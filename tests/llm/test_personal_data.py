@@ -63,8 +63,8 @@ def test_known_formats_equal_a_plain_search_on_jumbled_texts(spark):
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 25))) for _ in range(1500)]
     found = by_key(find_personal_data(documents(spark, texts)))
     for i, text in enumerate(texts):
-        spans = [(s["kind"], s["start"], s["end"]) for s in found[i]["spans"] if s["kind"] in FORMATS]
-        assert spans == known_spans(text), text
+        spans = [(s["kind"], s["start"], s["end"]) for s in found[i]["spans"]]
+        assert [span for span in spans if span[0] in FORMATS] == known_spans(text), text
 
 
 def test_query_equals_a_plain_search(spark, medium_dir):

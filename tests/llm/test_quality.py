@@ -91,8 +91,9 @@ def test_odd_rows(spark):
     )
     kept = keep_good(docs)
     assert kept.columns == docs.columns and "Exchange" not in plan_of(kept)
-    assert [(row.doc_id, row.kept) for row in kept.collect()] == [(9, "clash")] * 2 + [(None, "clash")]
+    assert kept.select("doc_id", "kept").collect() == [(9, "clash"), (9, "clash"), (None, "clash")]
 
 
 def test_empty_table(spark):
-    assert judge_quality(documents(spark, [])).count() == keep_good(documents(spark, [])).count() == 0
+    docs = documents(spark, [])
+    assert judge_quality(docs).collect() == keep_good(docs).collect() == []

@@ -21,7 +21,10 @@ COMPOSED = grammar.build_grammar(WEIGHTS)
 SCORER = clause_scorer(SEED_LEXICON, WEIGHTS)
 PARTS = [
     grammar.insults(),
-    *(part(WEIGHTS) for part in (grammar.threats, grammar.targets, grammar.negation, grammar.reports)),
+    grammar.threats(WEIGHTS),
+    grammar.targets(WEIGHTS),
+    grammar.negation(WEIGHTS),
+    grammar.reports(WEIGHTS),
 ]
 
 
@@ -129,4 +132,5 @@ def test_labels_of_one_kind_teach_nothing(spark, labels):
 
 def test_empty_table(spark):
     docs = documents(spark, [])
-    assert score_toxicity(docs, lexicon=learn_lexicon(docs, labels_table(spark, [(1, 1)]))).isEmpty()
+    lexicon = learn_lexicon(docs, labels_table(spark, [(1, 1)]))
+    assert score_toxicity(docs, lexicon=lexicon).collect() == []

@@ -34,13 +34,13 @@ def test_the_join_removes_the_false_positives_of_an_overfull_filter(spark, as_if
     bloom = BlockedBloomFilter.build(members, "value", bits_per_value=2)
     assert bloom.probe(rows, "value", "possible").where("possible").count() > 4000
     marked = mark_members(rows, "value", members.union(members), "member", bits_per_value=2)
-    assert sorted((int(v), m) for v, m in marked.collect()) == [(i, i % 3 == 0) for i in range(6000)]
+    assert sorted(marked.collect()) == sorted((str(i), i % 3 == 0) for i in range(6000))
     assert "ShuffledHashJoin" in final_plan(marked)
 
 
 def test_canonical_form(spark):
     cases = {
-        "https://user:pw@WWW.Example.com.:443//a//B/?utm_source=x&b=2&a=1#top": "example.com/a/B?a=1&b=2",
+        "https://me@WWW.Site.test.:443//a//B/?utm_source=x&b=2&a=1#top": "site.test/a/B?a=1&b=2",
         "http://example.com/a/index.html?ref=feed": "example.com/a",
         "http://example.com:8080": "example.com:8080",
         "http://example.com/?reference=1": "example.com?reference=1",
