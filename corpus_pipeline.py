@@ -11,7 +11,7 @@ from bidwright.llm.near_duplicates import drop_near_duplicates
 from bidwright.llm.personal_data import redact_personal_data
 from bidwright.llm.piece_model import PieceModel
 from bidwright.llm.quality import keep_good
-from bidwright.llm.tables import read_corpus
+from bidwright.llm.tables import read_corpus, read_texts
 from bidwright.llm.tokenization import encode_pieces
 from bidwright.sources.scratch import stage
 
@@ -54,7 +54,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents, with a Parquet table in between each two."""
     (_, first), *others = STAGES
-    docs = first(spark, read_corpus(spark, sf_dir), sf_dir)
+    docs = first(spark, read_texts(spark, sf_dir), sf_dir)
     for _, step in others:
         docs = step(spark, stage(docs), sf_dir)
     return docs
