@@ -17,12 +17,14 @@ from bidwright.llm.alignment import common_subsequence
 from bidwright.llm.frames import task_udf, text_of, unused_name
 from bidwright.llm.html_lines import FURNITURE, PROSE, page_lines
 from bidwright.llm.url_filter import url_host, url_path
-from bidwright.operators.skew import lookup
+from bidwright.operators.skew import computed_once, lookup
 from bidwright.sources.scratch import stage
 
 # A neighbour that has this share of a page's text shows the same article, not just its template.
 COPY_SHARE = 0.9
 
+_LINES = "array<struct<text: string, prose: boolean>>"
+
 
 def extract_main_text(
     pages: DataFrame, url: str = "url", html: str = "html", output: str = "text"
@@ -36,9 +38,12 @@ def extract_main_text(
     rows get equal results, and no other column is read.
 
     Pages are paired on the hashes of their lines; only text that may be kept is ever shuffled.
+
+    Pages of any length are read whole, an empty table gives no rows, and input columns that are
+    named like a result are replaced.
     """
     content, page, lines, shared = text_of(html), *map(unused_name, ("page", "lines", "shared"))
-    identity = F.xxhash64(F.col(url), F.lit(0), content)
+    identity = F.unhex(F.md5(F.concat(F.md5(text_of(url)), content)))
     outline = task_udf(lambda: _outline, "hashes array<bigint>, weights array<int>")
     outlines = pages.select(
         url_host(F.col(url)).alias("host"),
@@ -49,13 +54,14 @@ def extract_main_text(
 
     find_shared = task_udf(lambda: shared_lines, "array<int>")
     found = find_shared(F.col("own"), F.col("before"), F.col("after"))
-    templates = with_neighbours(outlines).select(F.col("own.page").alias(page), found.alias(shared))
+    templates = computed_once(with_neighbours(outlines), **{page: F.col("own.page"), shared: found})
+    templates = templates.select(page, shared)
 
-    to_lines = task_udf(lambda: _open_lines, "array<struct<number: int, text: string, prose: boolean>>")
+    to_lines = task_udf(lambda: _open_lines, _LINES)
     rows = pages.withColumns({page: identity, lines: to_lines(content)}).drop(html)
-    rows = lookup(rows, stage(templates), [page])
-    deleted = F.coalesce(shared, F.array().cast("array<int>"))
-    results = {output: _without(F.col(lines), deleted), "n_shared_lines": F.size(deleted)}
+    rows = lookup(rows, stage(templates.where(F.size(shared) > 0)), [page])
+    numbers = F.coalesce(shared, F.array().cast("array<int>"))
+    results = {output: _without(F.col(lines), numbers), "n_shared_lines": F.size(numbers)}
     return rows.withColumns(results).drop(page, lines, shared)
 
 
@@ -70,7 +76,8 @@ def with_neighbours(outlines: DataFrame) -> DataFrame:
     own = F.struct("path", "page", "outline.hashes", "outline.weights").alias("own")
     ranged = stage(ranged.select(F.spark_partition_id().alias("range"), "host", own))
 
-    ends = ranged.groupBy("host", "range").agg(F.min("own").alias("first"), F.max("own").alias("last"))
+    first, last = F.min("own").alias("first"), F.max("own").alias("last")
+    ends = ranged.groupBy("host", "range").agg(first, last)
     across = Window.partitionBy("host").orderBy("range")
     beyond = ends.select(
         "host",
@@ -106,12 +113,12 @@ def _outline(html: str) -> tuple[list[int], list[int]]:
     return hashes, [0 if line.role == FURNITURE else len(line.text) for line in lines]
 
 
-def _open_lines(html: str) -> list[tuple[int, str, bool]]:
-    """The numbered lines that could be main text."""
-    numbered = enumerate(page_lines(html))
-    return [(number, text, role == PROSE) for number, (text, role) in numbered if role != FURNITURE]
+def _open_lines(html: str) -> list[tuple[str | None, bool]]:
+    """Each line's text if it could be main text, and whether it is prose."""
+    return [(None if role == FURNITURE else text, role == PROSE) for text, role in page_lines(html)]
 
 
-def _without(lines: Column, deleted: Column) -> Column:
-    kept = F.filter(lines, lambda line: line["prose"] | ~F.array_contains(deleted, line["number"]))
-    return F.array_join(F.transform(kept, lambda line: line["text"]), "\n\n")
+def _without(lines: Column, shared: Column) -> Column:
+    template = F.filter(shared, lambda number: ~lines[number]["prose"])
+    kept = F.array_except(F.transform(lines, lambda _, number: number), template)
+    return F.array_join(F.transform(kept, lambda number: lines[number]["text"]), "\n\n")
