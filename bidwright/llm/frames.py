@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -53,18 +54,31 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
-def task_udf(set_up: Callable[[], Callable[..., Any]], returns: str) -> Callable[..., Column]:
-    """An Arrow UDF whose function of one row's values is made by ``set_up``, once per task."""
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
+def batch_udf(
+    set_up: Callable[[], Callable[..., Iterator[pa.Array]]], returns: str
+) -> Callable[..., Column]:
+    """An Arrow UDF whose function is made by ``set_up``, once per task that has rows.
+
+    That function takes a batch's columns and yields its results in as many parts as it likes.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or set_up()
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                values = [field.to_pylist() for field in batch.slice(start, ROWS_AT_ONCE).flatten()]
-                yield pa.array(list(map(function, *values)), arrow_type)
+            yield from function(*batch.flatten())
 
-    udf = F.arrow_udf(apply, spark_type)
+    udf = F.arrow_udf(apply, DataType.fromDDL(returns))
     return lambda *columns: udf(F.struct(*(c.alias(f"_{i}") for i, c in enumerate(columns))))
+
+
+def task_udf(set_up: Callable[[], Callable[..., Any]], returns: str) -> Callable[..., Column]:
+    """Like ``batch_udf``, for a function of one row's values."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def row_by_row(function: Callable[..., Any], *columns: pa.Array) -> Iterator[pa.Array]:
+        for start in range(0, len(columns[0]), ROWS_AT_ONCE):
+            values = (column.slice(start, ROWS_AT_ONCE).to_pylist() for column in columns)
+            yield pa.array(list(map(function, *values)), arrow_type)
+
+    return batch_udf(lambda: partial(row_by_row, set_up()), returns)

@@ -10,22 +10,35 @@ One path survives, and it is the one that merging gives.
 """
 
 import math
-import re
 from array import array
 from collections import deque
-from functools import lru_cache
-
+from collections.abc import Iterator, Sequence
+from functools import cache, lru_cache
+from itertools import compress, count, pairwise
+from operator import ne
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from bidwright.llm.piece_model import BYTE, NORMAL, SPACE, UNKNOWN, PieceModel
 
 NO_PIECE = -1
+NEVER = -math.inf
 UNKNOWN_PENALTY = 10.0
 
-# These bound a task's memory; they do not change any result.
-CACHED_WORDS = 400_000
+# Bounds a task's memory; it does not change any result.
 CACHED_PAIRS = 300_000
-LONGEST_CACHED_WORD = 48
+
+
+class MergeStep(NamedTuple):
+    """The priority of a piece's next merge, and its outermost parts before that merge."""
+
+    priority: float
+    first: str
+    last: str
 
 
 class PieceAutomaton:
@@ -65,29 +78,78 @@ class PieceAutomaton:
 
 
 class PieceEncoder:
-    """Encodes the texts of one task, and remembers the words it has met lately."""
+    """Encodes batches of texts, each distinct word of a batch only once."""
 
     def __init__(self, model: PieceModel):
+        ids = model.ids_of(NORMAL)
         self._model = model
-        self._ids = model.ids_of(NORMAL)
-        self._priorities = {piece: model.scores[i] for piece, i in self._ids.items()}
+        self._priorities = {piece: model.scores[i] for piece, i in ids.items()}
         self._byte_ids = {model.surface(i)[0]: i for i in model.ids_of(BYTE).values()}
         self._unknown_id = model.kinds.index(UNKNOWN)
         self._unknown_score = 0.0 if model.is_bpe else min(model.scores) - UNKNOWN_PENALTY
-        self._automaton = PieceAutomaton(self._ids)
+        self._automaton = PieceAutomaton(ids)
         self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
-        pieces_span_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
-        self._word = re.compile("(?s).+" if pieces_span_words else f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
-        self._known_words: dict[str, bytes] = {}
+        self._pieces_span_words = any(SPACE in piece.lstrip(SPACE) for piece in ids)
+        self._merges = cache(self._merge_steps)
         self._score = lru_cache(CACHED_PAIRS)(self._bpe_score) if model.is_bpe else self._own_score
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text's pieces, packed as 32-bit integers."""
-        known, words = self._known_words.get, self._word.findall(self._normalize(text))
-        return b"".join([known(word) or self._encode_word(word) for word in words])
-
-    def _encode_word(self, word: str) -> bytes:
-        last, ids, end = self._last_pieces(word), array("i"), len(word)
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text's pieces."""
+        words, first_words = self._split(pa.array(map(self._normalize, texts), pa.string()))
+        coded = words.dictionary_encode()
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+        ids, ends = array("i"), array("i", [0])
+        for word, last in self._best_paths(coded.dictionary.take(order).to_pylist()):
+            ids.extend(self._trace_back(word, last))
+            ends.append(len(ids))
+        distinct = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+        per_word = distinct.take(np.argsort(order)[coded.indices.to_numpy()])
+        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+
+    def _split(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+        """All words, each with the spaces before it, and where those of each text begin."""
+        _, offsets, content = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+        data, starts = np.frombuffer(content, np.uint8, bounds[-1]), np.zeros(bounds[-1] + 1, bool)
+        if not self._pieces_span_words:
+            first, second, third = SPACE.encode()
+            starts[:-3] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+            starts[3:] &= ~starts[:-3]
+        starts[bounds] = True
+        cuts = np.flatnonzero(starts).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+        return words, np.searchsorted(cuts, bounds)
+
+    def _best_paths(self, words: Sequence[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each word with, for every prefix of it, the last piece of the best segmentation.
+
+        The pass resumes where a word departs from the one before, so sorted words cost little.
+        """
+        automaton, score_after = self._automaton, self._score
+        piece_at, depth, output_link = automaton.piece, automaton.depth, automaton.output_link
+        best, last, states, previous = [0.0], [NO_PIECE], [0], ""
+        for word in words:
+            n_shared = next(compress(count(), map(ne, word, previous)), len(previous))
+            del best[n_shared + 1 :], last[n_shared + 1 :], states[n_shared + 1 :]
+            for character in word[n_shared:]:
+                state = automaton.step(states[-1], character)
+                top, top_piece = NEVER, NO_PIECE
+                match = state if piece_at[state] != NO_PIECE else output_link[state]
+                while match and top < 0:  # No score is positive, so nothing beats 0.
+                    start = -depth[match]
+                    score = best[start] + score_after(last[start], piece_at[match])
+                    if score > top:
+                        top, top_piece = score, piece_at[match]
+                    match = output_link[match]
+                # Where no piece can end, the character stands alone as bytes or as unknown.
+                best.append(top if top_piece != NO_PIECE else best[-1] + self._unknown_score)
+                last.append(top_piece)
+                states.append(state)
+            previous = word
+            yield word, last
+
+    def _trace_back(self, word: str, last: list[int]) -> list[int]:
+        ids, end = [], len(word)
         while end:
             if last[end] != NO_PIECE:
                 ids.append(last[end])
@@ -98,48 +160,33 @@ class PieceEncoder:
                 ids.extend(self._byte_ids[byte] for byte in reversed(word[end].encode()))
             elif not ids or ids[-1] != self._unknown_id:
                 ids.append(self._unknown_id)
-        packed = ids[::-1].tobytes()
-        if len(self._known_words) == CACHED_WORDS:
-            self._known_words.clear()
-        if len(word) <= LONGEST_CACHED_WORD:
-            self._known_words[word] = packed
-        return packed
-
-    def _last_pieces(self, word: str) -> list[int]:
-        """For each prefix of ``word``, the last piece of its best segmentation."""
-        automaton, score_after = self._automaton, self._score
-        piece_at, depth, output_link = automaton.piece, automaton.depth, automaton.output_link
-        best, last, state = [0.0], [NO_PIECE], 0
-        for end, character in enumerate(word, 1):
-            state = automaton.step(state, character)
-            top, top_piece = -math.inf, NO_PIECE
-            match = state if piece_at[state] != NO_PIECE else output_link[state]
-            while match:
-                start = end - depth[match]
-                if best[start] > top:  # No score is positive, so other starts cannot win.
-                    score = best[start] + score_after(last[start], piece_at[match])
-                    if score > top:
-                        top, top_piece = score, piece_at[match]
-                match = output_link[match]
-            # Where no piece can end, the character stands alone as bytes or as unknown.
-            best.append(top if top_piece != NO_PIECE else best[-1] + self._unknown_score)
-            last.append(top_piece)
-        return last
+        return ids[::-1]
 
     def _own_score(self, previous: int, piece: int) -> float:
         return self._model.scores[piece]
 
     def _bpe_score(self, previous: int, piece: int) -> float:
-        pair = [self._model.pieces[i] for i in (previous, piece) if i != NO_PIECE]
-        return 0.0 if self._merged("".join(pair)) == pair else -math.inf
-
-    def _merged(self, text: str) -> list[str]:
-        """Merge a short text's characters, best and then leftmost pair first."""
-        parts, priority = list(text), self._priorities.get
-        while len(parts) > 1:
-            options = [priority(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
-            if (top := max(options)) == -math.inf:
-                break
-            at = options.index(top)
+        """Replay both pieces' merges, and see whether one across their border comes first."""
+        left, right = self._merges(previous), self._merges(piece)
+        if right[-1].first != self._model.pieces[piece]:
+            return NEVER
+        i = j = 0
+        while True:
+            (left_next, _, before), (right_next, after, _) = left[i], right[j]
+            across = self._priorities.get(before + after, NEVER) if before else NEVER
+            if left_next < across >= right_next:
+                return NEVER
+            if left_next == right_next == NEVER:
+                return 0.0
+            i, j = (i + 1, j) if left_next >= right_next else (i, j + 1)
+
+    def _merge_steps(self, piece: int) -> list[MergeStep]:
+        """How a piece's characters merge on their own, best and then leftmost pair first."""
+        parts, steps = [""] if piece == NO_PIECE else list(self._model.pieces[piece]), []
+        while True:
+            options = [self._priorities.get(left + right, NEVER) for left, right in pairwise(parts)]
+            steps.append(MergeStep(max(options, default=NEVER), parts[0], parts[-1]))
+            if steps[-1].priority == NEVER:
+                return steps
+            at = options.index(steps[-1].priority)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts

@@ -5,16 +5,23 @@ Both directions work row by row, without a shuffle: repeated rows get equal resu
 column matters.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.llm.frames import task_udf, text_of, with_fields
+from bidwright.llm.frames import batch_udf, task_udf, text_of, with_fields
 from bidwright.llm.piece_model import CONTROL, SPACE, PieceModel
 from bidwright.llm.piece_search import PieceEncoder
+from bidwright.sources.schemas import Schema, ddl
+
+ENCODED: Schema = {"token_ids": "array<int>", "n_tokens": "bigint", "round_trip": "boolean"}
+
+# This much text is encoded together: more repeats fewer words, less takes less memory.
+BYTES_AT_ONCE = 16 << 20
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -23,21 +30,28 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
     The ids are those that SentencePiece gives, without begin and end marks. A null or empty text
     has none. A round trip fails only where the model itself loses something: by normalising, by
     lacking a character, or by reading a literal U+2581 as a space.
+
+    Texts of any length are read whole, an empty table gives no rows, and input columns that are
+    named like a result are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.serialized)
 
-    def set_up() -> Callable[[str], tuple]:
+    def set_up() -> Callable[[pa.Array], Iterator[pa.Array]]:
         own_model = PieceModel.parse(shared.value)
         encoder, decode = PieceEncoder(own_model), piece_decoder(own_model)
 
-        def encode(content: str) -> tuple:
-            ids = np.frombuffer(encoder.encode(content), np.int32)
-            return ids, len(ids), decode(ids) == content
+        def encode(batch: pa.Array) -> Iterator[pa.Array]:
+            parts = np.cumsum(pc.binary_length(batch)) // BYTES_AT_ONCE
+            for part in np.unique(parts):
+                texts = batch.filter(parts == part).to_pylist()
+                ids = encoder.encode(texts)
+                is_same = [decode(own.values.to_numpy()) == one for own, one in zip(ids, texts)]
+                fields = [ids, ids.value_lengths().cast(pa.int64()), pa.array(is_same)]
+                yield pa.StructArray.from_arrays(fields, list(ENCODED))
 
         return encode
 
-    encode_text = task_udf(set_up, "token_ids array<int>, n_tokens bigint, round_trip boolean")
-    return with_fields(docs, encode_text(text_of(text)))
+    return with_fields(docs, batch_udf(set_up, ddl(ENCODED))(text_of(text)))
 
 
 def decode_pieces(

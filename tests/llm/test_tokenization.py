@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -30,7 +32,7 @@ def codec(model):
 
 
 def ids_of(encoder, text):
-    return np.frombuffer(encoder.encode(text), np.int32).tolist()
+    return encoder.encode([text])[0].as_py()
 
 
 def segmentations(text, pieces):
@@ -62,11 +64,19 @@ def test_ids_and_texts_equal_those_of_sentencepiece(codec, library, text):
     assert codec[1](ids) == library.decode(ids)
 
 
+def test_a_batch_of_random_pieces_is_cut_as_sentencepiece_cuts_it(model, codec, library):
+    draw, pieces = np.random.default_rng(1), list(model.ids_of(NORMAL))
+    ids = [draw.integers(limit, size=8) for limit in (150, 3000, len(pieces)) for _ in range(1500)]
+    texts = ["".join(pieces[i] for i in chosen) for chosen in ids]
+    assert codec[0].encode(texts).to_pylist() == library.encode(texts)
+
+
 def test_a_unigram_model_gets_the_best_of_all_segmentations(model):
     pieces = ["<unk>", "▁", "a", "b", "▁a", "ab", "ba", "aba", "bb", "b▁a"]
     draw = np.random.default_rng(1)
     scores = (-draw.uniform(1, 6, len(pieces))).tolist()
-    encoder = PieceEncoder(PieceModel(pieces, scores, [UNKNOWN] + [NORMAL] * 9, False, True, model.serialized))
+    kinds = [UNKNOWN] + [NORMAL] * 9
+    encoder = PieceEncoder(replace(model, pieces=pieces, scores=scores, kinds=kinds, is_bpe=False))
     for _ in range(200):
         text = "".join(draw.choice(list("aabb "), 9))
         options = segmentations("▁" + text.replace(" ", "▁"), pieces)
