@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from bidwright.llm.components import connected_components
 from bidwright.llm.frames import broadcast_if_few, task_udf, text_of, unused_name
 from bidwright.llm.minmax_hashing import MinMaxHasher, Similarity, shingle_hashes
+from bidwright.operators.pairing import tiled_join
 from bidwright.operators.skew import lookup
 from bidwright.sources.scratch import stage
 
@@ -175,15 +176,16 @@ def _across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs that share a bucket, lie in different components and have room for a link.
 
     One side of the join leaves out the bucket's largest component, so its pairs are never formed.
+    A bucket that is still large is salted into tiles.
     """
-    others = members.select("bucket", F.struct("id", "size", "room", "component").alias("other"))
+    other = ["id AS other_id", "struct(size, room, component) AS other"]
+    minorities, others = members.where("component != largest"), members.selectExpr("bucket", *other)
     room = F.least("room", "other.room")
     return (
-        members.where("component != largest")
-        .join(others, "bucket")
+        tiled_join(minorities, others, "bucket", "id", "other_id")
         .where("component != other.component")
         .where(_is_enough(room, F.col("size"), F.col("other.size"), similarity))
-        .select(F.least("id", "other.id"), F.greatest("id", "other.id"))
+        .select(F.least("id", "other_id"), F.greatest("id", "other_id"))
         .toDF("id", "other_id")
         .distinct()
     )
