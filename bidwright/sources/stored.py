@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bidwright.operators.ranking import first_per_group
 from bidwright.operators.skew import lookup
+from bidwright.session import slice_rows
 from bidwright.sources import files
 from bidwright.sources.schemas import Schema, casts, ddl
 from bidwright.sources.tables import small_table
@@ -17,6 +18,7 @@ from bidwright.sources.versions import Version, VersionedFolder
 MAX_CHANGE_SETS = 8
 MAX_CHANGE_SHARE = 0.25
 MAX_PROBE_RANGES = 64
+TYPICAL_ROW_BYTES = 100
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -76,17 +78,19 @@ class KeyedTable:
     def matching(self, probe: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows whose ``on`` values occur in ``probe``.
 
-        The ranges that the first column touches are pushed down; it must never be null.
+        The ranges that the first column touches are pushed down, unless the table is so small that
+        finding them would cost more than reading it. That column must never be null.
         """
         full, change_sets = self._live_versions()
         rows = self._combine(full, change_sets)
         if full is None:
             return rows
-        in_range = rows.where(_touched_ranges(probe, on[0]))
+        if files.total_bytes(self.spark, full.path) > TYPICAL_ROW_BYTES * slice_rows(self.spark):
+            rows = rows.where(_touched_ranges(probe, on[0]))
         # Joined as one struct, so that a following join on the same columns can be split as well.
         group = f"struct({', '.join(on)}) AS _group"
         wanted = probe.selectExpr(group).distinct()
-        found = lookup(in_range.selectExpr("*", group), wanted, ["_group"], "left_semi")
+        found = lookup(rows.selectExpr("*", group), wanted, ["_group"], "left_semi")
         return found.drop("_group")
 
     def replace(self, rows: DataFrame) -> None:

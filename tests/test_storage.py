@@ -89,7 +89,7 @@ def rows_scanned(rows, folder):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
 
 
-def test_a_new_and_a_very_late_key_touch_only_their_own_files(spark, tmp_path):
+def test_a_new_and_a_very_late_key_touch_only_their_own_files(spark, tmp_path, as_if_huge):
     twenty_files = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, twenty_files):
         table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
