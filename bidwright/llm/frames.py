@@ -1,8 +1,9 @@
 """Small DataFrame and column helpers that the corpus operators share."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -54,31 +55,35 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
-def batch_udf(
-    set_up: Callable[[], Callable[..., Iterator[pa.Array]]], returns: str
-) -> Callable[..., Column]:
+def values_of(column: pa.Array) -> Iterator[Any]:
+    """An Arrow array's values as Python objects, a few at a time."""
+    for start in range(0, len(column), ROWS_AT_ONCE):
+        yield from column.slice(start, ROWS_AT_ONCE).to_pylist()
+
+
+def batch_udf(set_up: Callable[[], Callable[..., Iterable]], returns: str) -> Callable[..., Column]:
     """An Arrow UDF whose function is made by ``set_up``, once per task that has rows.
 
-    That function takes a batch's columns and yields its results in as many parts as it likes.
+    That function takes a batch's columns as Arrow arrays, and yields a result for each row.
     """
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or set_up()
-            yield from function(*batch.flatten())
+            for results in batched(function(*batch.flatten()), ROWS_AT_ONCE):
+                yield pa.array(results, arrow_type)
 
-    udf = F.arrow_udf(apply, DataType.fromDDL(returns))
+    udf = F.arrow_udf(apply, spark_type)
     return lambda *columns: udf(F.struct(*(c.alias(f"_{i}") for i, c in enumerate(columns))))
 
 
 def task_udf(set_up: Callable[[], Callable[..., Any]], returns: str) -> Callable[..., Column]:
     """Like ``batch_udf``, for a function of one row's values."""
-    arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def row_by_row(function: Callable[..., Any], *columns: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(columns[0]), ROWS_AT_ONCE):
-            values = (column.slice(start, ROWS_AT_ONCE).to_pylist() for column in columns)
-            yield pa.array(list(map(function, *values)), arrow_type)
+    def row_by_row(function: Callable[..., Any], *columns: pa.Array) -> Iterator:
+        return map(function, *map(values_of, columns))
 
     return batch_udf(lambda: partial(row_by_row, set_up()), returns)

@@ -12,8 +12,7 @@ One path survives, and it is the one that merging gives.
 import math
 from array import array
 from collections import deque
-from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache
+from collections.abc import Iterable, Iterator
 from itertools import compress, count, pairwise
 from operator import ne
 from typing import NamedTuple
@@ -23,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from bidwright.llm.frames import values_of
 from bidwright.llm.piece_model import BYTE, NORMAL, SPACE, UNKNOWN, PieceModel
 
 NO_PIECE = -1
@@ -90,21 +90,21 @@ class PieceEncoder:
         self._automaton = PieceAutomaton(ids)
         self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
         self._pieces_span_words = any(SPACE in piece.lstrip(SPACE) for piece in ids)
-        self._merges = cache(self._merge_steps)
-        self._score = lru_cache(CACHED_PAIRS)(self._bpe_score) if model.is_bpe else self._own_score
+        self._merges: dict[int, list[MergeStep]] = {}
+        self._pair_scores: dict[int, float] = {}
 
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text's pieces."""
         words, first_words = self._split(pa.array(map(self._normalize, texts), pa.string()))
-        coded = words.dictionary_encode()
-        order = pc.sort_indices(coded.dictionary).to_numpy()
+        words = words.dictionary_encode()
+        order = pc.sort_indices(words.dictionary).to_numpy()
         ids, ends = array("i"), array("i", [0])
-        for word, last in self._best_paths(coded.dictionary.take(order).to_pylist()):
+        for word, last in self._best_paths(values_of(words.dictionary.take(order))):
             ids.extend(self._trace_back(word, last))
             ends.append(len(ids))
-        distinct = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
-        per_word = distinct.take(np.argsort(order)[coded.indices.to_numpy()])
-        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+        known = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(np.argsort(order))
+        for start, end in pairwise(first_words):
+            yield known.take(words.indices[start:end]).values.to_numpy()
 
     def _split(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
         """All words, each with the spaces before it, and where those of each text begin."""
@@ -120,12 +120,13 @@ class PieceEncoder:
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
         return words, np.searchsorted(cuts, bounds)
 
-    def _best_paths(self, words: Sequence[str]) -> Iterator[tuple[str, list[int]]]:
+    def _best_paths(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each word with, for every prefix of it, the last piece of the best segmentation.
 
         The pass resumes where a word departs from the one before, so sorted words cost little.
         """
-        automaton, score_after = self._automaton, self._score
+        automaton = self._automaton
+        score_after = self._bpe_score if self._model.is_bpe else self._own_score
         piece_at, depth, output_link = automaton.piece, automaton.depth, automaton.output_link
         best, last, states, previous = [0.0], [NO_PIECE], [0], ""
         for word in words:
@@ -166,18 +167,29 @@ class PieceEncoder:
         return self._model.scores[piece]
 
     def _bpe_score(self, previous: int, piece: int) -> float:
-        """Replay both pieces' merges, and see whether one across their border comes first."""
-        left, right = self._merges(previous), self._merges(piece)
+        pair = previous << 24 | piece
+        if (score := self._pair_scores.get(pair)) is None:
+            if len(self._pair_scores) == CACHED_PAIRS:
+                self._pair_scores.clear()
+            score = self._pair_scores[pair] = 0.0 if self._stay_apart(previous, piece) else NEVER
+        return score
+
+    def _stay_apart(self, previous: int, piece: int) -> bool:
+        """Replay both pieces' merges, and see that none across their border comes first."""
+        for own in (previous, piece):
+            if own not in self._merges:
+                self._merges[own] = self._merge_steps(own)
+        left, right = self._merges[previous], self._merges[piece]
         if right[-1].first != self._model.pieces[piece]:
-            return NEVER
+            return False
         i = j = 0
         while True:
             (left_next, _, before), (right_next, after, _) = left[i], right[j]
             across = self._priorities.get(before + after, NEVER) if before else NEVER
             if left_next < across >= right_next:
-                return NEVER
+                return False
             if left_next == right_next == NEVER:
-                return 0.0
+                return True
             i, j = (i + 1, j) if left_next >= right_next else (i, j + 1)
 
     def _merge_steps(self, piece: int) -> list[MergeStep]:

@@ -6,6 +6,7 @@ column matters.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.llm.frames import batch_udf, task_udf, text_of, with_fields
+from bidwright.llm.frames import batch_udf, task_udf, text_of, values_of, with_fields
 from bidwright.llm.piece_model import CONTROL, SPACE, PieceModel
 from bidwright.llm.piece_search import PieceEncoder
 from bidwright.sources.schemas import Schema, ddl
@@ -21,7 +22,7 @@ from bidwright.sources.schemas import Schema, ddl
 ENCODED: Schema = {"token_ids": "array<int>", "n_tokens": "bigint", "round_trip": "boolean"}
 
 # This much text is encoded together: more repeats fewer words, less takes less memory.
-BYTES_AT_ONCE = 16 << 20
+BYTES_AT_ONCE = 7 << 20
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -36,18 +37,16 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.serialized)
 
-    def set_up() -> Callable[[pa.Array], Iterator[pa.Array]]:
+    def set_up() -> Callable[[pa.Array], Iterator[tuple]]:
         own_model = PieceModel.parse(shared.value)
         encoder, decode = PieceEncoder(own_model), piece_decoder(own_model)
 
-        def encode(batch: pa.Array) -> Iterator[pa.Array]:
+        def encode(batch: pa.Array) -> Iterator[tuple]:
             parts = np.cumsum(pc.binary_length(batch)) // BYTES_AT_ONCE
-            for part in np.unique(parts):
-                texts = batch.filter(parts == part).to_pylist()
-                ids = encoder.encode(texts)
-                is_same = [decode(own.values.to_numpy()) == one for own, one in zip(ids, texts)]
-                fields = [ids, ids.value_lengths().cast(pa.int64()), pa.array(is_same)]
-                yield pa.StructArray.from_arrays(fields, list(ENCODED))
+            for start, end in pairwise([*np.unique(parts, return_index=True)[1], len(batch)]):
+                texts = batch[start:end]
+                for ids, content in zip(encoder.encode(values_of(texts)), values_of(texts)):
+                    yield ids, len(ids), decode(ids) == content
 
         return encode
 

@@ -32,7 +32,7 @@ def codec(model):
 
 
 def ids_of(encoder, text):
-    return encoder.encode([text])[0].as_py()
+    return next(encoder.encode([text])).tolist()
 
 
 def segmentations(text, pieces):
@@ -68,7 +68,7 @@ def test_a_batch_of_random_pieces_is_cut_as_sentencepiece_cuts_it(model, codec,
     draw, pieces = np.random.default_rng(1), list(model.ids_of(NORMAL))
     ids = [draw.integers(limit, size=8) for limit in (150, 3000, len(pieces)) for _ in range(1500)]
     texts = ["".join(pieces[i] for i in chosen) for chosen in ids]
-    assert codec[0].encode(texts).to_pylist() == library.encode(texts)
+    assert [ids.tolist() for ids in codec[0].encode(texts)] == library.encode(texts)
 
 
 def test_a_unigram_model_gets_the_best_of_all_segmentations(model):
