@@ -44,7 +44,7 @@ def find_contamination(
     read, so keys may be null and rows may repeat.
 
     A benchmark of up to ``shard_bytes`` is searched in one pass without a shuffle. A larger one is
-    dealt into shards of that size with a pass each, and their findings are joined to the rows.
+    dealt into shards of about that size with a pass each, whose findings are joined to the rows.
 
     Texts of any length are read whole, an empty table gives no rows, and input columns that are
     named like a result are replaced.

@@ -20,7 +20,7 @@ from bidwright.llm.url_filter import url_host, url_path
 from bidwright.operators.skew import computed_once, lookup
 from bidwright.sources.scratch import stage
 
-# A neighbour that has this share of a page's text shows the same article, not just its template.
+# A neighbour that has a page's longest line and this share of its text shows the same article.
 COPY_SHARE = 0.9
 
 _LINES = "array<struct<text: string, prose: boolean>>"
@@ -101,11 +101,16 @@ def shared_lines(own: dict, before: dict | None, after: dict | None) -> Sequence
 
     for neighbour in sorted(filter(None, (before, after)), key=distance):
         shared = common_subsequence(own["hashes"], neighbour["hashes"])
-        if sum(own["weights"][number] for number in shared) < COPY_SHARE * sum(own["weights"]):
+        if not _is_copy([own["weights"][number] for number in shared], own["weights"]):
             return shared
     return []
 
 
+def _is_copy(shared_lengths: list[int], all_lengths: list[int]) -> bool:
+    has_longest = max(shared_lengths, default=0) == max(all_lengths, default=0)
+    return has_longest and sum(shared_lengths) >= COPY_SHARE * sum(all_lengths)
+
+
 def _outline(html: str) -> tuple[list[int], list[int]]:
     """Each line's hash, and its length if it could be main text."""
     lines = page_lines(html)

@@ -78,7 +78,7 @@ def calibrate(docs: DataFrame, text: str = "text", error_rate: float = 0.02) ->
 
 
 def last_random_level(counts: Mapping[int, int], error_rate: float) -> int:
-    """Where to cut one stratum, given its number of tokens per level; -1 if none is random.
+    """Where to cut one stratum, given its number of tokens per level.
 
     Benjamini and Hochberg's procedure first lets off the tokens that are significantly orderly,
     such that an expected ``error_rate`` of them at most are random after all. The rest would be
@@ -93,15 +93,10 @@ def last_random_level(counts: Mapping[int, int], error_rate: float) -> int:
     def reported(level: int) -> int:
         return sum(count for own, count in counts.items() if own <= level)
 
-    total = reported(LAST_LEVEL)
-    cut = next(
-        (
-            level
-            for level in range(-1, LAST_LEVEL)
-            if least_p_value(level) <= error_rate * (total - reported(level)) / total
-        ),
-        LAST_LEVEL,
-    )
+    def rejects_the_rest(level: int) -> bool:
+        return least_p_value(level) <= error_rate * (1 - reported(level) / reported(LAST_LEVEL))
+
+    cut = next(filter(rejects_the_rest, range(LAST_LEVEL)), LAST_LEVEL)
     plain = reported(PLAINLY_RANDOM_LEVEL) + 1
     # Two standard errors keep chance alone from tightening the cut in a small stratum.
     n_random = (plain + 2 * plain**0.5) / (1 - least_p_value(PLAINLY_RANDOM_LEVEL))
