@@ -1,5 +1,6 @@
 """Delimited files. All file contents, damaged ones included, are made up for the tests."""
 
+import csv
 import random
 import re
 
@@ -12,6 +13,7 @@ from bidwright.jobs import ingest
 from bidwright.plans.records import ACCEPTED, parse_vectors
 from bidwright.sources import exchange
 from bidwright.sources.deliveries import read_delivery, read_records
+from bidwright.sources.large_files import read_large_delimited
 from bidwright.sources.raw_files import read_delimited, write_delimited
 from bidwright.sources.schemas import PARTICIPATION_FIELDS, PURCHASE_FIELDS, SchemaError
 from bidwright.sources.scratch import scratch_path
@@ -35,10 +37,37 @@ def test_any_text_survives_writing_and_reading(spark, texts):
     assert tuples(read_delimited(spark, folder, schema)) == expected
 
 
-def test_a_wrong_header_stops_both_readers(spark, tmp_path):
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_file_shared_among_many_tasks_gives_every_record_whole(spark, tmp_path, end):
+    draw, schema = random.Random(1), {"id": "int", "first": "string", "last": "string"}
+    parts = ["a", ";", '"', "\\", "\n", "\r\n", " ", "#", "я😀"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(600)]
+    texts[301] = "a record that is longer than several splits\n" * 40 + "x" * 900
+    rows = list(zip(range(300), texts[::2], texts[1::2]))
+    for name, own in {"a.csv": rows[:280], "b.csv": rows[280:], "header_only.csv": []}.items():
+        with open(tmp_path / name, "w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file, delimiter=";", lineterminator=end).writerows([list(schema), *own, []])
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        read = read_large_delimited(spark, str(tmp_path), schema)
+    assert tuples(read) == [(id_, first or None, last or None) for id_, first, last in rows]
+
+
+@pytest.mark.parametrize(
+    "record, error",
+    [('P_1;"S_1;1', "never closed"), ("P_1;S_1", "MALFORMED"), ("P_1;S_1;yes", "MALFORMED")],
+)
+def test_a_bad_record_stops_the_reader_of_large_files(spark, tmp_path, record, error):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{record}\nP_2;S_2;0\n")
+    with pytest.raises(Exception, match=error):
+        read_large_delimited(spark, str(tmp_path), PARTICIPATION_FIELDS).collect()
+
+
+def test_a_wrong_header_stops_all_readers(spark, tmp_path):
     (tmp_path / "a.csv").write_text("supplier;purchase;is_winner\nS_1;P_1;1\n")
     with pytest.raises(Exception, match="header"):
         read_delimited(spark, str(tmp_path), PARTICIPATION_FIELDS).collect()
+    with pytest.raises(SchemaError, match="a.csv"):
+        read_large_delimited(spark, str(tmp_path), PARTICIPATION_FIELDS)
     with pytest.raises(SchemaError, match="a.csv"):
         read_records(spark, str(tmp_path), "suppliers")
 
