@@ -19,6 +19,15 @@ _PROSE = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT = "script|style|title|textarea|noscript|iframe"
+# The open blocks that a start tag ends, because their end tags may be left out.
+_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words in class names, ids and roles by which sites name their furniture.
 _FURNITURE_NAMES = frozenset(
@@ -50,6 +59,7 @@ class Line(NamedTuple):
 
 class _Element(NamedTuple):
     name: str = ""
+    block: str = ""
     unseen: bool = False
     furniture: bool = False
     in_article: bool = False
@@ -99,6 +109,8 @@ def _blocks(html: str) -> list[tuple[str, _Element]]:
         if name in _BLOCKS:
             end_block()
             close("p")
+            while not closes and stack[-1].block in _ENDS.get(name, ()):
+                close(stack[-1].block)
         if name in _VOID:
             pieces.append(" " if name == "br" else "")
         elif closes:
@@ -125,6 +137,7 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     furniture = name != "main" and (parent.furniture or (furniture and name in _BLOCKS))
     return _Element(
         name,
+        block=name if name in _BLOCKS else parent.block,
         unseen=parent.unseen or name in _UNSEEN or bool(hidden),
         furniture=furniture,
         in_article=in_article,
