@@ -17,6 +17,8 @@ from bidwright.sources.scratch import stage
 
 BLOCK_WORDS = 8
 BLOCK_BITS = 64 * BLOCK_WORDS
+# Lets about one in a thousand other values pass.
+BITS_PER_VALUE = 16
 
 # Bounds the broadcast to 64 MiB of bits. A longer list gets more false positives, never a miss.
 MAX_BLOCKS = 1 << 20
@@ -48,7 +50,11 @@ class BlockedBloomFilter:
 
 
 def mark_members(
-    rows: DataFrame, column: str, members: DataFrame, output: str, bits_per_value: float = 16
+    rows: DataFrame,
+    column: str,
+    members: DataFrame,
+    output: str,
+    bits_per_value: float = BITS_PER_VALUE,
 ) -> DataFrame:
     """Add ``output``: whether ``column`` is, exactly, in the one-column table ``members``.
 

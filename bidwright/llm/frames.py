@@ -7,14 +7,14 @@ from itertools import batched
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Only this many rows of an Arrow batch are Python objects at any time.
 ROWS_AT_ONCE = 256
-MAX_BROADCAST_KEYS = 1_000_000
+BROADCAST_ENTRIES = "spark.bidwright.broadcastEntries"
 
 
 def unused_name(purpose: str) -> str:
@@ -50,9 +50,14 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def broadcast_entries(spark: SparkSession) -> int:
+    """The most rows and array elements of fixed width that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_ENTRIES, "1000000"))
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Broadcast a staged table of fixed-width rows if it is short; else leave it to be shuffled."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if keys.count() <= broadcast_entries(keys.sparkSession) else keys
 
 
 def values_of(column: pa.Array) -> Iterator[Any]:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from bidwright.llm.alignment import common_subsequence
 from bidwright.llm.frames import task_udf, text_of, unused_name
 from bidwright.llm.html_lines import FURNITURE, PROSE, page_lines
+from bidwright.llm.sparse_join import sparse_join
 from bidwright.llm.url_filter import url_host, url_path
-from bidwright.operators.skew import computed_once, lookup
+from bidwright.operators.skew import computed_once
 from bidwright.sources.scratch import stage
 
 # A neighbour that has a page's longest line and this share of its text shows the same article.
@@ -55,11 +56,12 @@ def extract_main_text(
     find_shared = task_udf(lambda: shared_lines, "array<int>")
     found = find_shared(F.col("own"), F.col("before"), F.col("after"))
     templates = computed_once(with_neighbours(outlines), **{page: F.col("own.page"), shared: found})
-    templates = templates.select(page, shared)
+    templates = stage(templates.select(page, shared).where(F.size(shared) > 0))
 
-    to_lines = task_udf(lambda: _open_lines, _LINES)
-    rows = pages.withColumns({page: identity, lines: to_lines(content)}).drop(html)
-    rows = lookup(rows, stage(templates.where(F.size(shared) > 0)), [page])
+    def in_lines(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(lines, task_udf(lambda: _open_lines, _LINES)(content)).drop(html)
+
+    rows = sparse_join(pages.withColumn(page, identity), page, templates, "left", in_lines)
     numbers = F.coalesce(shared, F.array().cast("array<int>"))
     results = {output: _without(F.col(lines), numbers), "n_shared_lines": F.size(numbers)}
     return rows.withColumns(results).drop(page, lines, shared)

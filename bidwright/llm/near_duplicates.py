@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from bidwright.llm.components import connected_components
 from bidwright.llm.frames import broadcast_if_few, task_udf, text_of, unused_name
 from bidwright.llm.minmax_hashing import MinMaxHasher, Similarity, shingle_hashes
+from bidwright.llm.sparse_join import sparse_join
 from bidwright.operators.pairing import tiled_join
 from bidwright.operators.skew import lookup
 from bidwright.sources.scratch import stage
@@ -78,30 +79,28 @@ def drop_near_duplicates(
     Of rows that share this key, the least by all columns stays. Rows without a key all stay.
     """
     groups = near_duplicate_groups(docs, key, text, similarity)
-    other = unused_name("key")
-    affected = stage(groups.where("NOT kept OR n_rows > 1").select(F.col(key).alias(other), "kept"))
-    same_key = F.col(key) == F.col(other)
-    untouched = docs.join(broadcast_if_few(affected.select(other)), same_key, "left_anti")
-    repeated = affected.where("kept").select(other)
+    affected = stage(groups.where("NOT kept OR n_rows > 1").select(key, "kept"))
+    untouched = sparse_join(docs, key, affected.select(key), "left_anti")
+    repeated = affected.where("kept").select(key)
     if repeated.isEmpty():
         return untouched
-    whole_row = F.struct("*")
-    copies = docs.join(broadcast_if_few(repeated), same_key, "left_semi")
-    chosen = copies.groupBy(key).agg(F.min_by(whole_row, F.to_json(whole_row)).alias(other))
-    return untouched.union(chosen.select(f"{other}.*"))
+    whole_row, least = F.struct("*"), unused_name("row")
+    copies = sparse_join(docs, key, repeated, "left_semi")
+    chosen = copies.groupBy(key).agg(F.min_by(whole_row, F.to_json(whole_row)).alias(least))
+    return untouched.union(chosen.select(f"{least}.*"))
 
 
 def _buckets(sketches: DataFrame) -> DataFrame:
     """``bucket``, ``n_members``, ``id`` and ``size`` for every band that documents share."""
     members = sketches.select("id", "size", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
-    return stage(members.join(broadcast_if_few(stage(sizes.where("n_members > 1"))), "bucket"))
+    return stage(sparse_join(members, "bucket", stage(sizes.where("n_members > 1")), "inner"))
 
 
 def _link_up(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components, as ``node`` and ``root``, under all links within buckets."""
     centrality = stage(buckets.groupBy("id").agg(F.sum("n_members").alias("centrality")))
-    texts = stage(texts.join(broadcast_if_few(centrality.select("id")), "id", "left_semi"))
+    texts = stage(sparse_join(texts, "id", centrality.select("id"), "left_semi"))
 
     ranked = buckets.join(centrality, "id")
     hubs = ranked.groupBy("bucket").agg(F.max_by("id", F.struct("centrality", "id")).alias("hub"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bidwright.llm.bootstrapping import Bootstrap, accepted_patterns
 from bidwright.llm.frames import let, text_of, unused_name
 from bidwright.llm.spans import Detector, detect, in_order, matches, no_spans, redact, span
-from bidwright.operators.skew import lookup
+from bidwright.llm.sparse_join import sparse_join
 from bidwright.sources.scratch import stage
 
 DISCOVERED = "identifier"
@@ -73,11 +73,14 @@ def find_personal_data(
     occurrences = stage(mention_contexts(docs, text))
     patterns = accepted_patterns(occurrences, settings)
     discovered = occurrences.where(~F.col("is_seed")).join(patterns, "pattern", "left_semi")
-    discovered = stage(discovered.groupBy("digest").agg(F.collect_set("span").alias("spans")))
+    discovered = stage(discovered.groupBy("digest").agg(F.collect_set("span").alias(found)))
 
-    known = F.when(content.rlike(_MAY_HOLD_ANY), detect(content, KNOWN_FORMATS))
-    rows = docs.withColumns({digest: _digest(content), output: known.otherwise(no_spans())})
-    rows = lookup(rows, discovered.toDF(digest, found), [digest])
+    def with_known(rows: DataFrame) -> DataFrame:
+        known = F.when(content.rlike(_MAY_HOLD_ANY), detect(content, KNOWN_FORMATS))
+        return rows.withColumn(output, known.otherwise(no_spans()))
+
+    rows = docs.withColumn(digest, _digest(content))
+    rows = sparse_join(rows, digest, discovered, "left", with_known)
     spans = F.concat(output, F.coalesce(found, no_spans()))
     return rows.withColumn(output, in_order(spans)).drop(digest, found)
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.llm.bloom import mark_members
+from bidwright.llm.bloom import BITS_PER_VALUE, mark_members
 from bidwright.llm.frames import lower_ascii
 
 ALLOW, BLOCK = "allow", "block"
@@ -62,7 +62,7 @@ def filter_urls(
     block_list: DataFrame,
     rules: Sequence[UrlRule] = (),
     url: str = "url",
-    bits_per_url: float = 16,
+    bits_per_url: float = BITS_PER_VALUE,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``canonical_url``, ``listed``, ``rule`` and ``verdict`` to each row.
 

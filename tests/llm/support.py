@@ -5,12 +5,15 @@ import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from bidwright.llm.frames import BROADCAST_ENTRIES
 from bidwright.llm.tables import CORPUS_TABLES
 from bidwright.sources.tables import small_table
 
 SYLLABLES = [consonant + vowel for consonant in "bdklmnr" for vowel in "aeio"]
 ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "one", "\x00\x00", "É İ K ß 😀\u00a0x\u2028y"]
 ODD_TEXTS += ["x" * 50_000]
+# The joins of a large corpus, in which no table of keys is short enough to broadcast.
+NOTHING_IS_SHORT = {BROADCAST_ENTRIES: "0"}
 
 
 def prose(seed, n_words):
