@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidwright.llm.components import connected_components
-from bidwright.llm.frames import broadcast_if_few, task_udf, text_of, unused_name
+from bidwright.llm.frames import task_udf, text_of, unused_name
 from bidwright.llm.minmax_hashing import MinMaxHasher, Similarity, shingle_hashes
 from bidwright.llm.sparse_join import sparse_join
 from bidwright.operators.pairing import tiled_join
@@ -52,11 +52,13 @@ def near_duplicate_groups(
 
     first_ids = sketches.where("size > 0").groupBy("digest").agg(F.min("id").alias("first_id"))
     twins = lookup(sketches.select("id", "digest"), first_ids, ["digest"], "inner")
-    twins = stage(twins.where("id != first_id").select("id", "digest", "first_id").distinct())
-    distinct = sketches.join(broadcast_if_few(twins), ["id", "digest"], "left_anti")
+    version = F.struct("id", "digest").alias("version")
+    twins = stage(twins.where("id != first_id").select(version, "first_id").distinct())
+    sketches = sketches.select(version, "id", "size", "bands")
+    distinct = sparse_join(sketches, "version", twins, "left_anti")
     roots = _link_up(_buckets(distinct), texts, similarity)
 
-    rows = sketches.drop("bands").join(broadcast_if_few(twins), ["id", "digest"], "left")
+    rows = sparse_join(sketches.drop("bands"), "version", twins, "left")
     rows = lookup(rows.withColumn("node", F.coalesce("first_id", "id")), roots, ["node"])
     component = F.min(F.coalesce("root", "node"))
     return (
@@ -85,7 +87,7 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return untouched
     whole_row, least = F.struct("*"), unused_name("row")
-    copies = sparse_join(docs, key, repeated, "left_semi")
+    copies = sparse_join(docs, key, repeated, "inner")
     chosen = copies.groupBy(key).agg(F.min_by(whole_row, F.to_json(whole_row)).alias(least))
     return untouched.union(chosen.select(f"{least}.*"))
 
@@ -100,7 +102,7 @@ def _buckets(sketches: DataFrame) -> DataFrame:
 def _link_up(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components, as ``node`` and ``root``, under all links within buckets."""
     centrality = stage(buckets.groupBy("id").agg(F.sum("n_members").alias("centrality")))
-    texts = stage(sparse_join(texts, "id", centrality.select("id"), "left_semi"))
+    texts = stage(sparse_join(texts, "id", centrality.select("id"), "inner"))
 
     ranked = buckets.join(centrality, "id")
     hubs = ranked.groupBy("bucket").agg(F.max_by("id", F.struct("centrality", "id")).alias("hub"))
@@ -112,12 +114,13 @@ def _link_up(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     if mixed.isEmpty():
         return roots
     small = mixed.where(F.col("n_members") <= SMALL_BUCKET).withColumn("room", F.col("size"))
-    crowded = mixed.where(F.col("n_members") > SMALL_BUCKET).select("id").distinct()
-    regrouped = _by_rare_shingles(texts.join(crowded, "id", "left_semi"), similarity)
+    involved = mixed.groupBy("id").agg((F.max("n_members") > SMALL_BUCKET).alias("crowded"))
+    texts = stage(sparse_join(texts, "id", stage(involved), "inner"))
+    regrouped = _by_rare_shingles(texts.where("crowded"), similarity)
     undecided = small.drop("n_members").unionByName(stage(_in_mixed_buckets(regrouped, roots)))
     compared = spokes.union(spokes.select("other_id", "id"))
     pairs = _across_components(undecided, similarity).join(compared, spokes.columns, "left_anti")
-    further = stage(_confirmed(pairs, texts, similarity))
+    further = stage(_confirmed(pairs, texts.drop("crowded"), similarity))
     return roots if further.isEmpty() else connected_components(roots.union(further))
 
 

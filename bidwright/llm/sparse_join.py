@@ -3,11 +3,13 @@
 from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.llm.bloom import BITS_PER_VALUE, BLOCK_BITS, MAX_BLOCKS, BlockedBloomFilter
-from bidwright.llm.frames import broadcast_entries, unused_name
+from bidwright.llm.frames import unused_name
+
+BROADCAST_ENTRIES = "spark.bidwright.broadcastEntries"
 
 # With under four bits a key, the largest Bloom filter passes too many rows to be worth a scan.
 MAX_FILTERED_KEYS = MAX_BLOCKS * BLOCK_BITS // 4
@@ -17,14 +19,15 @@ def sparse_join(
     rows: DataFrame,
     key: str,
     table: DataFrame,
-    how: Literal["inner", "left", "left_semi", "left_anti"],
+    how: Literal["inner", "left", "left_anti"],
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Join ``prepare(rows)`` on ``key`` to the first column of a staged ``table``, and drop that.
 
-    The table holds values of fixed width or arrays of them. A short one is broadcast. For a longer
-    one a Bloom filter of its keys is, and only the rows that pass it are shuffled. One that would
-    fill the filter is joined plainly. All three give the same rows, and null matches nothing.
+    The table has one row per key, and values of bounded width or arrays of them. A short one is
+    broadcast. For a longer one a Bloom filter of its keys is, and only the rows that pass it are
+    shuffled. One that would fill the filter is joined plainly. All three ways give the same rows,
+    and null matches nothing.
 
     ``prepare`` is costly work on single rows that leaves ``key`` as it is. It runs after the filter
     has divided the rows and before any shuffle, so once a row even where ``rows`` is read twice.
@@ -33,22 +36,31 @@ def sparse_join(
     table = table.toDF(other, *table.columns[1:])
 
     def joined(left: DataFrame, right: DataFrame) -> DataFrame:
-        return prepare(left).join(right, F.col(key) == F.col(other), how).drop(other)
+        # Catalyst would move a real anti-join before the filter, and so shuffle every row.
+        both = prepare(left).join(right, F.col(key) == F.col(other), how.removesuffix("_anti"))
+        if how == "left_anti":
+            return both.where(F.col(other).isNull()).drop(*right.columns)
+        return both.drop(other)
 
     n_keys, n_entries = _size(table)
-    if n_entries <= broadcast_entries(rows.sparkSession):
+    if n_entries <= _broadcast_entries(rows.sparkSession):
         return joined(rows, F.broadcast(table))
     if n_keys > MAX_FILTERED_KEYS:
         return joined(rows, table.hint("merge"))
 
     probed = BlockedBloomFilter.build(table, other, BITS_PER_VALUE).probe(rows, key, possible)
     hits = joined(probed.where(F.col(possible)).drop(possible), table.hint("merge"))
-    if how in ("inner", "left_semi"):
+    if how == "inner":
         return hits
     misses = prepare(probed.where(~F.col(possible)).drop(possible))
     return hits.unionByName(misses, allowMissingColumns=True)
 
 
+def _broadcast_entries(spark: SparkSession) -> int:
+    """The most rows and array elements that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_ENTRIES, "1000000"))
+
+
 def _size(table: DataFrame) -> tuple[int, int]:
     """The number of rows, and that of rows and array elements together."""
     arrays = [name for name, kind in table.dtypes if kind.startswith("array")]

@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from bidwright.llm.frames import BROADCAST_ENTRIES
+from bidwright.llm.sparse_join import BROADCAST_ENTRIES
 from bidwright.llm.tables import CORPUS_TABLES
 from bidwright.sources.tables import small_table
 

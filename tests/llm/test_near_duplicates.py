@@ -65,8 +65,10 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert tuples(found) == [(node, root) for node, root in expected.items() if node != root]
 
 
-@pytest.mark.parametrize("small_bucket", [1, 8, 1000])
-def test_clouds_around_the_threshold_equal_all_pairs(spark, as_if_huge, monkeypatch, small_bucket):
+@pytest.mark.parametrize("small_bucket, conf", [(1, NOTHING_IS_SHORT), (8, {}), (1000, {})])
+def test_clouds_around_the_threshold_equal_all_pairs(
+    spark, as_if_huge, monkeypatch, small_bucket, conf
+):
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small_bucket)
     draw = random.Random(small_bucket)
     texts = [edited(prose(i % 5, 70), draw.randint(1, 3), draw) for i in range(150)]
@@ -77,7 +79,8 @@ def test_clouds_around_the_threshold_equal_all_pairs(spark, as_if_huge, monkeypa
     draw.shuffle(texts)
     expected = compare_all_pairs(texts)
     assert 40 < sum(kept for *_, kept in expected) < 200
-    assert groups_of(spark, texts) == expected
+    with settings(spark, conf):
+        assert groups_of(spark, texts) == expected
 
 
 def test_large_groups_take_about_one_comparison_per_member(spark, monkeypatch):

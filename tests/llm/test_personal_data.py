@@ -8,6 +8,7 @@ from bidwright.llm.bootstrapping import Bootstrap
 from bidwright.llm.personal_data import find_personal_data, mention_contexts, redact_personal_data
 from bidwright.llm.queries import personal_data_spans
 from tests.llm.support import (
+    NOTHING_IS_SHORT,
     ODD_TEXTS,
     assert_native,
     by_key,
@@ -16,6 +17,7 @@ from tests.llm.support import (
     stored,
     with_clashes,
 )
+from tests.support import settings
 
 CARD = "4111 1111 1111 1111"
 
@@ -88,6 +90,8 @@ def test_seeds_lead_to_patterns_and_their_finds_to_further_patterns(spark):
     one_pass = find_personal_data(docs, settings=Bootstrap(passes=1))
     assert discovered(one_pass) == {*handles, "555 0100 99"}
     assert discovered(find_personal_data(docs)) == {*handles, "555 0100 99", "zoe_1987"}
+    with settings(spark, NOTHING_IS_SHORT):
+        assert discovered(find_personal_data(docs)) == {*handles, "555 0100 99", "zoe_1987"}
     assert_native(one_pass)
     assert_native(mention_contexts(docs))
 
