@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -125,3 +126,16 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_staged_result_outlives_the_tables_it_was_made_from(spark):
+    working_files = []
+
+    def job():
+        numbers = scratch.stage(spark.range(3))
+        working_files.extend(Path(urlparse(uri).path) for uri in numbers.inputFiles())
+        assert all(file.exists() for file in working_files)
+        return numbers.selectExpr("id * 2 AS doubled")
+
+    assert tuples(scratch.stage_result(spark, job)) == [(0,), (2,), (4,)]
+    assert working_files and not any(file.exists() for file in working_files)
