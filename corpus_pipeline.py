@@ -13,7 +13,7 @@ from bidwright.llm.piece_model import PieceModel
 from bidwright.llm.quality import keep_good
 from bidwright.llm.tables import read_corpus, read_texts
 from bidwright.llm.tokenization import encode_pieces
-from bidwright.sources.scratch import stage
+from bidwright.sources.scratch import stage_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, with a Parquet table in between each two."""
-    (_, first), *others = STAGES
-    docs = first(spark, read_texts(spark, sf_dir), sf_dir)
-    for _, step in others:
-        docs = step(spark, stage(docs), sf_dir)
-    return docs
+    """Apply all stages to a folder's documents, with a Parquet table in between each two.
+
+    Once a stage is written, the table before it and its working tables are freed, so the shared
+    folder holds the output of two stages at most.
+    """
+
+    def output_of(number: int) -> DataFrame:
+        _, step = STAGES[number]
+        if number == 0:
+            return step(spark, read_texts(spark, sf_dir), sf_dir)
+        return step(spark, stage_result(spark, lambda: output_of(number - 1)), sf_dir)
+
+    return output_of(len(STAGES) - 1)
