@@ -58,8 +58,7 @@ class Registry:
         batch = stage(batch.selectExpr(*casts(SAVE | ARTIFACT)))
         with _COMMIT_TURN:
             self._history.upsert(batch.select(*SAVE_KEY).distinct())
-            history = self._history.matching(batch, ENTRY_KEY)
-            counts = history.groupBy(*ENTRY_KEY).agg(F.expr("count(*) AS saves"))
+            counts = self._history.totals(batch, ENTRY_KEY, "count(*) AS saves")
             stored = self._entries.matching(batch, ENTRY_KEY).drop("saves")
             current = current_entries(batch.unionByName(stored))
             self._entries.upsert(lookup(current, counts, ENTRY_KEY))

@@ -1,6 +1,6 @@
 """Parquet tables that jobs replace, append to and upsert into, safely across stops and reruns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -81,17 +81,16 @@ class KeyedTable:
         The ranges that the first column touches are pushed down, unless the table is so small that
         finding them would cost more than reading it. That column must never be null.
         """
-        full, change_sets = self._live_versions()
-        rows = self._combine(full, change_sets)
-        if full is None:
-            return rows
-        if files.total_bytes(self.spark, full.path) > TYPICAL_ROW_BYTES * slice_rows(self.spark):
-            rows = rows.where(_touched_ranges(probe, on[0]))
-        # Joined as one struct, so that a following join on the same columns can be split as well.
-        group = f"struct({', '.join(on)}) AS _group"
-        wanted = probe.selectExpr(group).distinct()
-        found = lookup(rows.selectExpr("*", group), wanted, ["_group"], "left_semi")
-        return found.drop("_group")
+        return self._matching(probe, on, lambda rows: rows)
+
+    def totals(self, probe: DataFrame, on: Sequence[str], *aggregates: str) -> DataFrame:
+        """SQL aggregates of each group that ``matching`` finds.
+
+        Groups are added up before they meet the probe. A hot group's narrow rows compress so well
+        that adaptive execution, which goes by bytes, might leave them all to one task of the join.
+        """
+        columns = list(map(F.expr, aggregates))
+        return self._matching(probe, on, lambda rows: rows.groupBy(*on).agg(*columns))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content."""
@@ -125,6 +124,21 @@ class KeyedTable:
         full, change_sets = self._live_versions()
         return [old.path for old in self._folder.committed() if old not in (full, *change_sets)]
 
+    def _matching(
+        self, probe: DataFrame, on: Sequence[str], condense: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        full, change_sets = self._live_versions()
+        rows = self._combine(full, change_sets)
+        if full is None:
+            return condense(rows)
+        if files.total_bytes(self.spark, full.path) > TYPICAL_ROW_BYTES * slice_rows(self.spark):
+            rows = rows.where(_touched_ranges(probe, on[0]))
+        # Joined as one struct, so that a following join on the same columns can be split as well.
+        group = f"struct({', '.join(on)}) AS _group"
+        wanted = probe.selectExpr(group).distinct()
+        found = lookup(condense(rows).selectExpr("*", group), wanted, ["_group"], "left_semi")
+        return found.drop("_group")
+
     def _write(self, rows: DataFrame, label: str, *extra: str) -> None:
         with self._folder.new_version(label) as target:
             typed = rows.selectExpr(*casts(self.schema), *extra)

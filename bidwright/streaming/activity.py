@@ -1,7 +1,6 @@
 """Streams that keep counts and lookups current. A batch recomputes only the groups it touches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bidwright.operators.skew import lookup
 from bidwright.plans import cleaning, features, requests
@@ -40,10 +39,8 @@ class PurchaseSizeStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         outcomes = stage(cleaning.current_outcomes(batch))
         self._outcomes.upsert_newer(outcomes, list(RECORD_ID))
-        sizes = self._outcomes.matching(outcomes, ["purchase"]).groupBy("purchase").agg(
-            F.expr("count(*) AS purchase_size"), F.expr("sum(is_winner) AS winners")
-        )
-        self._sizes.upsert(sizes)
+        sizes = ["count(*) AS purchase_size", "sum(is_winner) AS winners"]
+        self._sizes.upsert(self._outcomes.totals(outcomes, ["purchase"], *sizes))
 
     def result(self) -> DataFrame:
         return self._sizes.read()
@@ -69,10 +66,8 @@ class MonthlyActivityStream(StreamJob):
         )
         added = stage(dated)
         self._suppliers.add(added, batch_id)
-        totals = self._suppliers.table.matching(added, list(MONTH)).groupBy(*MONTH)
-        self._months.upsert(
-            totals.agg(F.expr("sum(bids) AS bids"), F.expr("count(DISTINCT supplier) AS suppliers"))
-        )
+        totals = ["sum(bids) AS bids", "count(supplier) AS suppliers"]
+        self._months.upsert(self._suppliers.table.totals(added, list(MONTH), *totals))
 
     def result(self) -> DataFrame:
         return self._months.read()

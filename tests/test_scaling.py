@@ -8,7 +8,8 @@ from bidwright.plans.features import with_purchase_size
 from bidwright.queries import cleaning, metrics, text
 from bidwright.session import SLICE_ROWS
 from bidwright.sources.scratch import stage
-from tests.support import final_plan, settings
+from bidwright.sources.stored import KeyedTable
+from tests.support import final_plan, settings, tuples
 
 MANY_TASKS = {
     SLICE_ROWS: "400",
@@ -36,6 +37,20 @@ def test_a_lookup_of_group_counts_splits_the_hot_key(spark):
         assert "skew=true" in final_plan(with_purchase_size(skewed(spark, "purchase")))
 
 
+def test_a_hot_stored_group_is_added_up_before_it_is_joined(spark, tmp_path):
+    schema = {"purchase": "bigint", "id": "bigint"}
+    table = KeyedTable(spark, str(tmp_path), schema, list(schema))
+    with settings(spark, MANY_TASKS):
+        rows = skewed(spark, "purchase")
+        table.replace(rows)
+        touched = table.matching(rows, ["purchase"])
+        assert "skew=true" in final_plan(touched.groupBy("purchase").agg(F.max("id")))
+        counts = table.totals(rows.where("purchase < 2"), ["purchase"], "count(*)")
+        plan = final_plan(counts)
+        assert plan.index("Join") < plan.index("partial_count")
+        assert tuples(counts) == [(0, 30_012), (1, 12)]
+
+
 def test_ranking_shares_a_hot_group_among_tasks(spark):
     with settings(spark, MANY_TASKS):
         ranked = running(skewed(spark, "key"), ["key"], ["id"], {"rank": rows_before()})
