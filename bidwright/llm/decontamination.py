@@ -6,24 +6,23 @@ the documents: each task searches its texts for all windows at once, by ``wu_man
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.llm.frames import task_udf, text_of, unused_name, with_fields
+from bidwright.llm.frames import task_udf, text_of, unused_name, values_of, with_fields
+from bidwright.llm.sparse_join import sparse_join
 from bidwright.llm.words import count_words, split_words
 from bidwright.llm.wu_manber import searchers
-from bidwright.operators.skew import lookup
 from bidwright.sources.scratch import stage
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one of this many words is hit.
 ONE_WORD_IN = 20
-# The search tables of a shard take about a hundred times its bytes in each task.
-SHARD_BYTES = 2 << 20
+# The search tables of a shard of prose take about six times its bytes in each Python worker.
+SHARD_BYTES = 32 << 20
 
 _FINDINGS = "n_words bigint, passages array<struct<start: int, end: int>>, item_ids array<string>"
 
@@ -44,7 +43,8 @@ def find_contamination(
     read, so keys may be null and rows may repeat.
 
     A benchmark of up to ``shard_bytes`` is searched in one pass without a shuffle. A larger one is
-    dealt into shards of about that size with a pass each, whose findings are joined to the rows.
+    dealt into shards of about that size with a pass each, whose findings reach the rows through
+    ``sparse_join``.
 
     Texts of any length are read whole, an empty table gives no rows, and input columns that are
     named like a result are replaced.
@@ -67,28 +67,26 @@ def drop_contaminated(
     return rows.where(~_summary(F.col(held))["contaminated"]).drop(held)
 
 
-def passage_finder(items: Iterable[tuple[str | None, bytes]], window: int) -> Callable:
-    """A function from a UTF-8 text to its number of words, hit passages and items."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = split_words(text)
-        for start in range(max(len(words) - window + 1, bool(words))):
-            owners[words[start : start + window]].add(item_id)
-    by_length = searchers(owners)
-
-    def find(text: bytes) -> tuple[int, list, list]:
-        words, passages = split_words(text), []
-        occurrences = sorted(found for searcher in by_length for found in searcher.search(words))
-        for start, pattern in occurrences:
-            end = start + len(pattern)
+class _PassageFinder:
+    """The search tables of some items, which are built once and then serve all tasks."""
+
+    def __init__(self, items: pa.Table, window: int):
+        self._ids = items["item_id"].combine_chunks()
+        self._searchers = searchers(map(split_words, values_of(items["text"])), window)
+
+    def find(self, text: bytes) -> tuple[int, list, list]:
+        """A UTF-8 text's number of words, hit passages and items."""
+        words, occurrences, items, passages = split_words(text), [], set(), []
+        for searcher in self._searchers:
+            found = list(searcher.search(words))
+            occurrences += found
+            items.update(*map(searcher.owners, {pattern for *_, pattern in found}))
+        for start, end, _ in sorted(occurrences):
             if passages and start <= passages[-1][1]:
                 passages[-1] = (passages[-1][0], max(end, passages[-1][1]))
             else:
                 passages.append((start, end))
-        patterns = {pattern for _, pattern in occurrences}
-        return len(words), passages, list(set().union(*map(owners.get, patterns)) - {None})
-
-    return find
+        return len(words), passages, list({self._ids[item].as_py() for item in items} - {None})
 
 
 def _with_findings(
@@ -103,8 +101,8 @@ def _with_findings(
 
     def search(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
-        shared = docs.sparkSession.sparkContext.broadcast([(i, bytes(t)) for i, t in own.collect()])
-        return task_udf(lambda: passage_finder(shared.value, window), _FINDINGS)(content)
+        shared = docs.sparkSession.sparkContext.broadcast(_PassageFinder(own.toArrow(), window))
+        return task_udf(lambda: shared.value.find, _FINDINGS)(content)
 
     if n_shards == 1:
         return docs.withColumn(output, search(0))
@@ -114,16 +112,16 @@ def _with_findings(
         return stage(found.where(F.size("passages") > 0).drop("n_words"))
 
     digest = unused_name("digest")
+    lists = {name: unused_name(name) for name in ("passages", "item_ids")}
     all_hits = reduce(DataFrame.union, map(hits, range(n_shards))).distinct()
-    lists = ("passages", "item_ids")
-    merged = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
-    per_text = all_hits.groupBy("digest").agg(merged).toDF(digest, output)
+    merged = (F.flatten(F.collect_list(name)).alias(held) for name, held in lists.items())
+    per_text = stage(all_hits.groupBy("digest").agg(*merged))
     findings = F.struct(
         count_words(text_of(text)).alias("n_words"),
-        *(F.coalesce(F.col(output)[name], F.array()).alias(name) for name in lists),
+        *(F.coalesce(held, F.array()).alias(name) for name, held in lists.items()),
     )
-    rows = lookup(docs.withColumn(digest, F.md5(content)), per_text, [digest])
-    return rows.withColumn(output, findings).drop(digest)
+    rows = sparse_join(docs.withColumn(digest, F.md5(content)), digest, per_text, "left")
+    return rows.withColumn(output, findings).drop(digest, *lists.values())
 
 
 def _summary(findings: Column) -> Column:

@@ -1,51 +1,136 @@
-"""Wu and Manber's (1994) search for many patterns at once, with words in place of characters."""
+"""Wu and Manber's (1994) search for many patterns at once, with words in place of characters.
 
+The patterns are the overlapping windows of some texts. They stay ranges of those texts, and all
+tables are flat arrays, so millions of them can be prepared once and sent to every executor.
+"""
+
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from zlib import crc32
+
+import numpy as np
+from xxhash import xxh3_64_intdigest
 
 from bidwright.llm.words import Words
 
-BLOCK_WORDS = 2
+# Blocks of two words shift furthest, but more patterns than this hold most common pairs of words,
+# and get blocks of three. Both find the same occurrences.
+FEW_PATTERNS = 2000
+# A block that no pattern holds shares its slot, and so its short shift, at most this rarely.
+SLOTS_PER_BLOCK = 8
+MIN_SLOTS = 1 << 18
+# The directory, which leads from a block's hash to near its bucket, has an entry for this many.
+PATTERNS_PER_ENTRY = 4
 
 
 class WuManber:
-    """Finds all occurrences of non-empty word sequences.
+    """Finds every ``length`` consecutive words of numbered texts, and shorter texts as a whole.
 
-    A window as long as the shortest pattern slides over the text. The block of words at its end
+    A window as long as the shortest pattern slides over a document. The block of words at its end
     gives the distance to the next place where a pattern could end, mostly almost a whole window.
-    Where that is zero, the block's hash bucket lists the patterns to compare.
+    Where that is zero, the block's hash bucket lists the patterns to compare. A bucket is ordered
+    by its patterns' digests, so a phrase that very many of them share costs only a binary search.
+
+    In ``texts``, every text has a word and every word is followed by one space.
     """
 
-    def __init__(self, patterns: list[Words]):
-        self._window = min(map(len, patterns))
-        self._block = min(BLOCK_WORDS, self._window)
-        self._shifts: dict[Words, int] = {}
-        self._buckets: dict[tuple[Words, bytes], list[Words]] = defaultdict(list)
-        for pattern in patterns:
-            for end in range(self._block, self._window + 1):
-                block, shift = pattern[end - self._block : end], self._window - end
-                self._shifts[block] = min(shift, self._shifts.get(block, shift))
-            # The first word keeps buckets short where many patterns end in a common phrase.
-            self._buckets[block, pattern[0]].append(pattern)
-
-    def search(self, words: Words) -> Iterator[tuple[int, Words]]:
-        """Every occurrence as its start and its pattern, overlapping ones included."""
-        size, shift_of, end = self._block, self._shifts.get, self._window
-        longest_shift = self._window - size + 1
-        while end <= len(words):
-            block = words[end - size : end]
-            shift = shift_of(block, longest_shift)
+    def __init__(self, texts: Mapping[int, bytes], length: int):
+        self._text = b"".join(texts.values())
+        spaces = np.flatnonzero(np.frombuffer(self._text, np.uint8) == ord(" "))
+        offsets = np.append(0, spaces + 1).astype(np.int32)
+        starts, ends, owners = _windows(texts, length)
+        self._lengths = np.unique(ends - starts).tolist()
+        self._window = self._lengths[0]
+        self._block = min(2 if len(starts) <= FEW_PATTERNS else 3, self._window)
+        n_before = self._window - self._block
+
+        blocks = self._hashes(crc32, offsets[: -self._block], offsets[self._block :])
+        self._shifts = _shift_table(blocks, starts, n_before)
+
+        digests = self._hashes(xxh3_64_intdigest, offsets[starts], offsets[ends])
+        keys = blocks[starts + n_before] << 32 | digests >> 32
+        order = np.lexsort((digests, keys))
+        firsts = np.append(0, 1 + np.flatnonzero(np.diff(digests[order])))
+        distinct = order[firsts]
+        self._keys = keys[distinct]
+        self._n_entries = 1 + len(distinct) // PATTERNS_PER_ENTRY
+        entries = self._entry(self._keys >> 32).astype(np.int64)
+        self._directory = entries.searchsorted(np.arange(self._n_entries + 1)).astype(np.int32)
+        self._ranges = np.column_stack([offsets[starts[distinct]], offsets[ends[distinct]]])
+        self._owners = owners[order]
+        self._first_owners = np.append(firsts, len(order)).astype(np.int32)
+
+    def search(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Every occurrence as its start, its end and its pattern, overlapping ones included."""
+        shifts, size, end = self._shifts.data, self._block, self._window
+        n_slots, n_words = len(shifts), len(words)
+        while end <= n_words:
+            suffix = crc32(b" ".join(words[end - size : end]) + b" ")
+            shift = shifts[suffix % n_slots]
             if not shift:
-                start = end - self._window
-                for pattern in self._buckets.get((block, words[start]), ()):
-                    if words[start : start + len(pattern)] == pattern:
-                        yield start, pattern
+                yield from self._confirmed(words, end - self._window, suffix)
             end += shift or 1
 
+    def owners(self, pattern: int) -> list[int]:
+        """The numbers of the texts that hold a pattern."""
+        return self._owners[slice(*self._first_owners[pattern : pattern + 2])].tolist()
+
+    def _confirmed(self, words: Words, start: int, suffix: int) -> Iterator[tuple[int, int, int]]:
+        """The occurrences at ``start`` of the patterns in the bucket of a block's hash."""
+        keys, entry = self._keys.data, self._entry(suffix)
+        low, high = self._directory[entry : entry + 2].tolist()
+        first = bisect_left(keys, suffix << 32, low, high)
+        if first == high or keys[first] >> 32 != suffix:
+            return
+        for end in (start + length for length in self._lengths if start + length <= len(words)):
+            passage = _spelled(words[start:end])
+            key = suffix << 32 | xxh3_64_intdigest(passage) >> 32
+            pattern = bisect_left(keys, key, first, high)
+            while pattern < high and keys[pattern] == key:
+                if self._text[slice(*self._ranges[pattern].tolist())] == passage:
+                    yield start, end, pattern
+                pattern += 1
+
+    def _entry(self, suffix: int | np.ndarray) -> int | np.ndarray:
+        return suffix * self._n_entries >> 32
+
+    def _hashes(self, function: Callable, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        pieces = (self._text[start:end] for start, end in zip(starts.data, ends.data))
+        return np.fromiter(map(function, pieces), np.uint64, len(starts))
+
+
+def searchers(texts: Iterable[Words], length: int) -> list[WuManber]:
+    """One searcher per octave of pattern length, as a short pattern would shorten all shifts.
+
+    Texts are numbered from 0 in their order. One without words has no pattern.
+    """
+    octaves = defaultdict(dict)
+    for number, words in enumerate(texts):
+        if words:
+            octaves[min(len(words), length).bit_length()][number] = _spelled(words)
+    return [WuManber(group, length) for group in octaves.values()]
+
+
+def _spelled(words: Words) -> bytes:
+    return b" ".join(words) + b" "
+
+
+def _windows(texts: Mapping[int, bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Each pattern's start and end among the words of all texts, and the number of its text."""
+    sizes = np.array([text.count(b" ") for text in texts.values()], np.int32)
+    lengths = np.minimum(sizes, length)
+    counts = sizes - lengths + 1
+    skipped = np.cumsum(lengths - 1, dtype=np.int32) - (lengths - 1)
+    starts = np.arange(counts.sum(), dtype=np.int32) + skipped.repeat(counts)
+    return starts, starts + lengths.repeat(counts), np.fromiter(texts, np.int32).repeat(counts)
+
 
-def searchers(patterns: Iterable[Words]) -> list[WuManber]:
-    """One searcher per octave of pattern length, as a short pattern would shorten all shifts."""
-    octaves = defaultdict(list)
-    for pattern in patterns:
-        octaves[len(pattern).bit_length()].append(pattern)
-    return [WuManber(group) for group in octaves.values()]
+def _shift_table(blocks: np.ndarray, starts: np.ndarray, n_before: int) -> np.ndarray:
+    """For each hash slot, the least distance from a block in it to the end of a window."""
+    n_slots = max(SLOTS_PER_BLOCK * len(blocks), MIN_SLOTS)
+    shifts = np.full(n_slots, n_before + 1, np.min_scalar_type(n_before + 1))
+    slots = blocks % n_slots
+    for place in range(n_before + 1):
+        shifts[slots[starts + place]] = n_before - place
+    return shifts
