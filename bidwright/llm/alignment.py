@@ -1,9 +1,18 @@
-"""A longest common subsequence of two lists of integers, in linear memory (Hirschberg, 1975)."""
+"""A longest common subsequence of two lists of integers.
 
+Hirschberg's (1975) halving keeps the memory linear, and a row of the table of lengths is computed
+at once, as the bits of one integer (Crochemore et al., 2001).
+"""
+
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
+# The bit masks of this many values are kept, each of a bit per element of the list.
+MAX_MASKS = 2048
+
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     """The ascending positions in ``own`` of a longest subsequence that ``other`` has as well."""
@@ -14,7 +23,7 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
 
 
 def _aligned(left: list[int], right: list[int], offset: int) -> Iterator[int]:
-    if left == right or (len(left) == 1 and left[0] in right):
+    if _is_subsequence(left, right):
         yield from range(offset, offset + len(left))
     elif len(left) > 1 and right:
         half = len(left) // 2
@@ -24,10 +33,28 @@ def _aligned(left: list[int], right: list[int], offset: int) -> Iterator[int]:
         yield from _aligned(left[half:], right[cut:], offset + half)
 
 
+def _is_subsequence(part: list[int], whole: list[int]) -> bool:
+    rest = iter(whole)
+    return all(value in rest for value in part)
+
+
 def _lengths(left: list[int], right: list[int]) -> np.ndarray:
     """The length of the longest common subsequence of ``left`` and each prefix of ``right``."""
-    values, lengths = np.array(right), np.zeros(len(right) + 1, np.int32)
-    for value in left:
-        extended = np.maximum(lengths[1:], lengths[:-1] + (values == value))
-        np.maximum.accumulate(extended, out=lengths[1:])
-    return lengths
+    n_bytes, places = (len(right) + 7) // 8, defaultdict(list)
+    for place, value in enumerate(right):
+        places[value].append(place)
+
+    @lru_cache(MAX_MASKS)
+    def mask(value: int) -> int:
+        bits = bytearray(n_bytes)
+        for place in places[value]:
+            bits[place // 8] |= 1 << place % 8
+        return int.from_bytes(bits, "little")
+
+    # A bit of ``level`` is set where a prefix has no longer subsequence than the prefix before it.
+    level = all_bits = (1 << len(right)) - 1
+    for value in filter(places.get, left):
+        matched = level & mask(value)
+        level = ((level + matched) | (level - matched)) & all_bits
+    rises = np.frombuffer((level ^ all_bits).to_bytes(n_bytes, "little"), np.uint8)
+    return np.append(0, np.unpackbits(rises, count=len(right), bitorder="little")).cumsum()
