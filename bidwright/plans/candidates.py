@@ -167,6 +167,13 @@ class Market:
         targets = "IF(n_positives < n_train, 2, 1)"
         return dealt.selectExpr("*", f"n_train / ({targets} * {alike}) AS weight")
 
+    def with_main_code(self, suppliers: DataFrame) -> DataFrame:
+        """Add ``main_code``, the supplier's code with the most training purchases."""
+        sizes = self.purchases.where("in_train").groupBy("reg_code").count()
+        codes = lookup(self.codes_of(suppliers), sizes, ["reg_code"])
+        largest = F.expr("max_by(reg_code, struct(count, reg_code)) AS main_code")
+        return codes.groupBy(*suppliers.columns).agg(largest)
+
     def bids_of(self, suppliers: DataFrame | None) -> DataFrame:
         """The suppliers' own bids on both sides."""
         if suppliers is None:
