@@ -2,8 +2,13 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
 the last return their input's columns. An empty table passes through every stage as an empty table.
+
+As a command: ``python corpus_pipeline.py FOLDER OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.llm.decontamination import drop_contaminated
@@ -13,7 +18,10 @@ from bidwright.llm.piece_model import PieceModel
 from bidwright.llm.quality import keep_good
 from bidwright.llm.tables import read_corpus, read_texts
 from bidwright.llm.tokenization import encode_pieces
-from bidwright.sources.scratch import stage_result
+from bidwright.session import build_session
+from bidwright.sources.scratch import scratch_scope, stage_result
+from bidwright.sources.stored import publish, read_published
+from bidwright.sources.versions import VersionedFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +73,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return step(spark, stage_result(spark, lambda: output_of(number - 1)), sf_dir)
 
     return output_of(len(STAGES) - 1)
+
+
+def run_stored(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but commit each stage's table under ``output`` and return them all by name.
+
+    A job that was stopped goes on after its last finished stage, so new input needs a new folder.
+    """
+    docs, tables = read_texts(spark, sf_dir), {}
+    for name, step in STAGES:
+        path = f"{output}/{name}"
+        if not any(VersionedFolder(spark, path).committed()):
+            with scratch_scope(spark):
+                publish(step(spark, docs, sf_dir), path)
+        docs = tables[name] = read_published(spark, path)
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage has kept, and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables")
+    parser.add_argument("--master", help="Spark master; the cluster's own if left out")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    for name, table in run_stored(spark, options.data_dir, options.output).items():
+        version = VersionedFolder(spark, f"{options.output}/{name}").latest()
+        print(name, table.count(), version.path)
+
+
+if __name__ == "__main__":
+    main()
