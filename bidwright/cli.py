@@ -48,9 +48,10 @@ class Commands:
         """Publish the tables behind the dashboard's pages."""
         dashboard.publish_dashboard(self._workspace)
 
-    def export(self, folder: str) -> None:
+    def export(self, folder: str, plain: bool) -> None:
         """Write the prepared datasets as comma-separated files, and print where they lie."""
-        for name, path in export.export_datasets(self._workspace.datasets(), folder).items():
+        paths = export.export_datasets(self._workspace.datasets(), folder, compressed=not plain)
+        for name, path in paths.items():
             print(f"{name}: {path}")
 
     def train_recommenders(self, suppliers: list[int] | None) -> DataFrame:
@@ -165,6 +166,7 @@ ARGUMENTS = {
     "job": ("job", {"choices": list(STREAMS)}),
     "interval": ("--interval", {"help": "such as '5 minutes'; catch up and end if left out"}),
     "folder": ("folder", {}),
+    "plain": ("--plain", {"action": "store_true", "help": "do not compress the bids with gzip"}),
 }
 
 

@@ -1,5 +1,6 @@
 """The preparation job and its start-up check."""
 
+import gzip
 from dataclasses import replace
 from pathlib import Path
 
@@ -94,6 +95,16 @@ def test_exported_bids_come_back_with_their_exact_vectors(spark, workspace, tmp_
         assert read.select("row_index").distinct().count() == read.count()
 
 
+def test_compressed_exports_hold_the_plain_lines_in_a_third_of_the_space(prepared, tmp_path):
+    def contents(**options):
+        folder = export.export_datasets(prepared, str(tmp_path), **options)["train_data"]
+        return [part.read_bytes() for part in sorted(Path(folder).glob("part-*"))]
+
+    compressed, plain = contents(), contents(compressed=False)
+    assert list(map(gzip.decompress, compressed)) == plain
+    assert 0 < 3 * sum(map(len, compressed)) < sum(map(len, plain))
+
+
 def test_rejected_rows_are_counted(workspace, odd_dir):
     counts = workspace.datasets().manifest["counts"]
     unnamed = f"FROM purchases WHERE {cleaning.id_sql('purchase')} IS NULL"
