@@ -4,6 +4,7 @@ The rates are tables that are joined, so the number of suppliers is not limited
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from bidwright.functions.draws import integer_draw
 from bidwright.operators.skew import lookup
 from bidwright.plans.cleaning import BID_KEY
+from bidwright.session import slice_rows
 from bidwright.sources.scratch import stage
 
 CATEGORIES = ("supplier", "reg_code")
@@ -32,12 +34,22 @@ class WinRates:
     def encode(self, bids: DataFrame, *on: str) -> DataFrame:
         """Add one rate column per category."""
         for category, column in zip(CATEGORIES, RATE_COLUMNS):
-            rates = self.table.where(f"feature = '{category}'")
+            rates = self._joined.where(f"feature = '{category}'")
             keyed = bids.withColumn("_value", F.expr(f"string({category})"))
             table = rates.selectExpr("value AS _value", *on, f"rate AS {column}")
             bids = lookup(keyed, table, ["_value", *on]).drop("_value")
         return bids.fillna(self.overall, RATE_COLUMNS)
 
+    @cached_property
+    def _joined(self) -> DataFrame:
+        """The table, kept from being broadcast if it has many rows.
+
+        Rates compress so well that Spark, which goes by the size of their files, would build hash
+        tables of hundreds of megabytes in one process.
+        """
+        is_small = self.table.count() <= slice_rows(self.table.sparkSession)
+        return self.table if is_small else self.table.hint("shuffle_hash")
+
 
 def fit_win_rates(bids: DataFrame, overall: float, seed: int) -> tuple[WinRates, DataFrame]:
     """The rates of all ``bids``, and those bids encoded for training.

@@ -16,8 +16,17 @@ from bidwright.plans.saves import WIN_SAVES
 from bidwright.queries import features, streams
 from bidwright.queries import win as win_queries
 from bidwright.queries.inputs import CUTOFF, Inputs
+from bidwright.session import SLICE_ROWS
 from bidwright.sources.scratch import stage
-from tests.support import assert_no_rows, assert_same, roc_auc, run_sql, tuples
+from tests.support import (
+    assert_no_rows,
+    assert_same,
+    final_plan,
+    roc_auc,
+    run_sql,
+    settings,
+    tuples,
+)
 
 QUICK = BoostSettings(n_estimators=5, depth=4)
 
@@ -126,6 +135,18 @@ def test_a_bid_never_sees_its_own_outcome_in_the_win_rates(spark):
     assert rates.encode(bids).where("(supplier_rate > 0.5) != (is_winner = 1)").isEmpty()
 
 
+def test_many_win_rates_are_not_broadcast_however_small_their_files(spark):
+    def encode():
+        rates, encoded = fit_win_rates(planted_bids(spark, 0, 300), overall=0.5, seed=42)
+        return encoded.unionByName(rates.encode(planted_bids(spark, 300, 400)))
+
+    broadcast = encode()
+    with settings(spark, {SLICE_ROWS: "100"}):
+        shuffled = encode()
+    assert "Broadcast" in final_plan(broadcast) and "Broadcast" not in final_plan(shuffled)
+    assert_same(shuffled, broadcast)
+
+
 def test_a_fit_does_not_depend_on_the_order_of_its_rows(workspace):
     train = workspace.datasets().read("train_data")
     sampled = BoostSettings(n_estimators=2, depth=3, subsample=0.5)
