@@ -15,7 +15,6 @@ from bidwright.config import SEED
 from bidwright.models.settings import PrintableSettings
 from bidwright.models.win_rates import RATE_COLUMNS, RATE_SCHEMA, WinRates, fit_win_rates
 from bidwright.plans.cleaning import BID_KEY
-from bidwright.session import task_count
 from bidwright.sources import files
 from bidwright.sources.scratch import checkpoint
 
@@ -29,6 +28,7 @@ POINT_IN_TIME_NUMBERS = (*BID_NUMBERS, "prior_bids", "prior_wins", "prior_classe
 # Below every real value, so that a tree can split the missing ones off.
 MISSING = -1e30
 MIN_ROWS_PER_TASK = 30_000
+MAX_ROWS_PER_TASK = 400_000
 
 # A tree without a split still moves the held-out loss a little; a millionth of it is no gain.
 NO_GAIN = 1e-6
@@ -152,9 +152,11 @@ class TrainingSet:
             rows = rows.unionByName(rates.encode(held_out).withColumn("_held_out", F.lit(True)))
 
         # The learner samples by position, so a fixed layout makes the fit repeatable. A session
-        # with fewer tasks has another layout, which acts like another seed.
+        # with fewer cores has another layout, which acts like another seed. Every tree level
+        # shuffles between all tasks, so there are only as many as keep cores busy and rows bounded.
         worthwhile = math.ceil(count / (MIN_ROWS_PER_TASK * fits_at_once))
-        tasks = min(worthwhile, task_count(bids.sparkSession))
+        cores = bids.sparkSession.sparkContext.defaultParallelism
+        tasks = min(worthwhile, cores * math.ceil(count / (MAX_ROWS_PER_TASK * cores)))
         examples = rows.repartition(tasks, *BID_KEY).sortWithinPartitions(*BID_KEY).select(
             *SCORED_BID,
             "_held_out",
