@@ -105,6 +105,20 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows):
+    """The set of column names in each shuffle that has really run; a reused one counts once."""
+    rows.collect()
+    shuffles, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            shuffles.append(set(node.schema().fieldNames()))
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return shuffles
+
+
 def _order(value):
     if isinstance(value, float):
         return (1, f"{value:.6e}")

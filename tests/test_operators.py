@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bidwright.operators import running as running_module
 from bidwright.operators.asof import as_of_join
 from bidwright.operators.changes import changed_rows
-from bidwright.operators.pairing import tiled_join
+from bidwright.operators.pairing import grouped_join, tiled_join
 from bidwright.operators.running import max_before, rows_before, rows_in_group, running, sum_before
 from bidwright.operators.sampling import deal_folds, exact_sample, stratified_split
 from bidwright.operators.statistics import (
@@ -126,6 +126,18 @@ def test_tiled_join_gives_every_pair_once_with_its_mark(spark, either_layout):
     assert tuples(pairs) == sorted(expected)
 
 
+def test_grouped_join_makes_the_marked_pairs_of_a_group_in_one_task(spark, either_layout):
+    left = spark.range(24).selectExpr("least(id, 3) AS key", "id % 5 AS team", "id AS x")
+    right = spark.range(2, 40).selectExpr("IF(id = 39, 9, least(id DIV 2, 3)) AS key", "id AS y")
+    marked = [(3, 3, 30, True), (3, 3, 7, False), (1, 1, 2, True), (3, 99, 7, True)]
+    schema = {"key": "bigint", "x": "bigint", "y": "bigint", "mark": "boolean"}
+    marks = small_table(spark, [*marked, (2, 2, 99, False)], schema)
+    expected = tiled_join(left, right, "key", "x", "y", marks)
+    pairs = grouped_join(left, right, "key", "x", "y", marks, "team", 3)
+    assert tuples(pairs.select(*expected.columns)) == tuples(expected)
+    assert pairs.select("team", F.spark_partition_id()).distinct().count() == 5
+
+
 def test_as_of_join_takes_the_record_in_force(spark, either_layout):
     chance = random.Random(2)
     events = [(id_, chance.choice([None, 1, 2]), chance.randrange(20)) for id_ in range(60)]
