@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from bidwright.operators.pairing import _popular_keys, tiled_join
 from bidwright.operators.running import rows_before, running
 from bidwright.plans.features import with_purchase_size
+from bidwright.plans.text import term_counts, term_lists
 from bidwright.queries import cleaning, metrics, text
 from bidwright.session import SLICE_ROWS
+from bidwright.sources.schemas import TABLES
 from bidwright.sources.scratch import stage
 from bidwright.sources.stored import KeyedTable
-from tests.support import final_plan, settings, tuples
+from bidwright.sources.tables import small_table
+from tests.support import final_plan, settings, shuffled_columns, tuples
 
 MANY_TASKS = {
     SLICE_ROWS: "400",
@@ -80,6 +83,22 @@ def test_words_are_not_shuffled(spark, medium_dir):
     assert final_plan(text.purchase_lemmas(spark, medium_dir)).count("Exchange hash") == 1
 
 
+def test_terms_are_not_shuffled_unless_the_dictionary_is_too_large(spark, monkeypatch, as_if_huge):
+    texts = ["'desk desks lamp' AS purchase_name", "'' AS okpd2_names", "'' AS item_descriptions"]
+    documents = stage(spark.range(9).selectExpr("id AS purchase", "1L AS bids", *texts))
+    forms = [("desk", "desk", "NOUN"), ("desks", "desk", "NOUN")]
+    word_forms = small_table(spark, forms, TABLES["word_forms"])
+
+    def lists():
+        return term_lists(term_counts(documents.repartition("purchase"), word_forms))
+
+    assert len(shuffled_columns(lists())) == 1
+    assert tuples(lists()) == [(purchase, 1, ["desk"], [2]) for purchase in range(9)]
+    monkeypatch.setattr("bidwright.plans.text.DICTIONARY_BROADCAST_BYTES", 100)
+    assert "Broadcast" not in final_plan(lists())
+    assert tuples(lists()) == [(purchase, 1, ["desk"], [2]) for purchase in range(9)]
+
+
 def test_shortlists_are_cut_before_the_shuffle(spark, small_dir):
     plan = final_plan(metrics.top_five_from_scores(spark, small_dir))
     assert "row_number(), 5, Partial" in plan
