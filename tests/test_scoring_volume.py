@@ -1,7 +1,8 @@
-"""How often the suppliers' bulky models travel on their way to the purchases that they score."""
+"""How the bulky models and features of the recommenders travel to the tasks that need them."""
 
 from pyspark.sql import functions as F
 
+from bidwright.models.discriminant import Layout, with_purchase_rows
 from bidwright.operators.pairing import tiled_product
 from bidwright.sources.scratch import stage
 from tests.support import shuffled_columns, tuples
@@ -22,3 +23,15 @@ def test_marks_do_not_move_the_factors_a_second_time(spark, as_if_huge):
     assert tuples(pairs.select("supplier", "purchase", "product", "mark")) == [
         (s, p, (s + 1) * (p + 2), s < 2 if s == p < 5 else None) for s in range(9) for p in range(7)
     ]
+
+
+def test_bundles_hold_no_null_lists(spark):
+    placed = spark.range(4).selectExpr(
+        "id AS supplier", "0L AS purchase", "0L AS bundle", "CAST(NULL AS array<float>) AS own"
+    )
+    purchases = spark.range(1).selectExpr(
+        "id AS purchase", "array(1F) AS features", "struct(array(2F) AS features) AS condensed"
+    )
+    rows = with_purchase_rows(placed, purchases, Layout(10, 1, 1)).orderBy("supplier")
+    lists = rows.select("own", "features", "condensed.features").collect()
+    assert lists == [([], [1], [2]), *[([], [], [])] * 4]
