@@ -1,8 +1,11 @@
 """How the bulky models and features of the recommenders travel to the tasks that need them."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from bidwright.models.discriminant import Layout, with_purchase_rows
+from bidwright.models.discriminant import Layout, _by_bundle, with_purchase_rows
 from bidwright.operators.pairing import tiled_product
 from bidwright.sources.scratch import stage
 from tests.support import shuffled_columns, tuples
@@ -32,6 +35,11 @@ def test_bundles_hold_no_null_lists(spark):
     purchases = spark.range(1).selectExpr(
         "id AS purchase", "array(1F) AS features", "struct(array(2F) AS features) AS condensed"
     )
-    rows = with_purchase_rows(placed, purchases, Layout(10, 1, 1)).orderBy("supplier")
-    lists = rows.select("own", "features", "condensed.features").collect()
+    sent = with_purchase_rows(placed, purchases, Layout(10, 1, 1))
+    handed = _by_bundle(sent).applyInArrow(
+        lambda bundle: pa.table({"rows": [json.dumps(bundle.sort_by("supplier").to_pylist())]}),
+        "rows string",
+    )
+    rows = json.loads(handed.first().rows)
+    lists = [(row["own"], row["features"], row["condensed"]["features"]) for row in reversed(rows)]
     assert lists == [([], [1], [2]), *[([], [], [])] * 4]
