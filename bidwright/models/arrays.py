@@ -1,5 +1,6 @@
 """Matrices made from the rows of a DataFrame: within a task, and summed over all tasks."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-# With more tasks than this, their partial sums are added up on the cluster, block by block.
+# With more tasks than this, their partial sums are added up on the cluster, block by block,
+# unless all of them together are small.
 MAX_COLLECTED_PARTS = 3
+MAX_COLLECTED_BYTES = 8 << 20
 MAX_BLOCKS = 512
 
 # Entries multiplied at a time, few enough for the gathered rows to stay in the processor's cache.
@@ -52,7 +55,8 @@ def sum_matrices(
     rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple, tasks: int
 ) -> np.ndarray:
     """The sum of one matrix per batch of ``rows``. Each task emits the sum of its own."""
-    blocks = 1 if tasks <= MAX_COLLECTED_PARTS else min(tasks, MAX_BLOCKS)
+    is_small = tasks * math.prod(shape) * np.dtype(float).itemsize <= MAX_COLLECTED_BYTES
+    blocks = 1 if is_small or tasks <= MAX_COLLECTED_PARTS else min(tasks, MAX_BLOCKS)
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
