@@ -98,7 +98,7 @@ def commit_datasets(
         return tables
 
     def split() -> dict[str, DataFrame]:
-        tables = _split_tables(bids, config, only or DATASETS)
+        tables = _split_tables(bids, config, only or DATASETS, wait_for_vectors)
         return tables if wait_for_vectors else write(tables)
 
     wait_for_vectors = only is None and config.word_forms is not None
@@ -130,9 +130,10 @@ def _repair(stored: Datasets, config: Config) -> bool:
         if manifest.get("origin") != _origin(spark, stored.path, _count_and_checksum(bids)[1]):
             return False
         tables = dict(manifest["tables"])
+        for_vectors = "purchase_vectors" in tables
         with stored.repairs.new_version() as target:
-            for name, rows in _split_tables(bids, config, damaged).items():
-                has_vectors = name in BID_DATASETS and "purchase_vectors" in tables
+            for name, rows in _split_tables(bids, config, damaged, for_vectors).items():
+                has_vectors = name in BID_DATASETS and for_vectors
                 _write(stored.vectors.added_to(rows) if has_vectors else rows, target, name)
                 tables[name] = tables[name] | {
                     "bytes": files.total_bytes(spark, f"{target}/{name}"),
@@ -182,11 +183,13 @@ def _write(rows: DataFrame, target: str, name: str) -> None:
     write_table(rows, f"{target}/{name}")
 
 
-def _split_tables(bids: DataFrame, config: Config, names: Sequence[str]) -> dict[str, DataFrame]:
+def _split_tables(
+    bids: DataFrame, config: Config, names: Sequence[str], for_vectors: bool
+) -> dict[str, DataFrame]:
     split = stage(split_bids(bids, config.split))
     train, test = split.where(TRAIN).drop("split"), split.where(TEST).drop("split")
     plans = {
-        "train_data": lambda: train_features(train),
+        "train_data": lambda: train_features(train, by_purchase=for_vectors),
         "test_data": lambda: scoring_features(test, History.of(train)).selectExpr(*FEATURES),
         "evaluate_data": lambda: test,
         "recommend_submission": lambda: held_out_parts(test),

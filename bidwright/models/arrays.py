@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from bidwright.sources.scratch import freeing_shuffles
+
 # With more tasks than this, their partial sums are added up on the cluster, block by block,
 # unless all of them together are small.
 MAX_COLLECTED_PARTS = 3
@@ -69,10 +71,11 @@ def sum_matrices(
         sums = (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
         yield pa.record_batch({"block": [key[0].as_py()], "sums": [sum(sums).tobytes()]})
 
-    parts = rows.coalesce(tasks).mapInArrow(add_batches, "block bigint, sums binary")
-    if blocks > 1:
-        parts = parts.groupBy("block").applyInArrow(add_parts, parts.schema)
-    collected, result = parts.toArrow(), np.zeros(shape)
+    with freeing_shuffles(rows.sparkSession):
+        parts = rows.coalesce(tasks).mapInArrow(add_batches, "block bigint, sums binary")
+        if blocks > 1:
+            parts = parts.groupBy("block").applyInArrow(add_parts, parts.schema)
+        collected, result = parts.toArrow(), np.zeros(shape)
     targets = np.array_split(result.ravel(), blocks)
     for block, part in zip(collected["block"].to_pylist(), collected["sums"]):
         targets[block] += np.frombuffer(part.as_buffer())

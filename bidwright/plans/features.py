@@ -75,18 +75,20 @@ def pair_history(bids: DataFrame) -> DataFrame:
     )
 
 
-def train_features(train: DataFrame) -> DataFrame:
+def train_features(train: DataFrame, by_purchase: bool = False) -> DataFrame:
     """The features of the training bids, and their ``publish_date``.
 
     ``flag_won`` marks every win after the first with the same customer. It thus gives away the
-    outcome; ``point_in_time_features`` has a form that does not.
+    outcome; ``point_in_time_features`` has a form that does not. With ``by_purchase`` the last
+    shuffle is by purchase, so that the purchases' vectors can be added without another.
     """
     wins = lookup(train.where("is_winner = 1"), _first_wins(train).where("wins > 1"), PAIR)
     repeat_win = "IF(purchase != first_win.purchase, 1, 0) AS flag_won"
     others = train.where("is_winner IS DISTINCT FROM 1").withColumn("flag_won", F.lit(0))
     bids = wins.selectExpr(*train.columns, repeat_win).unionByName(others)
-    bids = lookup(bids, _purchase_sizes(train), ["purchase"])
-    bids = lookup(bids, supplier_breadth(train), ["supplier"])
+    tables = {"purchase": _purchase_sizes(train), "supplier": supplier_breadth(train)}
+    for key in reversed(tables) if by_purchase else tables:
+        bids = lookup(bids, tables[key], [key])
     return with_month_and_code(bids).selectExpr(*FEATURES, "publish_date")
 
 

@@ -45,7 +45,7 @@ def write_table(rows: DataFrame, path: str) -> None:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in a block as soon as that write ends.
+    """Have Spark drop the shuffle files of each query made in a block as soon as it ends.
 
     Otherwise they stay until a garbage collection finds them, and a job of many steps holds those
     of all its steps. Blocks may overlap across threads. A session's own setting is respected.
