@@ -38,7 +38,8 @@ def prepare_from_delivery(config: Config, lines: DataFrame, delivery: int = 1) -
         def count_changes() -> dict[str, int]:
             return dict(merged.groupBy("change").count().collect())
 
-        return commit_datasets(config, merged.drop("change"), store.purchases.read(), count_changes)
+        only_versions = store.purchases.read().withColumn("record_id", F.lit(0))
+        return commit_datasets(config, merged.drop("change"), only_versions, count_changes)
 
 
 def recommend_new_purchases(config: Config, lines: DataFrame, delivery: int = 1) -> DataFrame:

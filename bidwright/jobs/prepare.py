@@ -14,7 +14,7 @@ from bidwright.config import Config
 from bidwright.jobs.workspace import DATASETS, MANIFEST, Datasets, Workspace
 from bidwright.models.vectorizer import fit_texts, stored_vectors
 from bidwright.operators.sampling import exact_sample
-from bidwright.plans.cleaning import BID, BID_KEY, clean_bids, clean_purchases, defect_counts
+from bidwright.plans.cleaning import BID, BID_KEY, clean_bids, defect_counts, purchase_versions
 from bidwright.plans.features import FEATURES, History, scoring_features, train_features
 from bidwright.plans.records import ACCEPTED, REFUSED, parse_records
 from bidwright.plans.splitting import TEST, TRAIN, held_out_parts, split_bids
@@ -51,7 +51,7 @@ def prepare_datasets(
             return unread | defect_counts(raw_purchases, raw_participations)
 
         bids = stage(clean_bids(raw_purchases, raw_participations))
-        return commit_datasets(config, bids, clean_purchases(raw_purchases), count_defects, only)
+        return commit_datasets(config, bids, purchase_versions(raw_purchases), count_defects, only)
 
 
 def prepare_if_missing(spark: SparkSession, config: Config) -> bool:
@@ -87,7 +87,7 @@ def commit_datasets(
     count: Callable[[], dict[str, int]],
     only: Sequence[str] | None = None,
 ) -> Datasets:
-    """Make a new version of the datasets from staged bids and the cleaned purchases' texts.
+    """Make a new version of the datasets from staged bids and the ``purchase_versions``.
 
     ``count`` gives the figures about their origin that the manifest is to keep.
     """
@@ -171,8 +171,7 @@ def _vectorise(
     spark = bids.sparkSession
     word_forms = read_checked(spark, config.word_forms, TABLES["word_forms"])
     weights = bids.groupBy("purchase").agg(F.expr("count(*) AS bids"))
-    documents = purchases.join(weights, "purchase")
-    fitted = fit_texts(documents, word_forms, config.vector_size, config.split.seed)
+    fitted = fit_texts(purchases, word_forms, config.vector_size, config.split.seed, weights)
     vectors = fitted.compact_vectors()
     save = partial(fitted.vectorizer.save, f"{target}/vectorizer")
     run_together(spark, [partial(_write, vectors, target, "purchase_vectors"), save])

@@ -20,6 +20,7 @@ from bidwright.models.svd import EXTRA_COLUMNS, truncated_svd
 from bidwright.plans.text import (
     fit_vocabulary,
     listed_counts,
+    newest_term_lists,
     term_counts,
     term_lists,
     tfidf_matrix,
@@ -101,10 +102,21 @@ class FittedTexts:
 
 
 def fit_texts(
-    documents: DataFrame, word_forms: DataFrame, size: int = VECTOR_SIZE, seed: int = SEED
+    documents: DataFrame,
+    word_forms: DataFrame,
+    size: int = VECTOR_SIZE,
+    seed: int = SEED,
+    weights: DataFrame | None = None,
 ) -> FittedTexts:
-    """Fit a vectoriser on cleaned purchases, each counting as often as its column ``bids``."""
-    lists = stage(term_lists(term_counts(documents, word_forms)))
+    """Fit a vectoriser on cleaned purchases, each counting as often as its column ``bids``.
+
+    If ``weights`` gives each purchase's ``bids`` instead, the documents are ``purchase_versions``,
+    of which the newest count.
+    """
+    if weights is None:
+        lists = stage(term_lists(term_counts(documents, word_forms)))
+    else:
+        lists = stage(newest_term_lists(documents, weights, word_forms))
     vocabulary = fit_vocabulary(listed_counts(lists))
     is_small = can_broadcast(lists.sparkSession, vocabulary.count(), size + EXTRA_COLUMNS)
     # A text that does not count in fitting may have terms that the vocabulary lacks.

@@ -38,8 +38,8 @@ _DEFECT = """CASE WHEN purchase_id IS NULL THEN 'bad_purchase_id'
                   WHEN (is_winner IN (0, 1)) IS NOT TRUE THEN 'bad_outcome' END"""
 
 
-def current_purchases(raw: DataFrame) -> DataFrame:
-    """The newest version of every purchase with a readable id, with its ``record_id``.
+def purchase_versions(raw: DataFrame) -> DataFrame:
+    """Every typed version of the purchases with a readable id, with its ``record_id``.
 
     A missing description takes the original name, and a missing name takes the class names.
     """
@@ -54,7 +54,12 @@ def current_purchases(raw: DataFrame) -> DataFrame:
             "purchase_name": F.expr("coalesce(purchase_name, okpd2_names)"),
         }
     )
-    return _newest(typed, ["purchase"], list(PURCHASE)[1:])
+    return typed.select(*PURCHASE, "record_id")
+
+
+def current_purchases(raw: DataFrame) -> DataFrame:
+    """The newest of each purchase's ``purchase_versions``."""
+    return newest(purchase_versions(raw), ["purchase"], list(PURCHASE)[1:])
 
 
 def clean_purchases(raw: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def current_outcomes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     An invalid row never replaces a valid one. ``keep`` names further raw columns to carry along.
     """
-    return _newest(valid_participations(raw), BID_KEY, ["is_winner", *keep])
+    return newest(valid_participations(raw), BID_KEY, ["is_winner", *keep])
 
 
 def load_times(raw: DataFrame) -> DataFrame:
@@ -171,14 +176,15 @@ def quality_report(raw_purchases: DataFrame, raw_participations: DataFrame) -> D
     return totals.unpivot([], totals.columns, "check_name", "n_rows")
 
 
+def newest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """For each key, the ``values`` of the row with the greatest ``record_id``."""
+    picks = [f"max_by({name}, record_id) AS {name}" for name in values if name != "record_id"]
+    return rows.groupBy(*keys).agg(*map(F.expr, [*picks, "max(record_id) AS record_id"]))
+
+
 def _with_purchase_id(raw: DataFrame) -> DataFrame:
     return computed_once(raw, purchase_id=parse_id("purchase"))
 
 
 def _with_ids(raw: DataFrame) -> DataFrame:
     return computed_once(raw, purchase_id=parse_id("purchase"), supplier_id=parse_id("supplier"))
-
-
-def _newest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    picks = [f"max_by({name}, record_id) AS {name}" for name in values if name != "record_id"]
-    return rows.groupBy(*keys).agg(*map(F.expr, [*picks, "max(record_id) AS record_id"]))

@@ -5,6 +5,8 @@ purchase, so while Spark finds the dictionary small enough to broadcast, the wor
 together without being shuffled.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bidwright.functions.tokens import terms, words
 from bidwright.operators.skew import lookup
-from bidwright.plans.cleaning import TEXT_COLUMNS
+from bidwright.plans.cleaning import TEXT_COLUMNS, newest
 from bidwright.sources.scratch import stage
 
 # The word classes that say what is being bought: adjectives, nouns and proper names.
@@ -64,7 +66,7 @@ def term_counts(documents: DataFrame, word_forms: DataFrame) -> DataFrame:
     fitting; it is weighted instead of repeated. Every purchase also gets exactly one row with a
     null term, so that texts without terms are still counted and still get a vector.
     """
-    entries = _content_words(word_forms).select("surface", F.explode(terms("lemma")).alias("term"))
+    entries = _dictionary_terms(word_forms)
     surfaces = F.explode(F.array_append(purchase_words(), F.lit(None).cast("string")))
     return (
         documents.select("purchase", "bids", surfaces.alias("surface"))
@@ -83,6 +85,43 @@ def term_lists(counts: DataFrame) -> DataFrame:
     )
 
 
+def newest_term_lists(versions: DataFrame, weights: DataFrame, word_forms: DataFrame) -> DataFrame:
+    """The ``term_lists`` of the newest version of each purchase that has ``bids`` in ``weights``.
+
+    While the dictionary is small enough to broadcast, a text is looked up where it is read, and
+    only the numbers of its terms are sorted and shuffled.
+    """
+    entries = _dictionary_terms(word_forms)
+    if not _is_small(entries):
+        documents = newest(versions, ["purchase"], TEXT_COLUMNS).join(weights, "purchase")
+        return term_lists(term_counts(documents, word_forms))
+    dictionary = _numbered(entries.toArrow())
+    shared, n_terms = versions.sparkSession.sparkContext.broadcast(dictionary), len(dictionary[0])
+    kind = np.min_scalar_type(n_terms).newbyteorder("<")
+
+    def pack(texts: pa.Array) -> pa.Array:
+        _, surfaces, numbers = shared.value
+        found = numbers.take(pc.index_in(texts.flatten(), surfaces))
+        rows = pc.list_parent_indices(texts).take(pc.list_parent_indices(found)).to_numpy()
+        packed = found.flatten().to_numpy().astype(kind).tobytes()
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1)) * kind.itemsize
+        return pa.array([packed[start:end] for start, end in pairwise(offsets)], pa.binary())
+
+    def count(packed: pa.Array) -> pa.Array:
+        numbers = np.frombuffer(b"".join(packed.to_pylist()), kind)
+        starts = np.arange(len(packed) + 1) * n_terms
+        owners = starts[:-1].repeat(pc.binary_length(packed).to_numpy() // kind.itemsize)
+        keys, counts = np.unique(owners + numbers, return_counts=True)
+        offsets, columns = keys.searchsorted(starts), [shared.value[0].take(keys % n_terms), counts]
+        lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
+        return pa.StructArray.from_arrays(lists, ["terms", "term_counts"])
+
+    numbered = versions.withColumn("packed", F.arrow_udf(pack, "binary")(purchase_words()))
+    documents = newest(numbered, ["purchase"], ["packed"]).join(weights, "purchase")
+    counted = F.arrow_udf(count, "terms array<string>, term_counts array<bigint>")("packed")
+    return documents.withColumn("counted", counted).select("purchase", "bids", "counted.*")
+
+
 def listed_counts(lists: DataFrame) -> DataFrame:
     """``term_lists`` with a row per term again, and each purchase's row with a null term."""
     entries = "arrays_zip(array_append(terms, string(NULL)), term_counts)"
@@ -155,6 +194,18 @@ def _content_words(word_forms: DataFrame) -> DataFrame:
     return word_forms.where(F.col("pos").isin(*CONTENT_CLASSES))
 
 
+def _dictionary_terms(word_forms: DataFrame) -> DataFrame:
+    return _content_words(word_forms).select("surface", F.explode(terms("lemma")).alias("term"))
+
+
+def _numbered(entries: pa.Table) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """A dictionary's distinct terms, its distinct words, and the numbers of each word's terms."""
+    known = entries["term"].unique().sort()
+    numbered = entries.append_column("number", pc.index_in(entries["term"], known))
+    by_word = numbered.group_by("surface").aggregate([("number", "list")])
+    return known, by_word["surface"].combine_chunks(), by_word["number_list"].combine_chunks()
+
+
 def _is_small(entries: DataFrame) -> bool:
     size = f"nvl(sum({BYTES_PER_ENTRY} + octet_length(concat_ws('', surface, term))), 0)"
     return entries.selectExpr(size).first()[0] <= DICTIONARY_BROADCAST_BYTES

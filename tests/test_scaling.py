@@ -1,11 +1,12 @@
 """The physical plans keep the properties that large and skewed data needs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from bidwright.operators.pairing import _popular_keys, tiled_join
 from bidwright.operators.running import rows_before, running
 from bidwright.plans.features import with_purchase_size
-from bidwright.plans.text import term_counts, term_lists
+from bidwright.plans.text import newest_term_lists, term_counts, term_lists
 from bidwright.queries import cleaning, metrics, text
 from bidwright.session import SLICE_ROWS
 from bidwright.sources.schemas import TABLES
@@ -102,3 +103,29 @@ def test_terms_are_not_shuffled_unless_the_dictionary_is_too_large(spark, monkey
 def test_shortlists_are_cut_before_the_shuffle(spark, small_dir):
     plan = final_plan(metrics.top_five_from_scores(spark, small_dir))
     assert "row_number(), 5, Partial" in plan
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_the_newest_texts_are_counted_without_shuffling_them(spark, monkeypatch, is_small):
+    if not is_small:
+        monkeypatch.setattr("bidwright.plans.text.DICTIONARY_BROADCAST_BYTES", 100)
+    texts = dict.fromkeys(["purchase_name", "okpd2_names", "item_descriptions"], "string")
+    rows = [
+        (1, 1, "sofabed", None, None),
+        *[(1, 2, "Desk desks", "buy", "unknown desk")] * 2,
+        (2, 3, "desk", "", ""),
+        (2, 4, None, None, None),
+        (3, 5, "", "SOFABED", "desk"),
+        (4, 6, "desk", "", ""),
+    ]
+    versions = small_table(spark, rows, {"purchase": "bigint", "record_id": "bigint"} | texts)
+    nouns = [("desk", "desk", "NOUN"), ("desks", "desk", "NOUN"), ("sofabed", "Sofa-bed", "NOUN")]
+    word_forms = small_table(spark, [*nouns, ("buy", "buy", "VERB")], TABLES["word_forms"])
+    weights = spark.range(1, 4).selectExpr("id AS purchase", "2 * id AS bids")
+    lists = newest_term_lists(versions, weights, word_forms)
+    assert [(*keys, dict(zip(terms, counts))) for *keys, terms, counts in tuples(lists)] == [
+        (1, 2, {"desk": 3}),
+        (2, 4, {}),
+        (3, 6, {"bed": 1, "desk": 1, "sofa": 1}),
+    ]
+    assert ("partial_max_by(purchase_name" in final_plan(lists)) != is_small
