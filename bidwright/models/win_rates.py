@@ -15,7 +15,7 @@ from bidwright.plans.cleaning import BID_KEY
 from bidwright.session import slice_rows
 from bidwright.sources.scratch import stage
 
-CATEGORIES = ("supplier", "reg_code")
+CATEGORIES = {"supplier": "bigint", "reg_code": "string"}
 RATE_COLUMNS = [f"{category}_rate" for category in CATEGORIES]
 RATE_SCHEMA = "feature string, value string, rate double"
 
@@ -32,12 +32,11 @@ class WinRates:
     overall: float
 
     def encode(self, bids: DataFrame, *on: str) -> DataFrame:
-        """Add one rate column per category."""
-        for category, column in zip(CATEGORIES, RATE_COLUMNS):
+        """Add one rate column per category. Bids are joined by their own values, not by texts."""
+        for (category, kind), column in zip(CATEGORIES.items(), RATE_COLUMNS):
             rates = self._joined.where(f"feature = '{category}'")
-            keyed = bids.withColumn("_value", F.expr(f"string({category})"))
-            table = rates.selectExpr("value AS _value", *on, f"rate AS {column}")
-            bids = lookup(keyed, table, ["_value", *on]).drop("_value")
+            key = f"try_cast(value AS {kind}) AS {category}"
+            bids = lookup(bids, rates.selectExpr(key, *on, f"rate AS {column}"), [category, *on])
         return bids.fillna(self.overall, RATE_COLUMNS)
 
     @cached_property

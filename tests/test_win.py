@@ -25,6 +25,7 @@ from tests.support import (
     roc_auc,
     run_sql,
     settings,
+    shuffled_columns,
     tuples,
 )
 
@@ -147,6 +148,17 @@ def test_many_win_rates_are_not_broadcast_however_small_their_files(spark):
     assert_same(shuffled, broadcast)
 
 
+def test_bids_carry_no_copy_of_their_keys_to_the_win_rates(spark, as_if_huge):
+    bids = stage(planted_bids(spark, 0, 300))
+    encoded = fit_win_rates(bids, overall=0.5, seed=42)[0].encode(bids)
+    moved = [names for names in shuffled_columns(encoded) if "price" in names]
+    assert len(moved) == 2 and all(names <= set(encoded.columns) for names in moved)
+    rows = encoded.toPandas()
+    outcomes = rows.groupby("supplier").is_winner
+    expected = (outcomes.transform("sum") + 5) / (outcomes.transform("size") + 10)
+    assert np.allclose(rows.supplier_rate, expected)
+
+
 @pytest.mark.parametrize(("rows_per_core", "tasks_per_core"), [(100, 1), (250, 3)])
 def test_a_fit_has_as_few_tasks_as_keep_their_rows_bounded(
     spark, monkeypatch, rows_per_core, tasks_per_core
