@@ -57,7 +57,9 @@ class ScoringStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._bids.upsert(batch)
         touched = scoring_features(self._bids.matching(batch, ["purchase"]), self._history)
-        self._scores.upsert(score_or_nothing(self._model, touched).selectExpr("*", PREDICTION))
+        scored = score_or_nothing(self._model, touched).selectExpr("*", PREDICTION)
+        # Staged, because a new table reads its rows twice to find their key ranges.
+        self._scores.upsert(stage(scored.select(*SCORE)))
 
     def result(self) -> DataFrame:
         return self._scores.read()
